@@ -1,9 +1,15 @@
-"""Column expressions over JSON message bodies.
+"""Expressions over JSON message bodies.
 
-Bodies are parsed once into a VARIANT; the keys a rule needs are then pulled
-out into their own columns (:func:`with_fields`), and every conversion reads
-those columns. Keeping extraction in its own projection keeps the generated
-code small and evaluates each key once, however many rules look at it.
+Bodies are parsed once into a VARIANT. The keys a rule needs are then read
+with whole-struct casts in one projection (:func:`with_fields`): one cast to
+longs, one to doubles (to detect numbers too large for a long) and, where a
+rule must tell absent from null, one to variants. Only the keys whose JSON
+type matters get a type name. This keeps each message's work to a handful of
+calls and the generated code small.
+
+The per-key rules are composed as Spark SQL expression text (:class:`Field`)
+and turned into columns once per output column, which keeps building a plan
+with dozens of rules cheap.
 
 Three cases are kept apart on purpose: a key that is absent, a key whose value
 is JSON null, and a value that does not convert.
@@ -16,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+LONG_LIMIT = "9.223372036854775807E18"
 
 
 def parse_object(payload: Column) -> Column:
@@ -28,85 +34,89 @@ def parse_object(payload: Column) -> Column:
     return F.when(payload.rlike(r"^\s*\{"), F.try_parse_json(payload))
 
 
-def with_fields(df: DataFrame, keys: list[str], body: str = "body") -> DataFrame:
-    """Adds, per key, ``_v_<key>`` (the value as a VARIANT, null when absent),
-    ``_k_<key>`` (its JSON type name), ``_s_<key>`` (the text of a string value)
-    and ``_l_<key>`` (its integer conversion)."""
-    df = df.withColumns({f"_v_{k}": F.try_variant_get(F.col(body), f"$.{k}", "variant") for k in keys})
-    df = df.withColumns({f"_k_{k}": F.schema_of_variant(F.col(f"_v_{k}")) for k in keys})
-    strings = {f"_s_{k}": F.when(F.col(f"_k_{k}") == "STRING",
-                                 F.try_variant_get(F.col(f"_v_{k}"), "$", "string")) for k in keys}
-    df = df.withColumns(strings)
-    return df.withColumns({f"_l_{k}": _as_long(F.col(f"_v_{k}"), F.col(f"_k_{k}"), F.col(f"_s_{k}"))
-                           for k in keys})
+def _struct_type(keys: list[str], spark_type: str) -> str:
+    return "struct<" + ", ".join(f"`{k}`: {spark_type}" for k in keys) + ">"
 
 
-def drop_fields(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.drop(*[f"_{p}_{k}" for k in keys for p in "vksl"])
+def with_fields(df: DataFrame, keys: list[str], typed: tuple[str, ...] = (), raw: bool = False,
+                numeric: bool = True, body: str = "body") -> DataFrame:
+    """Adds ``_L`` (each key as a long) and ``_D`` (as a double); with ``raw``
+    also ``_V`` (as a variant) and, per key in ``typed``, ``_k_<key>`` (its JSON type).
 
+    A value converts to a long as a device reading should: a JSON integer is
+    itself, a fraction truncates toward zero, booleans give 1 and 0, and a
+    string of an optional sign and digits (blanks around allowed) gives its
+    value. Anything else gives null.
+    """
+    b = F.col(body)
+    cols = {}
+    if numeric:
+        cols["_L"] = F.try_variant_get(b, "$", _struct_type(keys, "bigint"))
+        cols["_D"] = F.try_variant_get(b, "$", _struct_type(keys, "double"))
+    if raw or typed:
+        cols["_V"] = F.try_variant_get(b, "$", _struct_type(keys, "variant"))
+    df = df.withColumns(cols)
+    if typed:
+        df = df.withColumns({f"_k_{k}": F.expr(f"schema_of_variant(_V.`{k}`)") for k in typed})
+    return df
 
-def _as_long(raw: Column, kind: Column, text: Column) -> Column:
-    """Integer conversion of a device-reported value.
 
-    A JSON integer is itself, a fraction truncates toward zero, booleans give
-    1 and 0, and a string of optional sign and digits (blanks around allowed)
-    gives its value. Everything else is null.
-    """
-    return F.when((kind == "STRING") & ~text.rlike(INT_TEXT), F.lit(None).cast("bigint")) \
-        .otherwise(F.try_variant_get(raw, "$", "long"))
+def drop_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c in ("_L", "_D", "_V") or c.startswith("_k_")])
 
 
 @dataclass(frozen=True)
 class Field:
-    """One extracted key, read through the columns :func:`with_fields` added."""
+    """One key, as SQL expression text over the columns :func:`with_fields` added."""
 
     key: str
 
     @property
-    def raw(self) -> Column:
-        return F.col(f"_v_{self.key}")
+    def raw(self) -> str:
+        return f"_V.`{self.key}`"
 
     @property
-    def kind(self) -> Column:
-        return F.col(f"_k_{self.key}")
+    def kind(self) -> str:
+        return f"_k_{self.key}"
 
     @property
-    def present(self) -> Column:
-        return self.raw.isNotNull()
+    def present(self) -> str:
+        return f"({self.raw} IS NOT NULL)"
 
     @property
-    def is_null(self) -> Column:
+    def is_null(self) -> str:
         """Present with a JSON null value."""
-        return self.kind == "VOID"
+        return f"coalesce(is_variant_null({self.raw}), false)"
 
     @property
-    def is_string(self) -> Column:
-        return self.kind == "STRING"
+    def is_string(self) -> str:
+        return f"({self.kind} = 'STRING')"
 
     @property
-    def is_bool(self) -> Column:
-        return self.kind == "BOOLEAN"
+    def is_bool(self) -> str:
+        return f"({self.kind} = 'BOOLEAN')"
+
+    def string(self) -> str:
+        """The value when it is a JSON string (needs the key in ``typed``)."""
+        return f"CASE WHEN {self.is_string} THEN {self.as_text()} END"
 
-    def string(self) -> Column:
-        """The value when it is a JSON string, else null."""
-        return F.col(f"_s_{self.key}")
+    def as_text(self) -> str:
+        """The value as text: strings as sent, numbers and literals as written."""
+        return f"try_variant_get({self.raw}, '$', 'string')"
 
-    def as_long(self) -> Column:
-        return F.col(f"_l_{self.key}")
+    def as_long(self) -> str:
+        return f"_L.`{self.key}`"
 
-    def text(self) -> Column:
+    def text(self) -> str:
         """Strings as sent; objects, lists and other values as JSON text; null for null."""
-        return (F.when(~self.present | self.is_null, F.lit(None).cast("string"))
-                .when(self.is_string, self.string())
-                .otherwise(F.to_json(self.raw)))
+        return (f"CASE WHEN NOT {self.present} OR {self.is_null} THEN CAST(NULL AS STRING) "
+                f"WHEN {self.is_string} THEN {self.as_text()} ELSE to_json({self.raw}) END")
 
-    def overflows(self) -> Column:
-        """A number, or a string of digits, too large for a 64-bit long."""
-        numeric = self.kind.startswith("DECIMAL") | self.kind.isin("BIGINT", "DOUBLE", "FLOAT")
-        digits = self.is_string & F.coalesce(self.string().rlike(INT_TEXT), F.lit(False))
-        return F.coalesce((numeric | digits) & self.as_long().isNull(), F.lit(False))
+    def overflows(self) -> str:
+        """A number, or a numeric string, beyond the range of a 64-bit long."""
+        return (f"coalesce({self.as_long()} IS NULL AND abs(_D.`{self.key}`) >= {LONG_LIMIT}, false)")
 
 
-def fits(value: Column, bits: int) -> Column:
+def fits(value: str, bits: int) -> str:
     lo, hi = -(1 << (bits - 1)), (1 << (bits - 1)) - 1
-    return value.between(lo, hi)
+    return f"({value} BETWEEN {lo} AND {hi})"

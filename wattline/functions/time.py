@@ -22,6 +22,14 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(zoned))
 
 
+def iso_utc_sql(text: str) -> str:
+    """SQL text of :func:`parse_iso_utc` for an SQL expression ``text``."""
+    pattern = ISO_DATETIME.replace("\\", "\\\\")
+    return (f"CASE WHEN {text} RLIKE '{pattern}' THEN try_to_timestamp("
+            f"CASE WHEN {text} RLIKE '(Z|[+-][0-9]{{2}}:[0-9]{{2}})\\\\z' THEN {text} "
+            f"ELSE concat({text}, 'Z') END) END")
+
+
 def whole_second(ts: Column) -> Column:
     return F.date_trunc("second", ts)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.json import Field, drop_fields, fits, parse_object, with_fields
-from wattline.functions.time import parse_iso_utc, whole_second
+from wattline.functions.time import iso_utc_sql
 
 # The five message kinds a device publishes, as they appear in the topic.
 KINDS = ("realtime", "history", "alarm", "para", "rpc_ack")
@@ -55,16 +55,27 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once in a projection.
+
+    Without this, Spark pushes a filter on ``valid`` below the projections and
+    re-inlines each field's extraction at every use inside one predicate,
+    which both repeats the work and outgrows the generated-code size limit.
+    A one-element ``inline`` makes the columns generator output, so later
+    filters read the computed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 # ---------------------------------------------------------------- routing
 
-def classify_messages(envelopes: DataFrame) -> DataFrame:
-    """Adds ``kind``, ``device_id``, ``device_sn``, ``body``, ``topic_ok`` and ``body_ok``.
+def classify_topics(envelopes: DataFrame) -> DataFrame:
+    """Adds ``kind``, ``device_id``, ``device_sn`` and ``topic_ok`` from the topic alone.
 
     A topic is accepted when it has at least three '/' segments, the first is
     'devices', the second is not empty, and the third and the last are the same
     known kind. The second segment is the integer device id, except for
-    acknowledgements, which carry the serial as sent. The body must be one JSON
-    object with no key repeated at any level.
+    acknowledgements, which carry the serial as sent.
     """
     parts = F.split(F.col("topic"), "/", -1)
     second = F.get(parts, 1)
@@ -74,69 +85,78 @@ def classify_messages(envelopes: DataFrame) -> DataFrame:
     structural = ((F.size(parts) >= 3) & (F.get(parts, 0) == "devices") & (second != "")
                   & (third == F.element_at(parts, -1)) & third.isin(*KINDS))
     topic_ok = F.coalesce(structural & (is_ack | device_id.isNotNull()), F.lit(False))
-    body = F.when(topic_ok, parse_object(F.col("payload")))
-    return (envelopes.withColumns({
+    return envelopes.withColumns({
         "kind": F.when(topic_ok, third),
         "device_id": F.when(topic_ok & ~is_ack, device_id),
         "device_sn": F.when(topic_ok & is_ack, second),
         "topic_ok": topic_ok,
-        "body": body,
-    }).withColumn("body_ok", F.col("topic_ok") & F.col("body").isNotNull()))
+    })
 
 
-def route_messages(envelopes: DataFrame) -> DataFrame:
-    """Accepted envelopes with their kind and device key.
+def with_body(classified: DataFrame) -> DataFrame:
+    """Adds ``body``, the payload parsed once, and ``body_ok``.
 
-    Columns: seq, kind, device_id, device_sn, received_at, payload, body (the
-    parsed VARIANT, kept so later steps do not parse again).
+    The body must be one JSON object with no key repeated at any level.
     """
-    return (classify_messages(envelopes).filter("body_ok")
-            .select("seq", "kind", "device_id", "device_sn", "received_at", "payload", "body"))
+    parsed = classified.withColumn("body", F.when(F.col("topic_ok"), parse_object(F.col("payload"))))
+    return evaluated_once(parsed).withColumn("body_ok", F.col("topic_ok") & F.col("body").isNotNull())
 
 
-def of_kind(routed: DataFrame, kind: str) -> DataFrame:
-    return routed.filter(F.col("kind") == kind)
+def classify_messages(envelopes: DataFrame) -> DataFrame:
+    """Every envelope with its topic facts, parsed body, ``topic_ok`` and ``body_ok``."""
+    return with_body(classify_topics(envelopes))
 
 
-def evaluated_once(df: DataFrame) -> DataFrame:
-    """The same rows, with every column computed once in a projection.
+def route_messages(envelopes: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Accepted envelopes with their kind and device key.
 
-    Without this, Spark pushes a filter on ``valid`` below the projections and
-    re-inlines each field's extraction at every use inside one predicate,
-    which both repeats the work and outgrows the generated-code size limit.
-    A one-element ``inline`` makes the columns generator output, so later
-    filters read the computed values.
+    With ``kinds``, only those kinds are parsed: the kind comes from the topic,
+    so the filter runs before any payload is read. Columns: seq, kind,
+    device_id, device_sn, received_at, payload, body (the parsed VARIANT, kept
+    so later steps do not parse again).
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    topics = classify_topics(envelopes).filter("topic_ok")
+    if kinds is not None:
+        topics = topics.filter(F.col("kind").isin(*kinds))
+    return (with_body(topics).filter("body_ok")
+            .select("seq", "kind", "device_id", "device_sn", "received_at", "payload", "body"))
+
+
+def of_kind(routed: DataFrame, kind: str) -> DataFrame:
+    return routed.filter(F.col("kind") == kind)
 
 
 # ---------------------------------------------------------------- rules per kind
 #
 # Each ``checked_<kind>`` takes accepted rows of that kind (with ``body``) and
 # adds the typed value columns and ``valid``, keeping the input columns. The
-# normalizers keep the valid rows; quarantine keeps the others.
+# normalizers keep the valid rows; quarantine keeps the others. Rules are SQL
+# expression text over the extracted fields (see wattline.functions.json).
+
+def _add(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.withColumns({name: F.expr(sql) for name, sql in exprs.items()})
+
+
+def _all(conditions: list[str]) -> str:
+    return "coalesce(" + " AND ".join(f"({c})" for c in conditions) + ", false)"
+
 
 def checked_realtime(rows: DataFrame) -> DataFrame:
     """The 25 measures, lenient: missing, null or unusable takes the default.
 
     Valid when soc and soh lie in 0..100 and every measure fits its column.
     """
-    keys = [n for n, _ in REALTIME_MEASURES]
-    df = with_fields(rows, keys)
-    values: dict[str, Column] = {}
-    valid = F.lit(True)
+    df = with_fields(rows, [n for n, _ in REALTIME_MEASURES])
+    values, checks = {}, []
     for name, bits in REALTIME_MEASURES:
         f = Field(name)
-        value = F.coalesce(f.as_long(), F.lit(REALTIME_DEFAULTS.get(name, 0)).cast("bigint"))
-        ok = ~f.overflows()
-        if name in ("soc", "soh"):
-            ok = ok & value.between(0, 100)
-        elif bits < 64:
-            ok = ok & fits(value, bits)
-        valid = valid & ok
+        value = f"coalesce({f.as_long()}, CAST({REALTIME_DEFAULTS.get(name, 0)} AS BIGINT))"
+        checks.append(f"NOT {f.overflows()}")
+        checks.append(f"({value} BETWEEN 0 AND 100)" if name in ("soc", "soh")
+                      else fits(value, bits) if bits < 64 else "true")
         values[name] = value
-    df = df.withColumns(values).withColumn("valid", F.coalesce(valid, F.lit(False)))
-    return evaluated_once(drop_fields(df, keys))
+    values["valid"] = _all(checks)
+    return evaluated_once(drop_fields(_add(df, values)))
 
 
 def checked_history(rows: DataFrame) -> DataFrame:
@@ -146,36 +166,35 @@ def checked_history(rows: DataFrame) -> DataFrame:
     does a negative counter other than grid. A missing, null or empty ``ts``
     means the arrival second; any other value must be an ISO-8601 date-time.
     """
-    keys = [*ENERGY_MEASURES, "ts"]
-    df = with_fields(rows, keys)
-    values: dict[str, Column] = {}
-    valid = F.lit(True)
+    df = with_fields(rows, [*ENERGY_MEASURES, "ts"], raw=True)
+    values, checks = {}, []
     for name in ENERGY_MEASURES:
         f = Field(name)
-        value = F.when(~f.present, F.lit(0).cast("bigint")).otherwise(f.as_long())
-        ok = value.isNotNull() & ~f.overflows()
+        value = f"CASE WHEN NOT {f.present} THEN CAST(0 AS BIGINT) ELSE {f.as_long()} END"
+        checks.append(f"{value} IS NOT NULL AND NOT {f.overflows()}")
         if name != "grid_wh_total":
-            ok = ok & (value >= 0)
-        valid = valid & ok
+            checks.append(f"{value} >= 0")
         values[name] = value
     ts = Field("ts")
-    from_arrival = ~ts.present | ts.is_null | (ts.is_string & (ts.string() == ""))
-    values["_ts"] = F.when(from_arrival, whole_second(F.col("received_at"))) \
-        .otherwise(parse_iso_utc(ts.string()))
-    df = df.withColumns(values).withColumn(
-        "valid", F.coalesce(valid & F.col("_ts").isNotNull(), F.lit(False)))
-    return evaluated_once(drop_fields(df, keys).withColumnRenamed("_ts", "ts"))
+    arrival = f"NOT {ts.present} OR {ts.is_null} OR {ts.as_text()} = ''"
+    values["_ts"] = (f"CASE WHEN {arrival} THEN date_trunc('SECOND', received_at) "
+                     f"ELSE {iso_utc_sql(ts.as_text())} END")
+    df = _add(df, values)
+    df = _add(df, {"valid": _all(checks + ["_ts IS NOT NULL"])})
+    return evaluated_once(drop_fields(df).withColumnRenamed("_ts", "ts"))
 
 
-def _optional_time(f: Field) -> tuple[Column, Column]:
+def _optional_time(f: Field) -> tuple[str, str]:
     """An optional time field: its UTC value (null when empty) and whether it is acceptable."""
-    empty = ~f.present | f.is_null | (f.is_string & (f.string() == ""))
-    parsed = parse_iso_utc(f.string())
-    return F.when(~empty, parsed), empty | parsed.isNotNull()
+    empty = f"(NOT {f.present} OR {f.is_null} OR {f.as_text()} = '')"
+    parsed = iso_utc_sql(f.as_text())
+    return f"CASE WHEN NOT {empty} THEN {parsed} END", f"({empty} OR ({parsed}) IS NOT NULL)"
 
 
 ALARM_KEYS = ["alarm_type", "code", "level", "status", "extra", "remark", "cleared_at",
               "cleared_by", "ack", "ack_by", "ack_time"]
+# Alarm keys whose JSON type decides validity or whether the value is kept.
+ALARM_TYPED_KEYS = ("alarm_type", "level", "status", "remark", "cleared_by", "ack_by", "ack")
 ALARM_EVENT_COLUMNS = ("trigger_at", "alarm_type", "code", "level", "status", "is_clear", "extra",
                        "remark", "cleared_at", "cleared_by", "ack", "ack_by", "ack_time")
 
@@ -189,68 +208,66 @@ def checked_alarms(rows: DataFrame) -> DataFrame:
     'cleared'; ack must be a JSON boolean; times must parse. The trigger time
     is the arrival second, and a clear without its own time clears then.
     """
-    df = with_fields(rows, ALARM_KEYS)
+    df = with_fields(rows, ALARM_KEYS, typed=ALARM_TYPED_KEYS, raw=True)
     f = {k: Field(k) for k in ALARM_KEYS}
-    code = F.when(~f["code"].present, F.lit(0).cast("bigint")).otherwise(f["code"].as_long())
-    status = F.when(~f["status"].present, F.lit("active")).otherwise(f["status"].string())
     cleared_at, cleared_ok = _optional_time(f["cleared_at"])
     ack_time, ack_time_ok = _optional_time(f["ack_time"])
-    df = df.withColumns({
-        "_code": code, "_status": status, "_cleared_at": cleared_at, "_ack_time": ack_time,
-        "_times_ok": cleared_ok & ack_time_ok,
-        "trigger_at": whole_second(F.col("received_at")),
+    df = _add(df, {
+        "_code": f"CASE WHEN NOT {f['code'].present} THEN CAST(0 AS BIGINT) ELSE {f['code'].as_long()} END",
+        "_status": f"CASE WHEN NOT {f['status'].present} THEN 'active' ELSE {f['status'].string()} END",
+        "_cleared_at": cleared_at, "_ack_time": ack_time,
+        "_times_ok": f"{cleared_ok} AND {ack_time_ok}",
+        "trigger_at": "date_trunc('SECOND', received_at)",
     })
-    valid = (F.col("_code").isNotNull() & fits(F.col("_code"), 32) & ~f["code"].overflows()
-             & (~f["alarm_type"].present | f["alarm_type"].is_string)
-             & (~f["level"].present | f["level"].is_string)
-             & F.col("_status").isin(*ALARM_STATUSES)
-             & (~f["ack"].present | f["ack"].is_bool)
-             & F.col("_times_ok"))
-    is_clear = F.coalesce(F.col("_status") == "cleared", F.lit(False))
-    df = df.withColumns({
-        "alarm_type": F.when(f["alarm_type"].present, f["alarm_type"].string()).otherwise(F.lit("unknown")),
-        "code": F.when(fits(F.col("_code"), 32), F.col("_code")).cast("int"),
-        "level": F.when(f["level"].present, f["level"].string()).otherwise(F.lit("info")),
-        "status": F.col("_status"),
+    string_or_absent = [f"(NOT {f[k].present} OR {f[k].is_string})" for k in ("alarm_type", "level")]
+    valid = _all(["_code IS NOT NULL", fits("_code", 32), f"NOT {f['code'].overflows()}",
+                  *string_or_absent, f"_status IN {ALARM_STATUSES}",
+                  f"(NOT {f['ack'].present} OR {f['ack'].is_bool})", "_times_ok"])
+    is_clear = "coalesce(_status = 'cleared', false)"
+    df = _add(df, {
+        "alarm_type": f"CASE WHEN {f['alarm_type'].present} THEN {f['alarm_type'].string()} ELSE 'unknown' END",
+        "code": f"CAST(CASE WHEN {fits('_code', 32)} THEN _code END AS INT)",
+        "level": f"CASE WHEN {f['level'].present} THEN {f['level'].string()} ELSE 'info' END",
+        "status": "_status",
         "is_clear": is_clear,
-        "extra": F.when(f["extra"].present, F.to_json(f["extra"].raw)).otherwise(F.lit("{}")),
+        "extra": f"CASE WHEN {f['extra'].present} THEN to_json({f['extra'].raw}) ELSE '{{}}' END",
         "remark": f["remark"].string(),
-        "cleared_at": F.coalesce(F.col("_cleared_at"), F.when(is_clear, F.col("trigger_at"))),
+        "cleared_at": f"coalesce(_cleared_at, CASE WHEN {is_clear} THEN trigger_at END)",
         "cleared_by": f["cleared_by"].string(),
-        "ack": F.when(f["ack"].present, F.try_variant_get(f["ack"].raw, "$", "boolean"))
-                .otherwise(F.lit(False)),
+        "ack": f"CASE WHEN {f['ack'].present} THEN try_variant_get({f['ack'].raw}, '$', 'boolean') "
+               f"ELSE false END",
         "ack_by": f["ack_by"].string(),
-        "ack_time": F.col("_ack_time"),
-        "valid": F.coalesce(valid, F.lit(False)),
+        "ack_time": "_ack_time",
+        "valid": valid,
     })
-    return evaluated_once(drop_fields(df, ALARM_KEYS).drop("_code", "_status", "_cleared_at",
-                                                           "_ack_time", "_times_ok"))
+    return evaluated_once(drop_fields(df).drop("_code", "_status", "_cleared_at", "_ack_time",
+                                               "_times_ok"))
 
 
 def checked_params(rows: DataFrame) -> DataFrame:
     """``updated_at`` from the body when the key is present (it must then be a
     date-time), else the arrival second; ``para`` is the whole body as text."""
-    df = with_fields(rows, ["updated_at"])
+    df = with_fields(rows, ["updated_at"], raw=True, numeric=False)
     upd = Field("updated_at")
-    updated_at = F.when(~upd.present, whole_second(F.col("received_at"))) \
-        .otherwise(parse_iso_utc(upd.string()))
-    df = df.withColumns({"para": F.col("payload"), "_updated_at": updated_at})
-    df = drop_fields(df, ["updated_at"]).withColumnRenamed("_updated_at", "updated_at")
+    df = _add(df, {"para": "payload", "_updated_at": (
+        f"CASE WHEN NOT {upd.present} THEN date_trunc('SECOND', received_at) "
+        f"ELSE {iso_utc_sql(upd.as_text())} END")})
+    df = drop_fields(df).withColumnRenamed("_updated_at", "updated_at")
     return evaluated_once(df.withColumn("valid", F.col("updated_at").isNotNull()))
 
 
 def checked_acks(rows: DataFrame) -> DataFrame:
     """``response_id`` must be a non-empty string; unknown statuses become 'error'."""
-    keys = ["response_id", "status", "message"]
-    df = with_fields(rows, keys)
+    df = with_fields(rows, ["response_id", "status", "message"], typed=("response_id", "message"),
+                     raw=True, numeric=False)
     rid, status, message = Field("response_id"), Field("status"), Field("message")
-    df = df.withColumns({
+    df = _add(df, {
         "request_id": rid.string(),
-        "_status": F.when(status.string().isin(*ACK_STATUSES), status.string()).otherwise(F.lit("error")),
+        "_status": f"CASE WHEN {status.as_text()} IN {ACK_STATUSES} THEN {status.as_text()} ELSE 'error' END",
         "_message": message.text(),
-        "valid": F.coalesce(rid.string() != "", F.lit(False)),
+        "valid": f"coalesce({rid.string()} != '', false)",
     })
-    df = drop_fields(df, keys)
+    df = drop_fields(df)
     df = df.drop(*[c for c in ("status", "message") if c in df.columns])
     return evaluated_once(df.withColumnsRenamed({"_status": "status", "_message": "message"}))
 

@@ -8,10 +8,17 @@ true state machine, folded per device in arrival order.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-device fold runs in Python workers; shipping this module by value
+# lets them run it without the package being installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BIND, UNBIND = "bind", "unbind"
 
 

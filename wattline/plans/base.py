@@ -44,27 +44,31 @@ class Fleet:
     def routed(self) -> DataFrame:
         return ingest.route_messages(self.messages)
 
+    def routed_kind(self, kind: str) -> DataFrame:
+        """Accepted messages of one kind; other kinds are never parsed."""
+        return ingest.route_messages(self.messages, (kind,))
+
     @cached_property
     def realtime(self) -> DataFrame:
         """Valid realtime readings (replays not removed)."""
-        return ingest.normalize_realtime(self.routed)
+        return ingest.normalize_realtime(self.routed_kind("realtime"))
 
     @cached_property
     def history_rows(self) -> DataFrame:
         """Valid history rows (replays not removed)."""
-        return ingest.normalize_history(self.routed)
+        return ingest.normalize_history(self.routed_kind("history"))
 
     @cached_property
     def alarm_events(self) -> DataFrame:
-        return ingest.normalize_alarm_events(self.routed)
+        return ingest.normalize_alarm_events(self.routed_kind("alarm"))
 
     @cached_property
     def param_docs(self) -> DataFrame:
-        return ingest.normalize_params(self.routed)
+        return ingest.normalize_params(self.routed_kind("para"))
 
     @cached_property
     def acks(self) -> DataFrame:
-        return ingest.normalize_rpc_acks(self.routed)
+        return ingest.normalize_rpc_acks(self.routed_kind("rpc_ack"))
 
     # -------------------------------------------------------------- devices
     @cached_property
