@@ -50,9 +50,15 @@ def ord_col(prefix: str = "") -> Column:
                     F.col(f"{prefix}seq").alias("seq"))
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per ``seq``: replays of a message are exact copies."""
-    return df.dropDuplicates(["seq"])
+def distinct_messages(df: DataFrame, key: str = "seq") -> DataFrame:
+    """One row per ``key``: replays of a message are exact copies, so any copy will do.
+
+    Written as a grouping on the key alone (a partial aggregate hashed on one
+    column) rather than ``dropDuplicates``, whose rewrite Spark 4.1 mishandles
+    when the result later goes through ``exceptAll``.
+    """
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:
@@ -371,4 +377,4 @@ def quarantine(envelopes: DataFrame, known: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates(["seq"])
+    return distinct_messages(out)

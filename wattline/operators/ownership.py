@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.operators.ingest import distinct_messages
+
 # The per-device fold runs in Python workers; shipping this module by value
 # lets them run it without the package being installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,7 +25,7 @@ BIND, UNBIND = "bind", "unbind"
 
 
 def _requests(requests: DataFrame, devices: DataFrame, action: str | None) -> DataFrame:
-    rows = requests.dropDuplicates(["seq"])
+    rows = distinct_messages(requests)
     if action is not None:
         rows = rows.filter(F.col("action") == action)
     return rows.join(devices.select("device_sn", F.col("id").alias("device_id"),
