@@ -73,7 +73,7 @@ def unbind_devices(devices: DataFrame, requests: DataFrame) -> DataFrame:
 FOLD_SCHEMA = "device_id bigint, final_owner bigint, changes bigint, outcomes array<struct<seq:bigint,outcome:string>>"
 
 
-def _fold(key, frame: pd.DataFrame) -> pd.DataFrame:
+def _fold(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     """Replays one device's requests in order on its starting owner."""
     frame = frame.sort_values(["requested_at", "seq"])
     owner = frame["_owner"].iloc[0]
