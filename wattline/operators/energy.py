@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wattline.functions.time import period_bounds, ts_lit
 from wattline.operators.ingest import ENERGY_MEASURES
 from wattline.operators.paging import number_rows
+from wattline.operators.state import serial_for
 
 GRAIN_COLUMN = {"hour": "hour", "day": "day", "month": "month"}
 
@@ -51,8 +52,11 @@ def energy_rollup(history: DataFrame, devices: DataFrame, period: str = "today",
                   numbered: bool = True) -> DataFrame:
     """Sums of the five counters per device and bucket for a calendar period.
 
-    ``history`` is the merged energy table and ``devices`` the registry. One
-    row per (device_id, bucket) with rows; ``position`` numbers rows by bucket
+    ``history`` is the merged energy table and ``devices`` the registry. A
+    device with energy rows but no registry row was registered by its first
+    valid history message under a generated serial, so its serial is generated
+    here rather than found by parsing realtime traffic. One row per
+    (device_id, bucket) with rows; ``position`` numbers rows by bucket
     descending, then device_id ascending.
     """
     start, end, grain = period_bounds(period, as_of, date)
@@ -62,7 +66,7 @@ def energy_rollup(history: DataFrame, devices: DataFrame, period: str = "today",
             .agg(*sum_measures()))
     serials = devices.select(F.col("id").alias("device_id"), "device_sn")
     out = sums.join(serials, "device_id", "left")
-    out = out.select("device_id", "device_sn",
+    out = out.select("device_id", F.coalesce("device_sn", serial_for(F.col("device_id"))).alias("device_sn"),
                      *[(F.col(g) if g == grain else buckets[g]).alias(g) for g in ("hour", "day", "month")],
                      *ENERGY_MEASURES)
     if not numbered:
@@ -80,8 +84,7 @@ def energy_bucket_count(history: DataFrame, period: str = "today",
     return pairs.agg(F.count(F.lit(1)).alias("bucket_count"))
 
 
-def owner_energy_rollup(history: DataFrame, devices: DataFrame, registered: DataFrame,
-                        period: str = "month", as_of: str | dt.datetime | None = None,
+def owner_energy_rollup(history: DataFrame, devices: DataFrame, period: str = "month", as_of: str | dt.datetime | None = None,
                         date: str | dt.date | None = None) -> DataFrame:
     """Per-device rollup rows for each owner's current devices, numbered per owner.
 
@@ -89,7 +92,7 @@ def owner_energy_rollup(history: DataFrame, devices: DataFrame, registered: Data
     devices. Ownership comes from ``devices`` now.
     """
     start, end, grain = period_bounds(period, as_of, date)
-    rollup = energy_rollup(history, registered, period, as_of, date, numbered=False)
+    rollup = energy_rollup(history, devices, period, as_of, date, numbered=False)
     owned = devices.filter(F.col("user_id").isNotNull()).select(
         "user_id", F.col("id").alias("device_id"))
     rows = rollup.join(owned, "device_id").select("user_id", "device_id", "device_sn", grain,
@@ -105,14 +108,15 @@ def fleet_daily_energy(history: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows"), *sum_measures()))
 
 
-def energy_by_model_month(history: DataFrame, registered: DataFrame) -> DataFrame:
-    """Counter sums per device model and month; devices without a model group as null.
+def energy_by_model_month(history: DataFrame, devices: DataFrame) -> DataFrame:
+    """Counter sums per device model and month; devices without a model group as null
+    (devices registered by traffic have no model).
 
     Sums are taken per device and month first, so the join to the registry
     sees one row per device and month.
     """
     per_device = (history.groupBy("device_id", "ts_month").agg(*sum_measures()))
-    models = registered.select(F.col("id").alias("device_id"), "model")
+    models = devices.select(F.col("id").alias("device_id"), "model")
     return (per_device.join(models, "device_id", "left")
             .groupBy("model", F.col("ts_month").alias("month"))
             .agg(F.count_distinct("device_id").alias("devices"), *sum_measures()))

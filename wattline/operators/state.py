@@ -90,3 +90,4 @@ def register_devices(devices: DataFrame, first_reports: DataFrame) -> DataFrame:
            .select(F.col("device_id").alias("id"), serial_for(F.col("device_id")).alias("device_sn"),
                    F.col("first_ord.received_at").alias("created_at")))
     return devices.unionByName(new, allowMissingColumns=True).select(devices.columns)
+

@@ -16,37 +16,37 @@ from wattline.plans.base import Fleet
 def energy_rollup_month_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sums per device for the calendar month of 15 March 2026 (the flagship)."""
     fleet = Fleet(spark, data_dir)
-    return energy.energy_rollup(fleet.history, fleet.registered, "month", as_of="2026-03-15T12:00:00Z")
+    return energy.energy_rollup(fleet.history, fleet.devices, "month", as_of="2026-03-15T12:00:00Z")
 
 
 def energy_rollup_day_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sums per device for 10 February 2026."""
     fleet = Fleet(spark, data_dir)
-    return energy.energy_rollup(fleet.history, fleet.registered, date="2026-02-10")
+    return energy.energy_rollup(fleet.history, fleet.devices, date="2026-02-10")
 
 
 def energy_rollup_week_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sums per device for the Monday-to-Monday week of Sunday 17 May 2026."""
     fleet = Fleet(spark, data_dir)
-    return energy.energy_rollup(fleet.history, fleet.registered, "week", as_of="2026-05-17T10:00:00Z")
+    return energy.energy_rollup(fleet.history, fleet.devices, "week", as_of="2026-05-17T10:00:00Z")
 
 
 def energy_rollup_quarter_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sums per device for the second quarter of 2026."""
     fleet = Fleet(spark, data_dir)
-    return energy.energy_rollup(fleet.history, fleet.registered, "quarter", as_of="2026-05-20T00:00:00Z")
+    return energy.energy_rollup(fleet.history, fleet.devices, "quarter", as_of="2026-05-20T00:00:00Z")
 
 
 def energy_rollup_year_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sums per device for 2026."""
     fleet = Fleet(spark, data_dir)
-    return energy.energy_rollup(fleet.history, fleet.registered, "year", as_of="2026-06-30T23:00:00Z")
+    return energy.energy_rollup(fleet.history, fleet.devices, "year", as_of="2026-06-30T23:00:00Z")
 
 
 def owner_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """March 2026 daily rows of every owner's current devices, numbered per owner."""
     fleet = Fleet(spark, data_dir)
-    return energy.owner_energy_rollup(fleet.history, fleet.devices, fleet.registered, "month",
+    return energy.owner_energy_rollup(fleet.history, fleet.devices, "month",
                                       as_of="2026-03-15T12:00:00Z")
 
 
@@ -62,7 +62,7 @@ def fleet_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_by_model_month(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
-    return energy.energy_by_model_month(fleet.history, fleet.registered)
+    return energy.energy_by_model_month(fleet.history, fleet.devices)
 
 
 def energy_corrections_report(spark: SparkSession, data_dir: str) -> DataFrame:
