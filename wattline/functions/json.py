@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONG_LIMIT = "9.223372036854775807E18"
+# Text that may spell a number too large for a long: 19 digits in a row, or an exponent.
+BIG_NUMBER_TEXT = r"[0-9]{19}|[0-9][eE][+]?[0-9]{2}"
 
 
 def parse_object(payload: Column) -> Column:
@@ -39,7 +41,7 @@ def _struct_type(keys: list[str], spark_type: str) -> str:
 
 
 def with_fields(df: DataFrame, keys: list[str], typed: tuple[str, ...] = (), raw: bool = False,
-                numeric: bool = True, body: str = "body") -> DataFrame:
+                numeric: bool = True, body: str = "body", payload: str = "payload") -> DataFrame:
     """Adds ``_L`` (each key as a long) and ``_D`` (as a double); with ``raw``
     also ``_V`` (as a variant) and, per key in ``typed``, ``_k_<key>`` (its JSON type).
 
@@ -52,7 +54,10 @@ def with_fields(df: DataFrame, keys: list[str], typed: tuple[str, ...] = (), raw
     cols = {}
     if numeric:
         cols["_L"] = F.try_variant_get(b, "$", _struct_type(keys, "bigint"))
-        cols["_D"] = F.try_variant_get(b, "$", _struct_type(keys, "double"))
+        # Only a body with 19 digits in a row or an exponent can hold a number
+        # beyond a long; the double cast that detects it runs for those alone.
+        cols["_D"] = F.when(F.col(payload).rlike(BIG_NUMBER_TEXT),
+                            F.try_variant_get(b, "$", _struct_type(keys, "double")))
     if raw or typed:
         cols["_V"] = F.try_variant_get(b, "$", _struct_type(keys, "variant"))
     df = df.withColumns(cols)

@@ -71,9 +71,17 @@ class Fleet:
         return ingest.normalize_rpc_acks(self.routed_kind("rpc_ack"))
 
     # -------------------------------------------------------------- devices
+    @cached_property
+    def realtime_summary(self) -> DataFrame:
+        return state.summarize_realtime(self.realtime)
+
+    @cached_property
+    def history_summary(self) -> DataFrame:
+        return state.summarize_history(self.history_rows)
+
     @cached_property
     def first_reports(self) -> DataFrame:
-        return ingest.first_valid_reports(self.realtime, self.history_rows)
+        return state.first_reports_from_summaries(self.realtime_summary, self.history_summary)
 
     @cached_property
     def known(self) -> DataFrame:
@@ -86,13 +94,15 @@ class Fleet:
     # -------------------------------------------------------------- state
     @cached_property
     def snapshot(self) -> DataFrame:
-        """Latest reading per device (with the internal ``seq``)."""
-        return state.merge_realtime(None, self.realtime)
+        """Latest reading per device (with the internal ``seq``); the same as
+        merging every reading into an empty table."""
+        return state.snapshot_from_summary(self.realtime_summary)
 
     @cached_property
     def history(self) -> DataFrame:
-        """One energy row per (device_id, ts), last arrival wins."""
-        return state.merge_history(None, self.history_rows)
+        """One energy row per (device_id, ts), last arrival wins; the same as
+        merging every row into an empty table."""
+        return state.history_from_summary(self.history_summary)
 
     @cached_property
     def params(self) -> DataFrame:
