@@ -245,3 +245,22 @@ def status_changes(catalog: DataFrame, moves: dict[str, str], at: str | dt.datet
     mapping = F.create_map(*[F.lit(x) for kv in moves.items() for x in kv])
     return (catalog.filter(F.col("status").isin(*moves))
             .select("id", mapping[F.col("status")].alias("new_status"), ts_lit(at).alias("changed_at")))
+
+
+# Statuses an upgrade attempt may report.
+UPGRADE_STATUSES = ("pending", "downloading", "installing", "success", "failed", "rolled_back")
+
+
+def merge_upgrade_log(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The upgrade log after a batch of changes: the last change per id wins whole.
+
+    ``changes`` carry the log columns plus ``changed_at`` and ``seq``; each
+    applied change stamps ``updated_at``. Statuses outside the six known ones
+    are kept out. There are no transition rules between statuses.
+    """
+    valid = changes.filter(F.col("status").isin(*UPGRADE_STATUSES))
+    latest = (valid.withColumn("updated_at", F.col("changed_at"))
+              .groupBy("id").agg(F.max(F.struct("changed_at", "seq", *[
+                  F.col(c) for c in log.columns if c != "id"])).alias("_c")))
+    replaced = latest.select("id", *[F.col(f"_c.{c}").alias(c) for c in log.columns if c != "id"])
+    return log.join(replaced.select("id"), "id", "left_anti").unionByName(replaced.select(*log.columns))
