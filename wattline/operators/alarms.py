@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import seconds_between, ts_lit
 from wattline.operators.paging import number_rows
+from wattline.session import checkpoint_dir
 
 KEY = ["device_id", "alarm_type", "code"]
 ATTRS = ["level", "extra", "remark", "cleared_at", "cleared_by", "ack", "ack_by", "ack_time"]
@@ -71,6 +72,11 @@ def _episodes(steps: DataFrame) -> DataFrame:
     """Adds ``episode``: the number of clears of the same key before each step."""
     by_arrival = [F.col("received_at"), F.col("seq")]
     chunk_key = KEY + ["chunk"]
+    # The chunk totals and the row window both read the steps. Materializing
+    # them once (to the shared checkpoint folder) costs one write of the alarm
+    # events, against parsing their raw messages a second time.
+    checkpoint_dir(steps.sparkSession)
+    steps = steps.repartition(*chunk_key).checkpoint(eager=True)
     # Replays of a message share key, chunk and arrival, so they sit side by side.
     in_chunk = Window.partitionBy(*chunk_key).orderBy(*by_arrival)
     steps = (steps.withColumn("_prev_seq", F.lag("seq").over(in_chunk))

@@ -17,7 +17,7 @@ from wattline.operators import alarms as alarm_ops
 from wattline.operators import commands as command_ops
 from wattline.operators import ingest
 from wattline.operators import state
-from wattline.session import prepare_session
+from wattline.session import checkpoint_dir, prepare_session
 from wattline.sources.tables import read_messages, read_table, table_path
 
 
@@ -73,7 +73,14 @@ class Fleet:
     # -------------------------------------------------------------- devices
     @cached_property
     def realtime_summary(self) -> DataFrame:
-        return state.summarize_realtime(self.realtime)
+        """Per-device latest and first realtime arrival, materialized once.
+
+        The latest-reading table, the registry and the known-device facts all
+        read it, some from separate jobs; checkpointing the small per-device
+        aggregate saves parsing the realtime traffic again for each.
+        """
+        checkpoint_dir(self.spark)
+        return state.summarize_realtime(self.realtime).checkpoint(eager=True)
 
     @cached_property
     def history_summary(self) -> DataFrame:
