@@ -9,16 +9,21 @@ from wattline.session import checkpoint_dir
 
 # Purpose of the codes that gate registration.
 REGISTER = "register"
+# Attempts and codes of one email are ordered a day at a time.
+CHUNK_SECONDS = 86400
 
 
 def latest_register_code(attempts: DataFrame, codes: DataFrame) -> DataFrame:
     """Per attempt, the newest 'register' code of the same email issued at or before it.
 
-    An as-of join written as one ordered pass per email: codes and attempts are
-    unioned, and each attempt takes the last code seen before it (ties in
-    time go to the code, then to the greater id). No attempt-code pairs are
-    formed.
+    An as-of join written as ordered passes instead of attempt-code pairs:
+    codes and attempts are unioned and cut into daily chunks per email. Each
+    chunk's last code is carried forward over the small (email, day) table,
+    and inside a chunk each attempt takes the last code seen before it (ties
+    in time go to the code, then to the greater id). A busy email is spread
+    over its days instead of sitting in one task.
     """
+    code_type = "struct<code_id:bigint,code_value:string,used:boolean,expires_at:timestamp>"
     code_rows = codes.filter(F.col("purpose") == REGISTER).select(
         "email", F.col("created_at").alias("_t"), F.lit(0).alias("_kind"), F.col("id").alias("_tie"),
         F.struct(F.col("id").alias("code_id"), F.col("code").alias("code_value"), "used", "expires_at")
@@ -26,11 +31,28 @@ def latest_register_code(attempts: DataFrame, codes: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("seq"))
     attempt_rows = attempts.select(
         "email", F.col("attempted_at").alias("_t"), F.lit(1).alias("_kind"), F.col("seq").alias("_tie"),
-        F.lit(None).cast("struct<code_id:bigint,code_value:string,used:boolean,expires_at:timestamp>")
-         .alias("_code"), "seq")
-    w = Window.partitionBy("email").orderBy("_t", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, 0)
-    both = code_rows.unionByName(attempt_rows).withColumn("_last", F.last("_code", ignorenulls=True).over(w))
-    return both.filter(F.col("_kind") == 1).select("seq", "_last.*")
+        F.lit(None).cast(code_type).alias("_code"), "seq")
+    both = code_rows.unionByName(attempt_rows).withColumn(
+        "_chunk", F.floor(F.unix_seconds("_t") / CHUNK_SECONDS))
+    order = F.struct("_t", "_kind", "_tie")
+    per_chunk = (both.filter(F.col("_kind") == 0).groupBy("email", "_chunk")
+                 .agg(F.max(F.struct(order.alias("o"), "_code")).alias("_m"))
+                 .select("email", "_chunk", F.col("_m._code").alias("_chunk_last")))
+    earlier = Window.partitionBy("email").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("email", "_chunk").orderBy("_t", "_kind", "_tie") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    attempts_with = (both.withColumn("_last", F.last("_code", ignorenulls=True).over(within))
+                     .filter(F.col("_kind") == 1))
+    # Chunks with no code of their own still get the code carried from earlier days.
+    carried_all = (attempts_with.select("email", "_chunk").distinct()
+                   .join(per_chunk.select("email", "_chunk", F.lit(True).alias("_has")), ["email", "_chunk"],
+                         "left"))
+    chunk_codes = per_chunk.select("email", "_chunk").unionByName(
+        carried_all.filter(F.col("_has").isNull()).select("email", "_chunk")).distinct()
+    carried = chunk_codes.join(per_chunk, ["email", "_chunk"], "left").select(
+        "email", "_chunk", F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carried"))
+    out = attempts_with.join(carried, ["email", "_chunk"], "left")
+    return out.select("seq", F.coalesce("_last", "_carried").alias("_code")).select("seq", "_code.*")
 
 
 def _greedy_accept(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
