@@ -368,12 +368,15 @@ def quarantine(envelopes: DataFrame, known: DataFrame) -> DataFrame:
     routed = cm.filter("body_ok").select("seq", "topic", "received_at", "kind", "device_id",
                                          "device_sn", "payload", "body")
     for kind, check in CHECKS.items():
-        checked = check(of_kind(routed, kind))
-        parts.append(checked.filter(~F.col("valid")).withColumn("reason", F.lit("value")).select(*cols))
+        checked = check(of_kind(routed, kind)).select("seq", "topic", "received_at", "device_id", "valid")
         if kind in ("alarm", "para"):
-            fine = checked.filter("valid").select("seq", "topic", "received_at", "device_id")
-            parts.append(with_known(fine, known).filter(~F.col("known"))
-                         .withColumn("reason", F.lit("unknown_device")).select(*cols))
+            # One pass per kind: the device check rides along with the value check.
+            checked = with_known(checked, known)
+            reason = (F.when(~F.col("valid"), F.lit("value"))
+                      .when(~F.col("known"), F.lit("unknown_device")))
+        else:
+            reason = F.when(~F.col("valid"), F.lit("value"))
+        parts.append(checked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -88,7 +88,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     message of the same content counts.
     """
     fleet = Fleet(spark, data_dir)
-    cm = ingest.classify_messages(fleet.messages).select(
+    cm = ingest.classify_topics(fleet.messages).select(
         "seq", "topic", "payload", "received_at",
         F.coalesce(F.col("kind"), F.lit("unrouted")).alias("kind"))
     per_seq = (cm.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"),
