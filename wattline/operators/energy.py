@@ -18,9 +18,6 @@ from wattline.operators.ingest import ENERGY_MEASURES
 from wattline.operators.paging import number_rows
 from wattline.operators.state import serial_for
 
-GRAIN_COLUMN = {"hour": "hour", "day": "day", "month": "month"}
-
-
 def filter_period(history: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows with ``start <= ts < end``; the month bound prunes month partitions."""
     first_month = dt.date(start.year, start.month, 1)

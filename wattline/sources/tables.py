@@ -77,12 +77,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
-    """Landed envelopes as a batch DataFrame (parquet file or folder)."""
-    if source.endswith(".parquet") or "/" not in source:
-        path = source
-    else:
-        path = source
-    return spark.read.schema(schema_of("messages")).parquet(path)
+    """Landed envelopes as a batch DataFrame (a parquet file or a folder of them)."""
+    return spark.read.schema(schema_of("messages")).parquet(source)
 
 
 def read_message_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
