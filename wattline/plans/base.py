@@ -18,6 +18,8 @@ from wattline.operators import commands as command_ops
 from wattline.operators import ingest
 from wattline.operators import state
 from wattline.session import checkpoint_dir, prepare_session
+from wattline.sources import store
+from wattline.streaming import ingest as stored
 from wattline.sources.tables import read_messages, read_table, table_path
 
 
@@ -135,3 +137,46 @@ class Fleet:
     @cached_property
     def settled(self) -> DataFrame:
         return command_ops.reconcile_rpc(self.rpc_log, self.acks, self.devices)
+
+
+class StoredFleet(Fleet):
+    """The same derived tables, read from a store the ingest jobs wrote.
+
+    ``store_root`` holds the tables of :mod:`wattline.streaming.ingest` (kept by
+    the stream, or written once by ``run_batch_ingest``). Jobs over a
+    ``StoredFleet`` read those tables, partitioned by month or device bucket,
+    instead of parsing raw messages; registry, accounts and catalogue tables
+    still come from ``data_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_root: str):
+        super().__init__(spark, data_dir)
+        self.store_root = store_root
+
+    @cached_property
+    def first_reports(self) -> DataFrame:
+        return stored.first_seen_table(self.spark, self.store_root)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return store.read_partitioned(self.spark, stored.FleetStore(self.store_root).path("realtime"),
+                                      stored.SNAPSHOT_SCHEMA).drop("bucket")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return stored.history_state_table(self.spark, self.store_root)
+
+    @cached_property
+    def params(self) -> DataFrame:
+        return store.read_partitioned(self.spark, stored.FleetStore(self.store_root).path("device_para"),
+                                      stored.PARAMS_SCHEMA).drop("bucket")
+
+    @cached_property
+    def alarm_outcome(self) -> alarm_ops.AlarmState:
+        state = store.read_latest_batch(self.spark, stored.FleetStore(self.store_root).path("alarms"),
+                                        stored.ALARM_STATE_SCHEMA)
+        return alarm_ops.AlarmState(state, stored.archive_table(self.spark, self.store_root))
+
+    @cached_property
+    def settled(self) -> DataFrame:
+        return stored.rpc_log_table(self.spark, self.store_root)

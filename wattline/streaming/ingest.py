@@ -218,3 +218,22 @@ def rpc_log_table(spark: SparkSession, store_root: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, store_root: str) -> DataFrame:
     return store.read_batches(spark, FleetStore(store_root).path("quarantine"), QUARANTINE_SCHEMA)
+
+
+def run_batch_ingest(spark: SparkSession, envelopes: DataFrame, store_root: str, devices: DataFrame,
+                     rpc_log: DataFrame | None = None, batch_id: int = 0) -> None:
+    """Applies a whole table of envelopes as one batch: the store the stream keeps,
+    written once, so later jobs read tables instead of parsing raw messages."""
+    batch = IngestBatch(spark, FleetStore(store_root), devices, rpc_log)
+    batch.seed_rpc_log()
+    batch.apply(envelopes, batch_id)
+
+
+def first_seen_table(spark: SparkSession, store_root: str) -> DataFrame:
+    seen = store.read_batches(spark, FleetStore(store_root).path("first_seen"), FIRST_SEEN_SCHEMA)
+    return seen.groupBy("device_id").agg(F.min("first_ord").alias("first_ord"))
+
+
+def history_state_table(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored energy history with its internal arrival columns, partitioned by month."""
+    return store.read_partitioned(spark, FleetStore(store_root).path("history_energy"), HISTORY_SCHEMA)
