@@ -241,3 +241,52 @@ def test_online_window_is_inclusive(spark):
     flags = {r.id: r.online for r in df.select("id", online_flag(df.updated_at, "2026-01-01T00:01:00Z", 60)
                                                 .alias("online")).collect()}
     assert flags == {1: True, 2: False, 3: True, 4: False}
+
+
+def sequential_ownership(devices, requests):
+    """One request at a time, in order, per device."""
+    owner = {sn: uid for _, sn, uid in devices}
+    changes = {sn: 0 for _, sn, _ in devices}
+    outcomes = {}
+    seen = set()
+    for seq, at, user, sn, action in sorted(requests, key=lambda r: (r[1], r[0])):
+        if seq in seen:
+            continue
+        seen.add(seq)
+        if sn not in owner:
+            outcomes[seq] = "not_found"
+            continue
+        current = owner[sn]
+        if action == "bind":
+            outcome = "bound" if current is None else ("already_yours" if current == user else "conflict")
+            if current is None:
+                owner[sn], changes[sn] = user, changes[sn] + 1
+        elif action == "unbind":
+            outcome = "unbound" if current == user else "not_yours"
+            if current == user:
+                owner[sn], changes[sn] = None, changes[sn] + 1
+        else:
+            outcome = "ignored"
+        outcomes[seq] = outcome
+    return owner, changes, outcomes
+
+
+def test_hot_device_spans_partitions(spark):
+    import random
+    rng = random.Random(7)
+    devices = [(i, f"SN{i:04d}", rng.choice([None, 1, 2, 3])) for i in range(6)]
+    requests = []
+    for seq in range(1, 2001):
+        # made-up requests: device 0 takes most of them, SN0006 is unknown
+        d = 0 if rng.random() < 0.6 else rng.randrange(1, 7)
+        requests.append((seq, utc(2026, 1, 1) + dt.timedelta(seconds=rng.randrange(50000)),
+                         rng.choice([1, 2, 3, 4]), f"SN{d:04d}", rng.choice(["bind", "unbind", "bind"])))
+    requests += requests[:15]
+    dev = spark.createDataFrame(devices, "id bigint, device_sn string, user_id bigint")
+    req = spark.createDataFrame(requests, "seq bigint, requested_at timestamp, user_id bigint, "
+                                          "device_sn string, action string")
+    final, outcomes = ownership.apply_ownership_requests(dev, req, partitions=8)
+    owner, changes, want = sequential_ownership(devices, requests)
+    assert {r.device_sn: (r.user_id, r.changes) for r in final.collect()} == \
+        {sn: (owner[sn], changes[sn]) for sn in owner}
+    assert {r.seq: r.outcome for r in outcomes.collect()} == want

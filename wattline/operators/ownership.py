@@ -3,24 +3,16 @@
 Requests apply in order of ``(requested_at, seq)``, each seeing the ownership
 left by earlier ones. Binds alone and unbinds alone reduce to a first-claimant
 rule per device and are computed with partial aggregates. Mixed sequences are a
-true state machine, folded per device in arrival order.
+true state machine, replayed in order by a segmented scan.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.ingest import distinct_messages
 
-# The per-device fold runs in Python workers; shipping this module by value
-# lets them run it without the package being installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BIND, UNBIND = "bind", "unbind"
 
 
@@ -70,54 +62,14 @@ def unbind_devices(devices: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.select("seq", "device_sn", "user_id", outcome.alias("outcome"))
 
 
-FOLD_SCHEMA = "device_id bigint, final_owner bigint, changes bigint, outcomes array<struct<seq:bigint,outcome:string>>"
-
-
-def _fold(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    """Replays one device's requests in order on its starting owner."""
-    frame = frame.sort_values(["requested_at", "seq"])
-    owner = frame["_owner"].iloc[0]
-    owner = None if pd.isna(owner) else int(owner)
-    changes = 0
-    outcomes = []
-    for seq, user, action in zip(frame["seq"], frame["user_id"], frame["action"]):
-        user = int(user)
-        if action == BIND:
-            if owner is None:
-                owner, result = user, "bound"
-                changes += 1
-            else:
-                result = "already_yours" if owner == user else "conflict"
-        elif action == UNBIND:
-            if owner == user:
-                owner, result = None, "unbound"
-                changes += 1
-            else:
-                result = "not_yours"
-        else:
-            result = "ignored"
-        outcomes.append({"seq": int(seq), "outcome": result})
-    return pd.DataFrame({"device_id": [int(key[0])], "final_owner": [owner], "changes": [changes],
-                         "outcomes": [outcomes]})
-
-
-def apply_ownership_requests(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_ownership_requests(devices: DataFrame, requests: DataFrame,
+                             partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Mixed bind and unbind requests in order.
 
     Returns (devices with final owner and ``changes``, outcome per request).
-    Only requests naming a known device reach the per-device fold, and only
-    the four columns it needs travel through Arrow.
+    The replay is a segmented scan over range partitions (see
+    :mod:`wattline.operators.ownership_scan`), so no device's requests are
+    ever gathered into one task.
     """
-    rows = _requests(requests, devices, None)
-    known = rows.filter(F.col("device_id").isNotNull()).select(
-        "device_id", "seq", "requested_at", "user_id", "action", "_owner")
-    folded = known.groupBy("device_id").applyInPandas(_fold, FOLD_SCHEMA)
-    final = (devices.join(folded.withColumnRenamed("device_id", "id"), "id", "left")
-             .select("id", "device_sn",
-                     F.when(F.col("changes").isNull(), F.col("user_id")).otherwise(F.col("final_owner"))
-                      .alias("user_id"),
-                     F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
-    per_request = folded.select(F.explode("outcomes").alias("o")).select("o.seq", "o.outcome")
-    outcomes = (rows.select("seq", "device_sn", "user_id", "action").join(per_request, "seq", "left")
-                .withColumn("outcome", F.coalesce("outcome", F.lit("not_found"))))
-    return final, outcomes
+    from wattline.operators.ownership_scan import apply_ownership_requests_scan
+    return apply_ownership_requests_scan(devices, requests, partitions)

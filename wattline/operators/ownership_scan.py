@@ -1,0 +1,148 @@
+"""Mixed bind and unbind requests replayed in order without a per-device group.
+
+Requests are range-partitioned by ``(device_id, requested_at, seq)``, so a device
+with a huge request history spans several balanced partitions instead of
+filling one task, and checkpointed so the partitions stay fixed. Then:
+
+1. Each partition summarizes its first device's run as a transition table:
+   for every owner the run could start from (no owner, or a user who unbinds
+   in the run), the owner it ends with and how many changes it made. Any
+   other starting owner is unchanged by the run.
+2. The driver walks these summaries in partition order (one small row per
+   partition) to find the owner each partition's first device starts with.
+3. Each partition replays its requests from those starting owners and emits
+   every request's outcome; per-device change counts are summed afterwards.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattline.operators.ownership import BIND, UNBIND, _requests
+from wattline.session import checkpoint_dir
+
+# The scan runs in Python workers; shipping this module by value lets them run
+# it without the package being installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NONE = -(1 << 62)  # stands for "no owner" inside the transition tables
+
+SUMMARY_SCHEMA = ("part int, first_device bigint, last_device bigint, first_owner bigint, "
+                  "last_end bigint, starts array<bigint>, ends array<bigint>, changes array<bigint>")
+OUTCOME_SCHEMA = "seq bigint, device_id bigint, outcome string, owner_after bigint, changed int"
+
+
+def _step(owner: int, user: int, action: str) -> tuple[int, str, int]:
+    """One request applied to an owner: (owner after, outcome, 1 if the owner changed)."""
+    if action == BIND:
+        if owner == NONE:
+            return user, "bound", 1
+        return owner, ("already_yours" if owner == user else "conflict"), 0
+    if action == UNBIND:
+        if owner == user:
+            return NONE, "unbound", 1
+        return owner, "not_yours", 0
+    return owner, "ignored", 0
+
+
+def _run(frame: pd.DataFrame, owner: int) -> tuple[int, int]:
+    changes = 0
+    for user, action in zip(frame["user_id"], frame["action"]):
+        owner, _, changed = _step(owner, int(user), action)
+        changes += changed
+    return owner, changes
+
+
+def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    frame = pd.concat(list(batches), ignore_index=True)
+    if frame.empty:
+        return
+    part = int(frame["_part"].iloc[0])
+    first_device = int(frame["device_id"].iloc[0])
+    last_device = int(frame["device_id"].iloc[-1])
+    first = frame[frame["device_id"] == first_device]
+    starts = [NONE] + sorted({int(u) for u, a in zip(first["user_id"], first["action"]) if a == UNBIND})
+    own = first["_owner"].iloc[0]
+    own = NONE if pd.isna(own) else int(own)
+    if own not in starts:
+        starts.append(own)
+    ends, changes = zip(*[_run(first, s) for s in starts])
+    last = frame[frame["device_id"] == last_device]
+    last_owner = last["_owner"].iloc[0]
+    last_end = _run(last, NONE if pd.isna(last_owner) else int(last_owner))[0]
+    yield pd.DataFrame({"part": [part], "first_device": [first_device], "last_device": [last_device],
+                        "first_owner": [own], "last_end": [last_end], "starts": [list(starts)],
+                        "ends": [list(ends)], "changes": [list(changes)]})
+
+
+def _replay(entering: dict[int, int]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True)
+        if frame.empty:
+            return
+        part = int(frame["_part"].iloc[0])
+        rows = []
+        current, owner = None, NONE
+        for seq, device, user, action, start in zip(frame["seq"], frame["device_id"], frame["user_id"],
+                                                     frame["action"], frame["_owner"]):
+            if device != current:
+                current = device
+                if not rows and part in entering:
+                    owner = entering[part]
+                else:
+                    owner = NONE if pd.isna(start) else int(start)
+            owner, outcome, changed = _step(owner, int(user), action)
+            rows.append((int(seq), int(device), outcome, None if owner == NONE else owner, changed))
+        yield pd.DataFrame(rows, columns=["seq", "device_id", "outcome", "owner_after", "changed"])
+    return run
+
+
+def apply_ownership_requests_scan(devices: DataFrame, requests: DataFrame,
+                                  partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Mixed bind and unbind requests in order, without grouping any device's requests.
+
+    Returns (devices with final owner and ``changes``, outcome per request), as
+    :func:`wattline.operators.ownership.apply_ownership_requests` does.
+    ``partitions`` fixes the number of range partitions (default: the shuffle
+    partition setting).
+    """
+    spark = devices.sparkSession
+    checkpoint_dir(spark)
+    rows = _requests(requests, devices, None)
+    known = (rows.filter(F.col("device_id").isNotNull())
+             .select("device_id", "seq", "requested_at", "user_id", "action", "_owner")
+             .repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                 "device_id", "requested_at", "seq")
+             .sortWithinPartitions("device_id", "requested_at", "seq")
+             .withColumn("_part", F.spark_partition_id())
+             .checkpoint(eager=True))
+    summaries = sorted(known.mapInPandas(_summaries, SUMMARY_SCHEMA).collect(), key=lambda r: r.part)
+    entering: dict[int, int] = {}
+    carried: dict[int, int] = {}
+    for s in summaries:
+        start = carried.get(s.first_device, s.first_owner)
+        entering[s.part] = start
+        table = dict(zip(s.starts, zip(s.ends, s.changes)))
+        end = table.get(start, (start, 0))[0]
+        carried = {s.first_device: end} if s.last_device == s.first_device else {s.last_device: s.last_end}
+    outcomes_by_seq = known.mapInPandas(_replay(entering), OUTCOME_SCHEMA)
+    per_device = outcomes_by_seq.groupBy("device_id").agg(F.sum("changed").cast("bigint").alias("changes"))
+    last = known.groupBy("device_id").agg(F.max(F.struct("requested_at", "seq")).alias("_last"))
+    finals = (outcomes_by_seq.join(last.select("device_id", F.col("_last.seq").alias("seq")), ["device_id", "seq"])
+              .select("device_id", F.col("owner_after").alias("final_owner")))
+    summary = per_device.join(finals, "device_id")
+    final = (devices.join(summary.withColumnRenamed("device_id", "id"), "id", "left")
+             .select("id", "device_sn",
+                     F.when(F.col("changes").isNull(), F.col("user_id")).otherwise(F.col("final_owner"))
+                      .alias("user_id"),
+                     F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
+    outcomes = (rows.select("seq", "device_sn", "user_id", "action")
+                .join(outcomes_by_seq.select("seq", "outcome"), "seq", "left")
+                .withColumn("outcome", F.coalesce("outcome", F.lit("not_found"))))
+    return final, outcomes
