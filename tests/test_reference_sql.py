@@ -1,4 +1,4 @@
-"""Energy jobs against their reference SQL, run by DuckDB over the same files."""
+"""Jobs against their reference SQL, run by DuckDB over the same files."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ filling one task, and checkpointed so the partitions stay fixed. Then:
    for every owner the run could start from (no owner, or a user who unbinds
    in the run), the owner it ends with and how many changes it made. Any
    other starting owner is unchanged by the run.
-2. The driver walks these summaries in partition order (one small row per
+2. The Spark driver walks these summaries in partition order (one small row per
    partition) to find the owner each partition's first device starts with.
 3. Each partition replays its requests from those starting owners and emits
    every request's outcome; per-device change counts are summed afterwards.
