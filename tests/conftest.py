@@ -10,8 +10,6 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 
-from wattline.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
@@ -20,6 +18,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from wattline.session import build_session
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-test-ckpt-"))
     yield session

@@ -381,3 +381,45 @@ def quarantine(envelopes: DataFrame, known: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return distinct_messages(out)
+
+
+def quarantine_with_registry(envelopes: DataFrame, devices: DataFrame) -> DataFrame:
+    """:func:`quarantine` for a batch that also decides which devices are known.
+
+    Realtime and history rows are checked once: one aggregate keyed by device
+    and, for a rejected message only, its seq, yields both each device's first
+    valid arrival (which makes the device known) and one row per rejected
+    message. Both read the same shuffle, so each kind is parsed once.
+    """
+    cm = classify_messages(envelopes)
+    cols = ["seq", "topic", "received_at", "reason"]
+    parts = [cm.filter(~F.col("topic_ok")).withColumn("reason", F.lit("topic")).select(*cols),
+             cm.filter(F.col("topic_ok") & ~F.col("body_ok"))
+               .withColumn("reason", F.lit("body")).select(*cols)]
+    routed = cm.filter("body_ok").select("seq", "topic", "received_at", "kind", "device_id",
+                                         "device_sn", "payload", "body")
+    firsts = []
+    for kind in ("realtime", "history"):
+        checked = CHECKS[kind](of_kind(routed, kind))
+        summary = checked.groupBy("device_id", F.when(~F.col("valid"), F.col("seq")).alias("_bad_seq")).agg(
+            F.min(F.when(F.col("valid"), ord_col())).alias("first_ord"),
+            F.first("topic").alias("topic"), F.first("received_at").alias("received_at"))
+        firsts.append(summary.filter(F.col("_bad_seq").isNull()).select("device_id", "first_ord"))
+        parts.append(summary.filter(F.col("_bad_seq").isNotNull()).select(
+            F.col("_bad_seq").alias("seq"), "topic", "received_at", F.lit("value").alias("reason")))
+    first_reports = firsts[0].unionByName(firsts[1]).groupBy("device_id").agg(
+        F.min("first_ord").alias("first_ord"))
+    known = known_devices(devices, first_reports)
+    for kind in ("alarm", "para", "rpc_ack"):
+        checked = CHECKS[kind](of_kind(routed, kind)).select("seq", "topic", "received_at", "device_id", "valid")
+        if kind == "rpc_ack":
+            reason = F.when(~F.col("valid"), F.lit("value"))
+        else:
+            checked = with_known(checked, known)
+            reason = (F.when(~F.col("valid"), F.lit("value"))
+                      .when(~F.col("known"), F.lit("unknown_device")))
+        parts.append(checked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return distinct_messages(out)

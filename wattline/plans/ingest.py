@@ -42,7 +42,7 @@ def normalize_rpc_acks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages with the first reason: topic, body, value or unknown_device."""
     fleet = Fleet(spark, data_dir)
-    return ingest.quarantine(fleet.messages, fleet.known)
+    return ingest.quarantine_with_registry(fleet.messages, fleet.devices)
 
 
 def register_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,8 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     redelivered = (per_seq.withColumn("_h", content)
                    .join(firsts, ["_h", "topic", "payload"])
                    .select("seq", (ord_col() > F.col("_first")).alias("redelivery")))
-    quarantined = ingest.quarantine(fleet.messages, fleet.known).select("seq", F.lit(True).alias("q"))
+    quarantined = ingest.quarantine_with_registry(fleet.messages, fleet.devices).select(
+        "seq", F.lit(True).alias("q"))
     facts = (per_seq.select("seq", "copies", "received_at", "kind")
              .join(redelivered, "seq")
              .join(quarantined, "seq", "left"))
