@@ -90,16 +90,21 @@ class IngestBatch:
     def _merge_buckets(self, table: str, schema: str, changes: DataFrame, merge, key: str) -> None:
         """Merges ``changes`` into the buckets they touch and rewrites only those."""
         root = self.store.path(table)
-        changes = changes.withColumn("bucket", bucket_of(key)).checkpoint(eager=True)
+        changes = changes.withColumn("bucket", bucket_of(key)).persist()
         touched = changes.select("bucket").distinct()
         current = store.read_partitioned(self.spark, root, schema).join(touched, "bucket", "left_semi")
         merged = merge(current.drop("bucket"), changes.drop("bucket")).withColumn("bucket", bucket_of(key))
+        # The merged rows are written back to the partitions they were read from,
+        # so they are materialized first.
         store.overwrite_partitions(merged.checkpoint(eager=True), root, "bucket")
+        changes.unpersist()
 
     # ------------------------------------------------------------ one batch
     def apply(self, envelopes: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        envelopes = envelopes.checkpoint(eager=True)
+        # The batch's files can be read again at any time; caching only saves
+        # reading them once per message kind.
+        envelopes = envelopes.persist()
         readings = ingest.normalize_realtime(ingest.route_messages(envelopes, ("realtime",)))
         history_rows = ingest.normalize_history(ingest.route_messages(envelopes, ("history",)))
 
@@ -126,12 +131,13 @@ class IngestBatch:
 
         # 4. Energy history: rewrite the touched months only.
         hist_root = self.store.path("history_energy")
-        changes = history_rows.withColumn("ts_month", F.trunc(F.to_date("ts"), "month")).checkpoint(eager=True)
+        changes = history_rows.withColumn("ts_month", F.trunc(F.to_date("ts"), "month")).persist()
         months = changes.select("ts_month").distinct()
         current = store.read_partitioned(spark, hist_root, HISTORY_SCHEMA).join(months, "ts_month", "left_semi")
         merged = state.merge_history(current, changes)
         store.overwrite_partitions(merged.select(*StructType.fromDDL(HISTORY_SCHEMA).fieldNames()).checkpoint(eager=True),
                                    hist_root, "ts_month")
+        changes.unpersist()
 
         # 5. Alarms: advance the state the previous batch left.
         open_root = self.store.path("alarms")
@@ -153,6 +159,7 @@ class IngestBatch:
             updated = command_ops.reconcile_rpc(current.drop("bucket"), acks, self.devices) \
                 .withColumn("bucket", bucket_of("id"))
             store.overwrite_partitions(updated.checkpoint(eager=True), rpc_root, "bucket")
+        envelopes.unpersist()
 
     def seed_rpc_log(self) -> None:
         """Writes the starting command log once, bucketed by id."""
