@@ -53,7 +53,7 @@ def route(topic: str):
         return None
     if parts[2] == "rpc_ack":
         return parts[2], None, parts[1]
-    if not re.fullmatch(r"[0-9]+", parts[1]) or len(parts[1]) > 18:
+    if not re.fullmatch(r"[0-9]+", parts[1]) or int(parts[1]) > (1 << 63) - 1:
         return None
     return parts[2], int(parts[1]), None
 

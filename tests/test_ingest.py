@@ -50,16 +50,18 @@ def test_topics_accept_and_reject(spark):
         (12, "devices/7/realtime", "", at(11)),
         (13, "devices/7/realtime", '{"a": {"b": 1, "b": 2}}', at(12)),
         (14, "devices/7/rpc_ack", '{"response_id": "B"}', at(13)),
+        (15, "devices/9223372036854775807/realtime", "{}", at(14)),
+        (16, "devices/9223372036854775808/realtime", "{}", at(15)),
     ])
     routed = {r.seq: r for r in ingest.route_messages(env).collect()}
-    assert set(routed) == {1, 2, 7, 14}
+    assert set(routed) == {1, 2, 7, 14, 15}
     assert routed[1].device_id == 7 and routed[2].device_id == 7
     assert routed[7].device_sn == "SN0007" and routed[7].device_id is None
     assert routed[14].device_sn == "7"
     known = ingest.known_devices(spark.createDataFrame([], "id bigint"),
                                  spark.createDataFrame([], "device_id bigint, first_ord struct<received_at:timestamp,seq:bigint>"))
     reasons = {r.seq: r.reason for r in ingest.quarantine(env, known).collect()}
-    assert reasons == {3: "topic", 4: "topic", 5: "topic", 6: "topic", 8: "topic",
+    assert reasons == {3: "topic", 4: "topic", 5: "topic", 6: "topic", 8: "topic", 16: "topic",
                        9: "body", 10: "body", 11: "body", 12: "body", 13: "body"}
 
 

@@ -87,7 +87,7 @@ def classify_topics(envelopes: DataFrame) -> DataFrame:
     second = F.get(parts, 1)
     third = F.get(parts, 2)
     is_ack = third == "rpc_ack"
-    device_id = F.when(second.rlike(r"^[0-9]{1,18}\z"), second.cast("bigint"))
+    device_id = F.when(second.rlike(r"^[0-9]+\z"), F.expr("try_cast(split(topic, '/', -1)[1] AS BIGINT)"))
     structural = ((F.size(parts) >= 3) & (F.get(parts, 0) == "devices") & (second != "")
                   & (third == F.element_at(parts, -1)) & third.isin(*KINDS))
     topic_ok = F.coalesce(structural & (is_ack | device_id.isNotNull()), F.lit(False))

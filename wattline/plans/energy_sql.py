@@ -35,13 +35,14 @@ WITH one_copy AS (
   SELECT seq, topic, payload, received_at FROM messages
   QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1
 ), history_messages AS (
-  SELECT seq, received_at, payload, CAST(string_split(topic, '/')[2] AS BIGINT) AS device_id
+  SELECT seq, received_at, payload, TRY_CAST(string_split(topic, '/')[2] AS BIGINT) AS device_id
   FROM one_copy
   WHERE len(string_split(topic, '/')) >= 3
     AND string_split(topic, '/')[1] = 'devices'
     AND string_split(topic, '/')[3] = 'history'
     AND string_split(topic, '/')[-1] = 'history'
-    AND regexp_full_match(string_split(topic, '/')[2], '[0-9]{{1,18}}')
+    AND regexp_full_match(string_split(topic, '/')[2], '[0-9]+')
+    AND TRY_CAST(string_split(topic, '/')[2] AS BIGINT) IS NOT NULL
     AND json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND len(json_keys(payload)) = len(list_distinct(json_keys(payload)))
 ), parsed AS (
