@@ -109,12 +109,12 @@ class IngestBatch:
         history_rows = ingest.normalize_history(ingest.route_messages(envelopes, ("history",)))
 
         # 1. Devices: first valid report per device, registered before anything else.
+        # Each batch stores its own first arrivals; the earliest over all batches
+        # counts, even when arrival times run slightly behind batch order.
         seen_root = self.store.path("first_seen")
-        seen_before = store.read_batches(spark, seen_root, FIRST_SEEN_SCHEMA, before=batch_id)
-        batch_first = ingest.first_valid_reports(readings, history_rows)
-        new_seen = batch_first.join(seen_before.select("device_id"), "device_id", "left_anti")
-        store.write_batch(new_seen, seen_root, batch_id)
-        first_seen = store.read_batches(spark, seen_root, FIRST_SEEN_SCHEMA, before=batch_id + 1)
+        store.write_batch(ingest.first_valid_reports(readings, history_rows), seen_root, batch_id)
+        first_seen = (store.read_batches(spark, seen_root, FIRST_SEEN_SCHEMA, before=batch_id + 1)
+                      .groupBy("device_id").agg(F.min("first_ord").alias("first_ord")))
         known = ingest.known_devices(self.devices, first_seen)
 
         # 2. Quarantine of this batch's rejected messages.
