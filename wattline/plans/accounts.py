@@ -11,6 +11,7 @@ from wattline.plans.base import Fleet
 
 
 def audit_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every registration attempt, in order, against the newest sign-up code and existing accounts."""
     fleet = Fleet(spark, data_dir)
     return accounts.audit_signups(fleet.table("signup_attempts"), fleet.table("email_codes"),
                                   fleet.table("users"))
@@ -32,16 +33,19 @@ def expire_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bind_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every bind request: an unowned device goes to its first claimant."""
     fleet = Fleet(spark, data_dir)
     return ownership.bind_devices(fleet.devices, fleet.table("ownership_requests"))
 
 
 def unbind_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every unbind request: only the owner may release a device."""
     fleet = Fleet(spark, data_dir)
     return ownership.unbind_devices(fleet.devices, fleet.table("ownership_requests"))
 
 
 def apply_ownership_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final owner and number of owner changes per device after all bind and unbind requests."""
     fleet = Fleet(spark, data_dir)
     final, _ = ownership.apply_ownership_requests(fleet.devices, fleet.table("ownership_requests"))
     return final

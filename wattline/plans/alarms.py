@@ -28,6 +28,7 @@ def archive_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unhandled_alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open alarms still needing handling: a total row and one row per level."""
     return alarms.unhandled_alarm_counts(Fleet(spark, data_dir).open_alarms)
 
 
@@ -38,11 +39,13 @@ def fleet_alarm_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_open_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's open alarms on the devices they own now, numbered newest first."""
     fleet = Fleet(spark, data_dir)
     return alarms.owner_open_alarms(fleet.open_alarms, fleet.devices)
 
 
 def owner_alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's archived alarm episodes on the devices they own now, numbered newest first."""
     fleet = Fleet(spark, data_dir)
     return alarms.owner_alarm_history(fleet.archive, fleet.devices)
 
@@ -61,6 +64,7 @@ def major_alarm_requests(open_alarms: DataFrame, devices: DataFrame) -> DataFram
 
 
 def ack_alarms_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open alarms after acknowledging, per device serial and code, every device with an open major alarm."""
     fleet = Fleet(spark, data_dir)
     requests = major_alarm_requests(fleet.open_alarms, fleet.devices)
     acked = alarms.ack_alarms_by_device(fleet.open_alarms, fleet.devices, requests)
@@ -68,6 +72,7 @@ def ack_alarms_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_critical_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open alarms that are critical and cleared, moved to the archive (normally none)."""
     fleet = Fleet(spark, data_dir)
     requests = major_alarm_requests(fleet.open_alarms, fleet.devices)
     acked = alarms.ack_alarms_by_device(fleet.open_alarms, fleet.devices, requests)
@@ -75,6 +80,7 @@ def archive_critical_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_duration_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm level: closed episodes, raises, mean and longest duration, negative durations."""
     return alarms.alarm_duration_by_level(Fleet(spark, data_dir).archive)
 
 
@@ -85,6 +91,7 @@ def expire_alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retired_serials(devices: DataFrame) -> DataFrame:
+    """Serials of the devices in status 'retired'."""
     return devices.filter(F.col("status") == "retired").select("device_sn")
 
 
@@ -96,4 +103,5 @@ def purge_alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_alarm_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty (alarm type, code) pairs raised most often, with the devices raising them."""
     return alarms.top_alarm_codes(distinct_messages(Fleet(spark, data_dir).alarm_events), 20)

@@ -14,16 +14,19 @@ from wattline.plans.base import Fleet
 
 
 def admit_user_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every parameter change request under the owner rules."""
     fleet = Fleet(spark, data_dir)
     return commands.admit_user_commands(fleet.table("command_requests"), fleet.table("users"), fleet.devices)
 
 
 def admit_staff_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every parameter change request under the staff rules."""
     fleet = Fleet(spark, data_dir)
     return commands.admit_staff_commands(fleet.table("command_requests"), fleet.table("users"), fleet.devices)
 
 
 def rpc_outbox_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outbound command message per admitted staff command, addressed by serial."""
     fleet = Fleet(spark, data_dir)
     admitted = commands.admit_staff_commands(fleet.table("command_requests"), fleet.table("users"),
                                              fleet.devices, keep_serial=True)
@@ -37,11 +40,13 @@ def rpc_log_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_rpc_acks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device replies that settled no command, with the reason."""
     fleet = Fleet(spark, data_dir)
     return commands.unmatched_rpc_acks(fleet.rpc_log, distinct_messages(fleet.acks), fleet.devices)
 
 
 def command_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parameter name: how commands ended and how fast devices replied."""
     return commands.command_ack_latency(Fleet(spark, data_dir).settled)
 
 

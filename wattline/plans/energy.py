@@ -57,13 +57,16 @@ def energy_bucket_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet energy balance per UTC day over the whole history, with reporting devices."""
     return energy.fleet_daily_energy(Fleet(spark, data_dir).history)
 
 
 def energy_by_model_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter sums per device model and month."""
     fleet = Fleet(spark, data_dir)
     return energy.energy_by_model_month(fleet.history, fleet.devices)
 
 
 def energy_corrections_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and month: messages, keys, corrected keys and late rows."""
     return energy.energy_corrections_report(distinct_messages(Fleet(spark, data_dir).history_rows))

@@ -15,11 +15,13 @@ FRESH_SECS = 86400
 
 
 def device_online_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered device with its last update and online flag at the status time."""
     fleet = Fleet(spark, data_dir)
     return views.device_online_status(fleet.registered, fleet.snapshot, AS_OF, FRESH_SECS)
 
 
 def online_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, online and offline devices at the status time."""
     fleet = Fleet(spark, data_dir)
     return views.online_summary(fleet.registered, fleet.snapshot, AS_OF, FRESH_SECS)
 
@@ -32,16 +34,19 @@ def realtime_by_serial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's latest device readings with the online flag, numbered newest first."""
     fleet = Fleet(spark, data_dir)
     return views.owner_realtime(fleet.snapshot, fleet.devices, AS_OF, FRESH_SECS)
 
 
 def newest_reading_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's single most recent reading among their devices."""
     fleet = Fleet(spark, data_dir)
     return views.newest_reading_by_owner(fleet.snapshot, fleet.devices, AS_OF, FRESH_SECS)
 
 
 def owner_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's devices, numbered by id descending for paging."""
     return views.owner_devices(Fleet(spark, data_dir).devices)
 
 
@@ -53,6 +58,7 @@ def params_by_serial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per registered device: owner, freshness, charge, open alarms and pending commands."""
     fleet = Fleet(spark, data_dir)
     return views.device_health_overview(fleet.registered, fleet.snapshot, fleet.open_alarms, fleet.settled,
                                         AS_OF, FRESH_SECS)

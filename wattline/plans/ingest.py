@@ -20,22 +20,27 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid realtime readings, one row per message."""
     return ingest.distinct_messages(Fleet(spark, data_dir).realtime)
 
 
 def normalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid energy rows with their event time, one row per message."""
     return ingest.distinct_messages(Fleet(spark, data_dir).history_rows)
 
 
 def normalize_alarm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid alarm raise and clear events, one row per message."""
     return ingest.distinct_messages(Fleet(spark, data_dir).alarm_events)
 
 
 def normalize_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameter documents with their update time, one row per message."""
     return ingest.distinct_messages(Fleet(spark, data_dir).param_docs)
 
 
 def normalize_rpc_acks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid command replies, one row per message."""
     return ingest.distinct_messages(Fleet(spark, data_dir).acks)
 
 

@@ -37,6 +37,7 @@ def expire_alarm_history_job(spark: SparkSession, data_dir: str, out_dir: str, a
 
 
 def expire_rpc_log_job(spark: SparkSession, data_dir: str, out_dir: str, as_of, days: int = 30) -> dict:
+    """Writes the command log without commands past retention and reports the number deleted."""
     log = Fleet(spark, data_dir).rpc_log
     kept = retention.expire_rpc_log(log, as_of, days)
     _write(kept, out_dir, "rpc_log")
@@ -44,6 +45,7 @@ def expire_rpc_log_job(spark: SparkSession, data_dir: str, out_dir: str, as_of,
 
 
 def expire_codes_job(spark: SparkSession, data_dir: str, out_dir: str, as_of) -> dict:
+    """Writes the sign-up codes without expired or used ones and reports the number deleted."""
     codes = Fleet(spark, data_dir).table("email_codes")
     kept = retention.expire_codes(codes, as_of)
     _write(kept, out_dir, "email_codes")
@@ -113,6 +115,7 @@ def delete_firmware_job(spark: SparkSession, data_dir: str, out_dir: str, reques
 
 def set_firmware_status_job(spark: SparkSession, data_dir: str, out_dir: str, moves: dict[str, str],
                             at) -> dict:
+    """Writes the catalogue after status changes and reports how many images changed."""
     catalog = Fleet(spark, data_dir).table("firmware_files")
     changes = firmware.status_changes(catalog, moves, at)
     _write(firmware.set_firmware_status(catalog, changes), out_dir, "firmware_files")
