@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, hosts, html_text, quality, token_counts, toxicity
+from wattline.llm import bpe, hosts, html_text, leaks, near_copies, neighbours, quality, token_counts, toxicity
+from wattline.session import checkpoint_dir
 from wattline.sources.tables import table_path
 
 # Texts with at least this score count as labelled 1.
@@ -84,3 +85,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = bpe.decode_texts(keyed, tokenizer_path(), id_col="document")
     return decoded.select("document.doc_id", "n_tokens", "document.ids_sha256",
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    checkpoint_dir(spark)
+    return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    checkpoint_dir(spark)
+    return near_copies.near_copies(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found inside a document, with up to a fifth of its words edited."""
+    return leaks.contained_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

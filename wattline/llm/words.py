@@ -28,13 +28,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 class Words(NamedTuple):
-    """The words of consecutive texts: text ``first + i`` owns ``splits[i]:splits[i + 1]``."""
+    """The words of consecutive texts: text ``first + i`` owns ``splits[i]:splits[i + 1]``, and its
+    bytes in ``data`` begin at ``text_starts[i]``. A word is ``data[starts[k]:ends[k]]``."""
     first: int
     splits: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     data: np.ndarray
+    text_starts: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -107,4 +109,4 @@ def hashed_words(texts: pa.Array, fold_case: bool = True, breaks: np.ndarray = S
         starts = np.flatnonzero(inside & ~before)
         stops = np.flatnonzero(inside & ~after) + 1
         yield Words(first, np.searchsorted(starts, bounds), starts, stops,
-                    span_hashes(block, starts, stops), block)
+                    span_hashes(block, starts, stops), block, bounds)
