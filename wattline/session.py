@@ -8,10 +8,15 @@ device may send a large share of all traffic.
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import tempfile
+import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,6 +49,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return prepare_session(spark)
 
 
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Lets the Python workers import this package, wherever they run.
+
+    Sends the package to them as a zip file, once per application. Jobs with Python
+    functions need it on clusters, and locally if Spark was not started beside the package.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package, folder = Path(__file__).parent, tempfile.mkdtemp(prefix="wattline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    with zipfile.ZipFile(f"{folder}/wattline.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(f"{folder}/wattline.zip")
+    _shipped.add(app)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -67,5 +93,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
-    import uuid
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str = "step") -> DataFrame:
+    """Writes an intermediate result to the shared folder and returns a scan of it.
+
+    Later steps then neither repeat the work nor carry its plan, they survive the loss of an
+    executor, and joins are planned from true sizes. The files go when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(file)
+    return spark.read.schema(df.schema).parquet(path)
