@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm import bpe, leaks, near_copies, quality, toxicity
 from wattline.llm.jobs import THRESHOLD, read, tokenizer_path
-from wattline.session import checkpoint_dir, scratch_dir
+from wattline.session import scratch_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +31,6 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Of rows that repeat an id, one stays. Rows without an id are kept as they are.
     """
-    checkpoint_dir(spark)
     groups = near_copies.near_copies(docs)
     copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import bpe, hosts, html_text, leaks, near_copies, neighbours, quality, token_counts, toxicity
-from wattline.session import checkpoint_dir
+from wattline.session import ship_library
 from wattline.sources.tables import table_path
 
 # Texts with at least this score count as labelled 1.
@@ -22,6 +22,8 @@ URL_RULES = [hosts.Rule("allow", "org", "/"), hosts.Rule("block", "example.org",
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder. The jobs run Python functions, so workers get the package too."""
+    ship_library(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -89,13 +91,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
-    checkpoint_dir(spark)
     return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    checkpoint_dir(spark)
     return near_copies.near_copies(read(spark, data_dir, "documents"))
 
 

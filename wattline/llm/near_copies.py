@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.words import Words, hashed_words, mix
+from wattline.session import saved
 
 SHINGLE_WORDS = 5
 SKETCH_BITS = 1024
@@ -74,9 +75,13 @@ def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
         yield 4 * band, most_differing(size, widest, percent)
 
 
-def sketch_words(shingles: np.ndarray, band: int, count: int, common: np.ndarray) -> np.ndarray:
+def sketch_words(shingles: np.ndarray, band: int, count: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` words of the sketch, as hashes of position and value.
 
+    Words of common shingles alone come with a mask of 64 bits that marks where the sketch
+    has other words. Two sets that meet under such a word and no other differ in all of
+    those, so the marks of both together are a lower bound of their difference.
+
     Small sets get so many words that shingles practically never meet in one. A sketch has
     fewer than ``count`` words with a chance below one in a trillion.
     """
@@ -92,7 +97,9 @@ def sketch_words(shingles: np.ndarray, band: int, count: int, common: np.ndarray
         rare[common[at] == shingles] = 0
     content = np.minimum(np.add.reduceat(rare, starts), 3)
     words = mix(values + places[starts] * np.uint64(0xD6E8FEB86659FD93) + np.uint64(band))
-    return words[np.lexsort((words, -content))[:count]]
+    marks = np.bitwise_or.reduce(np.uint64(1) << (mix(places[starts[content > 0]]) >> np.uint64(58)), initial=np.uint64(0))
+    first = np.lexsort((words, -content))[:count]
+    return words[first], np.where(content[first] > 0, np.uint64(0), marks)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,18 +142,20 @@ def _sketcher(broadcast, percent: int):
         common = broadcast.value
         for batch in batches:
             for block in hashed_words(batch.column(0)):
-                words, sets, sizes = [np.zeros(0, np.uint64)], [], []
+                words, marks, sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [], []
                 for _, shingles in document_shingles(block):
                     own = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
                     for band, differing in size_bands(len(shingles), percent):
-                        words.append(sketch_words(shingles, band, differing + 1, common))
+                        for column, part in zip((words, marks), sketch_words(shingles, band, differing + 1, common), strict=True):
+                            column.append(part)
                         sets.append((own, len(words[-1])))
                         sizes.append((len(shingles), len(words[-1])))
                 repeats = [n for _, n in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(words).view(np.int64)),
                      pa.array(np.repeat(np.array([s for s, _ in sets], np.uint64), repeats).view(np.int64)),
-                     pa.array(np.repeat(np.array([s for s, _ in sizes], np.int32), repeats))], ["word", "set", "size"])
+                     pa.array(np.repeat(np.array([s for s, _ in sizes], np.int32), repeats)),
+                     pa.array(np.concatenate(marks).view(np.int64))], ["word", "set", "size", "marks"])
     return sketch
 
 
@@ -184,7 +193,7 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     return (docs.filter("id is not null").withColumn("bit", _member_bit("id"))
             .mapInArrow(_shingler(shared), f"id {kind}, shingles array<bigint>")
-            .join(wanted, "id").groupBy("set").agg(F.first("shingles").alias("shingles")))
+            .join(wanted, "id").select("set", "shingles").dropDuplicates(["set"]))
 
 
 def linked_components(links: DataFrame) -> DataFrame:
@@ -193,20 +202,21 @@ def linked_components(links: DataFrame) -> DataFrame:
     Every node takes the least label around it and then the label of that label, until
     nothing changes: about as many rounds as the logarithm of the longest path.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("set")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    links = saved(links.select("a", "b"))
+    both = links.union(links.select("b", "a"))
+    labels = saved(both.groupBy(F.col("a").alias("set")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         around = (both.join(labels.select(F.col("set").alias("b"), "component"), "b")
                   .groupBy(F.col("a").alias("set")).agg(F.min("component").alias("near")))
         nearer = labels.join(around, "set").select("set", F.col("component").alias("old"), F.least("component", "near").alias("new"))
-        jumped = (nearer.join(labels.select(F.col("set").alias("new"), F.col("component").alias("next")), "new", "left")
-                  .select("set", "old", F.least("new", F.coalesce("next", "new")).alias("component")).checkpoint())
+        jumped = saved(nearer.join(labels.select(F.col("set").alias("new"), F.col("component").alias("next")), "new", "left")
+                  .select("set", "old", F.least("new", F.coalesce("next", "new")).alias("component")))
         labels = jumped.select("set", "component")
         if jumped.filter("component <> old").isEmpty():
             return labels
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar."""
     def side(table: DataFrame, key: str, *columns: str) -> DataFrame:
         return table.select(F.col("set").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in columns))
@@ -214,8 +224,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, percent: in
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, x: total + x)
     both = F.col("size_a") + F.col("size_b")
-    close = (pairs.join(side(sets, "a", "size", "bits"), "a").join(side(sets, "b", "size", "bits"), "b")
+    close = saved(pairs.join(side(sets, "a", "size", "bits"), "a").join(side(sets, "b", "size", "bits"), "b")
              .filter(differing * (100 + percent) <= both * (100 - percent)).select("a", "b", "size_a", "size_b"))
+    needed = close.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    shingles = saved(_shingles_of(docs, saved(sets.select("set", "id").join(needed, "set"))))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (close.join(side(shingles, "a", "shingles"), "a").join(side(shingles, "b", "shingles"), "b")
             .select("a", "b", both.alias("both"), shared.alias("shared"))
@@ -234,8 +246,8 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    summary = docs.mapInArrow(_summaries, f"id {kind}, size bigint, set bigint, bits array<bigint>, "
-                                          "shingle bigint, documents bigint").checkpoint()
+    summary = saved(docs.mapInArrow(_summaries, f"id {kind}, size bigint, set bigint, bits array<bigint>, "
+                                                "shingle bigint, documents bigint"))
     rows = summary.filter("shingle is null").select("id", "size", "set", "bits")
     least = COMMON_SHARE * rows.count()
     common = (summary.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -243,50 +255,52 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
     common = spark.sparkContext.broadcast(np.sort(common["shingle"].to_numpy().view(np.uint64)))
 
     by_word = Window.partitionBy("word")
-    held = (docs.select("text").mapInArrow(_sketcher(common, percent), "word bigint, set bigint, size int")
+    held = saved(docs.select("text").mapInArrow(_sketcher(common, percent), "word bigint, set bigint, size int, marks bigint")
             .withColumns({"least": F.min("set").over(by_word), "most": F.max("set").over(by_word)})
-            .filter("least <> most").select("word", "set", "size").distinct().checkpoint())
-    sets = (rows.filter("size > 0").join(held.select("set").distinct(), "set")
-            .groupBy("set").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.first("bits").alias("bits"))
-            .checkpoint())
-    shingles = _shingles_of(docs, sets.select("set", "id")).checkpoint()
+            .filter("least <> most").select("word", "set", "size", "marks").distinct())
+    sets = saved(rows.filter("size > 0").join(held.select("set").distinct(), "set")
+            .groupBy("set").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.first("bits").alias("bits")))
 
     links = spark.createDataFrame([], "a bigint, b bigint")
     components = spark.createDataFrame([], "set bigint, component bigint")
-    fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    fits = ((F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+            & (F.bit_count(F.col("marks").bitwiseOR(F.col("other_marks"))) * (100 + percent)
+               <= (F.col("size") + F.col("other_size")) * (100 - percent)))
 
     def labelled() -> DataFrame:
         return held.join(components, "set", "left").withColumn("component", F.coalesce("component", "set"))
 
     for number in range(rounds):
         # Each node meets the few members that come first, by a hash of their own, under most of its words.
-        first = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "component", "size")).over(by_word)
+        first = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "component", "size", "marks")).over(by_word)
         met = (labelled().withColumn("first", first)
-               .select("set", "component", "size", F.col("first.set").alias("other"),
-                       F.col("first.component").alias("other_component"), F.col("first.size").alias("other_size"))
+               .select("set", "component", "size", "marks", F.col("first.set").alias("other"),
+                       F.col("first.component").alias("other_component"), F.col("first.size").alias("other_size"),
+                       F.col("first.marks").alias("other_marks"))
                .filter((F.col("component") != F.col("other_component")) & fits)
                .groupBy("set", "other").count())
         most = Window.partitionBy("set").orderBy(F.desc("count"), "other")
         pairs = met.withColumn("place", F.row_number().over(most)).filter("place <= 3").select(F.col("set").alias("a"), F.col("other").alias("b"))
-        found = _similar(pairs, sets, shingles, percent).checkpoint()
+        found = saved(_similar(pairs, sets, docs, percent))
         links = links.union(found)
         components = linked_components(links)
 
     # Under each word, what is outside of its largest component meets everything but its own component.
-    now = labelled().checkpoint()
+    now = saved(labelled())
     largest = (now.groupBy("word", "component").count().groupBy("word")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
                .filter("components > 1").select("word", "largest"))
     apart = now.join(largest, "word").filter("component <> largest")
-    others = now.select("word", F.col("set").alias("other"), F.col("component").alias("other_component"), F.col("size").alias("other_size"))
+    others = now.select("word", F.col("set").alias("other"), F.col("component").alias("other_component"), F.col("size").alias("other_size"),
+                        F.col("marks").alias("other_marks"))
     once = (F.col("other_component") == F.col("largest")) | (F.col("set") < F.col("other"))
     pairs = (apart.join(others, (apart["word"] == others["word"]) & (F.col("component") != F.col("other_component")) & fits & once)
              .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct())
-    components = linked_components(links.union(_similar(pairs, sets, shingles, percent)))
+    components = linked_components(links.union(_similar(pairs, sets, docs, percent)))
 
     # The least id of each set, then of each component.
     owners = rows.filter("size > 0").groupBy("set").agg(F.min("id").alias("owner")).join(components, "set", "left")
-    owners = owners.withColumn("component", F.coalesce("component", "set")).checkpoint()
+    owners = saved(owners.withColumn("component", F.coalesce("component", "set")))
     smallest = owners.groupBy("component").agg(F.min("owner").alias("component_id"))
     named = owners.join(smallest, "component").select("set", "component_id")
     return (rows.withColumn("set", F.when(F.col("size") > 0, F.col("set"))).join(named, "set", "left")

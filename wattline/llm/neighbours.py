@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.session import saved
+
 # Vectors that share a bucket and a task at most; larger buckets are split.
 GROUP_ROWS, GROUP_QUERIES = 20_000, 4_000
 # Vectors that the number of probed buckets is chosen on.
@@ -172,12 +174,11 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, recall:
     rows that take no part. Other columns are not read.
     """
     spark = vectors.sparkSession
-    usable = usable_vectors(vectors, id_col, vector_col).checkpoint()
+    usable = saved(usable_vectors(vectors, id_col, vector_col))
     # Equal vectors are one entry of the index, which keeps as many ids as an answer can need.
     by_vector = Window.partitionBy("vector").orderBy("id")
-    entries = (usable.withColumn("place", F.row_number().over(by_vector)).filter(F.col("place") <= neighbours + 1)
-               .groupBy("vector").agg(F.min("id").alias("entry"), F.sort_array(F.collect_list("id")).alias("ids"))
-               .checkpoint())
+    entries = saved(usable.withColumn("place", F.row_number().over(by_vector)).filter(F.col("place") <= neighbours + 1)
+               .groupBy("vector").agg(F.min("id").alias("entry"), F.sort_array(F.collect_list("id")).alias("ids")))
     facts = entries.agg(F.count("*"), F.max(F.sqrt(_dot(F.col("vector"), F.col("vector")))),
                         F.max(F.size("vector"))).first()
     empty = spark.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score double")
@@ -196,7 +197,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, recall:
     indexed = entries.select(F.col("entry").alias("id"), "vector").mapInArrow(_hashed(shared, False), ids)
     probing = asking.select(F.col("entry").alias("id"), "vector").mapInArrow(_hashed(shared, True), ids)
     # A bucket is dealt to as many tasks as its rows and queries need.
-    indexed, probing = indexed.checkpoint(), probing.checkpoint()
+    indexed, probing = saved(indexed), saved(probing)
     sizes = (indexed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
              .join(probing.groupBy("table", "bucket").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("query_parts")),
                    ["table", "bucket"]))
