@@ -162,7 +162,7 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, recall: float = 0.94, tables: int = 8,
+def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, recall: float = 0.96, tables: int = 8,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The nearest vectors, by largest inner product, of every vector for which ``is_query`` holds.
 

@@ -178,7 +178,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     rows = (labelled_sample(docs, labels, label_col, max_rows).select("text", "label")
             .mapInArrow(_pooler(shared), "pool array<float>, label int").toArrow())
     label = rows["label"].to_numpy().astype(float)
-    pool = rows["pool"].combine_chunks().flatten().to_numpy().reshape(len(label), -1)
+    pool = rows["pool"].combine_chunks().flatten().to_numpy().reshape(len(label), 2 * DIMENSIONS + 1)
     if not len(label):
         width = 2 * DIMENSIONS + 1
         return QualityModel(table, np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
