@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import corpus_pipeline
 from wattline.llm.jobs import read
+from wattline.session import saved
 
 
 def test_stages_keep_columns_and_drop_only_whole_rows(spark, odd_dir):
     docs = read(spark, odd_dir, "documents")
     before = docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, odd_dir)
+        kept = saved(stage(spark, docs, odd_dir))
         assert kept.columns == docs.columns, name
         assert kept.exceptAll(docs).count() == 0, name
         assert before * 0.3 < kept.count() <= before, name

@@ -8,8 +8,9 @@ finds every similar pair. Sets are sketched per band of sizes, and sets near the
 of their band in the next one too. Words without shingles that many documents share come
 first in the order, which keeps common passages from pairing everything with everything.
 
-Candidates pass a second parity sketch of 1,024 bits, whose Hamming distance is also never
-more than the number of differing shingles, before their shingles are compared.
+Candidates pass a second parity sketch, of at least two bits for each shingle, whose Hamming
+distance is also never more than the number of differing shingles, before their shingles
+are compared. Sketches of different lengths are folded to the shorter one.
 
 Documents with equal sets are one node. In a large group of near copies, nodes are first
 compared with a few members that hold the same words, and only what that leaves apart is
@@ -29,7 +30,7 @@ from wattline.llm.words import Words, hashed_words, mix
 from wattline.session import saved
 
 SHINGLE_WORDS = 5
-SKETCH_BITS = 1024
+LEAST_BITS = 1024
 # A shingle counts as common if more than this share of documents has it. The average document
 # has room for 1 / share times its size of them, so the table stays within a few MB.
 COMMON_SHARE = 0.001
@@ -118,21 +119,21 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.column(0).type
         sizes, sets = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64)
-        bits = np.zeros((len(batch), SKETCH_BITS // 8), np.uint8)
+        bits = [np.zeros(LEAST_BITS // 64, np.int64)] * len(batch)
         for block in hashed_words(batch.column(1)):
             for text, shingles in document_shingles(block):
                 sizes[text] = len(shingles)
                 sets[text] = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
-                parity = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
-                bits[text] = np.packbits((parity & 1).astype(np.uint8))
+                length = max(LEAST_BITS, 2 << (len(shingles) - 1).bit_length())
+                parity = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % length, minlength=length)
+                bits[text] = np.packbits((parity & 1).astype(np.uint8)).view(np.int64)
                 held.append(shingles)
             if sum(map(len, held)) > _COUNTED:
                 yield counted(kind)
                 held.clear()
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(bits.view(np.int64).ravel()), SKETCH_BITS // 64)
         none = pa.nulls(len(batch), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), pa.array(sets.view(np.int64)), lists.cast(pa.list_(pa.int64())), none, none], names)
+            [batch.column(0), pa.array(sizes), pa.array(sets.view(np.int64)), pa.array(bits, pa.list_(pa.int64())), none, none], names)
     if held:
         yield counted(kind)
 
@@ -216,12 +217,22 @@ def linked_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _folded(own: str, other: str) -> Column:
+    """A bit sketch XORed down to the length of the other, if that is shorter."""
+    size, length = F.size(own), F.size(other)
+
+    def column(i: Column) -> Column:
+        return F.aggregate(F.sequence(i, size - 1, length), F.lit(0).cast("bigint"), lambda x, k: x.bitwiseXOR(F.get(own, k)))
+
+    return F.when(size <= length, F.col(own)).otherwise(F.transform(F.sequence(F.lit(0), length - 1), column))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar."""
     def side(table: DataFrame, key: str, *columns: str) -> DataFrame:
         return table.select(F.col("set").alias(key), *(F.col(c).alias(f"{c}_{key}") for c in columns))
 
-    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+    differing = F.aggregate(F.zip_with(_folded("bits_a", "bits_b"), _folded("bits_b", "bits_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, x: total + x)
     both = F.col("size_a") + F.col("size_b")
     close = saved(pairs.join(side(sets, "a", "size", "bits"), "a").join(side(sets, "b", "size", "bits"), "b")
