@@ -290,3 +290,11 @@ def test_hot_device_spans_partitions(spark):
     assert {r.device_sn: (r.user_id, r.changes) for r in final.collect()} == \
         {sn: (owner[sn], changes[sn]) for sn in owner}
     assert {r.seq: r.outcome for r in outcomes.collect()} == want
+
+
+def test_version_parts_of_any_length_compare_as_numbers(spark):
+    from pyspark.sql import functions as F
+    from wattline.operators.firmware import version_parts
+    versions = ["1.x.0-1", "1.2.0-1", "1.10.0-1", "1.10.0-00020260101", "1.99999999999999999999.0", "1.100000000000000000000.0", "2"]
+    rows = spark.createDataFrame([(v,) for v in reversed(versions)], "v string").orderBy(version_parts(F.col("v")))
+    assert [r.v for r in rows.collect()] == versions

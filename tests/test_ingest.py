@@ -9,6 +9,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import as_naive_utc, envelopes, utc
 from model import FleetModel
@@ -284,3 +285,13 @@ def test_accepted_plus_quarantined_covers_input(spark, odd_dir):
     quarantined = {r.seq for r in ingest_jobs.quarantine_messages(spark, odd_dir).collect()}
     everything = {r.seq for r in fleet.messages.select("seq").distinct().collect()}
     assert accepted | quarantined == everything and not accepted & quarantined
+
+
+def test_a_body_is_one_object_and_nothing_more(spark):
+    """The malformed bodies are made up for this test."""
+    from wattline.functions.json import parse_object
+    good = ['{"soc":50}', ' {"a":[1,{"b":null}]} \n', "{}"]
+    bad = ['{"soc":50} trailing', '{"soc":50}{"soc":60}', '{"soc":50},{"soc":60}', '{"soc":50}]', '{"soc":50},1', '{"a":1,"a":2}', "[1]", "", None]
+    rows = spark.createDataFrame([(p,) for p in good + bad], "payload string").coalesce(1)
+    parsed = rows.select("payload", parse_object(F.col("payload")).isNotNull().alias("ok")).collect()
+    assert {r.payload for r in parsed if r.ok} == set(good)

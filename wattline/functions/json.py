@@ -31,9 +31,14 @@ def parse_object(payload: Column) -> Column:
     """The body as a VARIANT when it is exactly one JSON object with no repeated key.
 
     ``try_parse_json`` already rejects malformed text and repeated keys at any
-    depth; the first non-blank character tells an object from any other value.
+    depth, but stops after the first value. The body is therefore parsed as the first
+    of two entries of a list; anything after the object moves or removes the second,
+    a hash of the body. The first non-blank character tells an object from any other value.
     """
-    return F.when(payload.rlike(r"^\s*\{"), F.try_parse_json(payload))
+    mark = F.xxhash64(payload)
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(payload.rlike(r"^\s*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _struct_type(keys: list[str], spark_type: str) -> str:

@@ -55,7 +55,7 @@ def latest_register_code(attempts: DataFrame, codes: DataFrame) -> DataFrame:
     return out.select("seq", F.coalesce("_last", "_carried").alias("_code")).select("seq", "_code.*")
 
 
-def _greedy_accept(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _greedy_accept(candidates: DataFrame) -> DataFrame:
     """Candidates accepted in order: each one unless an earlier accepted one shares
     its email or username.
 
@@ -67,7 +67,7 @@ def _greedy_accept(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame
     checkpoint_dir(candidates.sparkSession)
     remaining = candidates.select("seq", "ord", "email", "username")
     accepted = None
-    for _ in range(max_rounds):
+    while True:
         first_email = remaining.groupBy("email").agg(F.min("ord").alias("_fe"))
         first_user = remaining.groupBy("username").agg(F.min("ord").alias("_fu"))
         marked = (remaining.join(first_email, "email").join(first_user, "username")

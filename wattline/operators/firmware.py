@@ -38,11 +38,18 @@ def is_bin_name(filename: Column) -> Column:
 
 
 def version_parts(version: Column) -> Column:
-    """``array(major, minor, patch, date)`` as longs; a missing or non-numeric part is 0."""
+    """``array(major, minor, patch, date)`` that sorts as whole numbers of any size do.
+
+    Each part is its number of digits and the digits, without leading zeros; a missing or
+    non-numeric part is 0.
+    """
     base = F.split_part(version, F.lit("-"), F.lit(1))
     date = F.split_part(version, F.lit("-"), F.lit(2))
-    part = lambda text: F.coalesce(F.when(text.rlike(r"^[0-9]{1,18}\z"), text.cast("bigint")),
-                                   F.lit(0).cast("bigint"))
+
+    def part(text: Column) -> Column:
+        digits = F.coalesce(F.when(text.rlike(r"^[0-9]+\z"), F.regexp_replace(text, "^0+(?=.)", "")), F.lit("0"))
+        return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
+
     return F.array(*[part(F.split_part(base, F.lit("."), F.lit(i))) for i in (1, 2, 3)], part(date))
 
 
