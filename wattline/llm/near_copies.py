@@ -32,8 +32,8 @@ from wattline.session import saved
 SHINGLE_WORDS = 5
 LEAST_BITS = 1024
 # A shingle counts as common if more than this share of documents has it. The average document
-# has room for 1 / share times its size of them, so the table stays within a few MB.
-COMMON_SHARE = 0.001
+# has room for 1 / share times its size of them, so the table stays within some MB.
+COMMON_SHARE = 0.0004
 # Shingles counted together before the rare ones are dropped from the count.
 _COUNTED = 4_000_000
 _MEMBER_BITS = 1 << 23
@@ -76,12 +76,17 @@ def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
         yield 4 * band, most_differing(size, widest, percent)
 
 
-def sketch_words(shingles: np.ndarray, band: int, count: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bit_sketch(shingles: np.ndarray, length: int) -> np.ndarray:
+    """The parity of the number of shingles at each of ``length`` places, 64 to a number."""
+    parity = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % length, minlength=length)
+    return np.packbits((parity & 1).astype(np.uint8)).view(np.int64)
+
+
+def sketch_words(shingles: np.ndarray, band: int, count: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first ``count`` words of the sketch, as hashes of position and value.
 
-    Words of common shingles alone come with a mask of 64 bits that marks where the sketch
-    has other words. Two sets that meet under such a word and no other differ in all of
-    those, so the marks of both together are a lower bound of their difference.
+    The second result says which words are of common shingles alone. Many sets share them,
+    so those rows bring a bit sketch along, the third result, that the join compares.
 
     Small sets get so many words that shingles practically never meet in one. A sketch has
     fewer than ``count`` words with a chance below one in a trillion.
@@ -98,9 +103,9 @@ def sketch_words(shingles: np.ndarray, band: int, count: int, common: np.ndarray
         rare[common[at] == shingles] = 0
     content = np.minimum(np.add.reduceat(rare, starts), 3)
     words = mix(values + places[starts] * np.uint64(0xD6E8FEB86659FD93) + np.uint64(band))
-    marks = np.bitwise_or.reduce(np.uint64(1) << (mix(places[starts[content > 0]]) >> np.uint64(58)), initial=np.uint64(0))
     first = np.lexsort((words, -content))[:count]
-    return words[first], np.where(content[first] > 0, np.uint64(0), marks)
+    bits = bit_sketch(shingles, LEAST_BITS) if content[first[-1]] == 0 else np.zeros(LEAST_BITS // 64, np.int64)
+    return words[first], content[first] == 0, bits
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +130,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes[text] = len(shingles)
                 sets[text] = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
                 length = max(LEAST_BITS, 2 << (len(shingles) - 1).bit_length())
-                parity = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % length, minlength=length)
-                bits[text] = np.packbits((parity & 1).astype(np.uint8)).view(np.int64)
+                bits[text] = bit_sketch(shingles, length)
                 held.append(shingles)
             if sum(map(len, held)) > _COUNTED:
                 yield counted(kind)
@@ -143,20 +147,23 @@ def _sketcher(broadcast, percent: int):
         common = broadcast.value
         for batch in batches:
             for block in hashed_words(batch.column(0)):
-                words, marks, sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [], []
+                words, shared, bits = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], [np.zeros(LEAST_BITS // 64, np.int64)]
+                sets, sizes = [], []
                 for _, shingles in document_shingles(block):
                     own = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
                     for band, differing in size_bands(len(shingles), percent):
-                        for column, part in zip((words, marks), sketch_words(shingles, band, differing + 1, common), strict=True):
+                        for column, part in zip((words, shared, bits), sketch_words(shingles, band, differing + 1, common), strict=True):
                             column.append(part)
                         sets.append((own, len(words[-1])))
                         sizes.append((len(shingles), len(words[-1])))
                 repeats = [n for _, n in sets]
+                spread = np.repeat(np.stack(bits), [0, *repeats], axis=0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(words).view(np.int64)),
                      pa.array(np.repeat(np.array([s for s, _ in sets], np.uint64), repeats).view(np.int64)),
                      pa.array(np.repeat(np.array([s for s, _ in sizes], np.int32), repeats)),
-                     pa.array(np.concatenate(marks).view(np.int64))], ["word", "set", "size", "marks"])
+                     pa.StructArray.from_arrays([pa.array(b) for b in np.ascontiguousarray(spread.T)], [f"b{i}" for i in range(LEAST_BITS // 64)],
+                                                mask=pa.array(~np.concatenate(shared)))], ["word", "set", "size", "bits"])
     return sketch
 
 
@@ -266,28 +273,29 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
     common = spark.sparkContext.broadcast(np.sort(common["shingle"].to_numpy().view(np.uint64)))
 
     by_word = Window.partitionBy("word")
-    held = saved(docs.select("text").mapInArrow(_sketcher(common, percent), "word bigint, set bigint, size int, marks bigint")
+    bits = ", ".join(f"b{i}: bigint" for i in range(LEAST_BITS // 64))
+    held = saved(docs.select("text").mapInArrow(_sketcher(common, percent), f"word bigint, set bigint, size int, bits struct<{bits}>")
             .withColumns({"least": F.min("set").over(by_word), "most": F.max("set").over(by_word)})
-            .filter("least <> most").select("word", "set", "size", "marks").distinct())
+            .filter("least <> most").select("word", "set", "size", "bits").distinct())
     sets = saved(rows.filter("size > 0").join(held.select("set").distinct(), "set")
             .groupBy("set").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.first("bits").alias("bits")))
 
     links = spark.createDataFrame([], "a bigint, b bigint")
     components = spark.createDataFrame([], "set bigint, component bigint")
+    differing = F.coalesce(F.expr(" + ".join(f"bit_count(bits.b{i} ^ other_bits.b{i})" for i in range(LEAST_BITS // 64))), F.lit(0))
     fits = ((F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
-            & (F.bit_count(F.col("marks").bitwiseOR(F.col("other_marks"))) * (100 + percent)
-               <= (F.col("size") + F.col("other_size")) * (100 - percent)))
+            & (differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)))
 
     def labelled() -> DataFrame:
         return held.join(components, "set", "left").withColumn("component", F.coalesce("component", "set"))
 
     for number in range(rounds):
         # Each node meets the few members that come first, by a hash of their own, under most of its words.
-        first = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "component", "size", "marks")).over(by_word)
+        first = F.min(F.struct(F.xxhash64("set", F.lit(number)).alias("order"), "set", "component", "size", "bits")).over(by_word)
         met = (labelled().withColumn("first", first)
-               .select("set", "component", "size", "marks", F.col("first.set").alias("other"),
+               .select("set", "component", "size", "bits", F.col("first.set").alias("other"),
                        F.col("first.component").alias("other_component"), F.col("first.size").alias("other_size"),
-                       F.col("first.marks").alias("other_marks"))
+                       F.col("first.bits").alias("other_bits"))
                .filter((F.col("component") != F.col("other_component")) & fits)
                .groupBy("set", "other").count())
         most = Window.partitionBy("set").orderBy(F.desc("count"), "other")
@@ -303,7 +311,7 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
                .filter("components > 1").select("word", "largest"))
     apart = now.join(largest, "word").filter("component <> largest")
     others = now.select("word", F.col("set").alias("other"), F.col("component").alias("other_component"), F.col("size").alias("other_size"),
-                        F.col("marks").alias("other_marks"))
+                        F.col("bits").alias("other_bits"))
     once = (F.col("other_component") == F.col("largest")) | (F.col("set") < F.col("other"))
     pairs = (apart.join(others, (apart["word"] == others["word"]) & (F.col("component") != F.col("other_component")) & fits & once)
              .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct())
