@@ -86,6 +86,15 @@ def test_realtime_lenient_defaults(spark):
     assert set(out) == {1, 2, 4}
 
 
+def test_only_whole_numbers_can_be_too_large(spark):
+    """The values are made up for this test."""
+    default = ['"1e30"', '"12345678901234567890.5"', '"soon"', "null", "[1]", '{"a":1}', '""', '"123456789012345678901 Wh"']
+    rejected = ["12345678901e9", "1e30", "-1e19", "9223372036854775808", '"9223372036854775808"', '" -12345678901234567890 "', "1" * 40]
+    env = envelopes(spark, [(i, "devices/1/realtime", f'{{"e_pv_today":{value}}}', at(i)) for i, value in enumerate(default + rejected)])
+    out = {r.seq: r.e_pv_today for r in ingest.normalize_realtime(ingest.route_messages(env)).collect()}
+    assert out == dict.fromkeys(range(len(default)), 0)
+
+
 def test_history_strict_measures_and_time(spark):
     env = envelopes(spark, [
         (1, "devices/2/history", "{}", utc(2026, 3, 1, 12, 0, 0, 700000)),

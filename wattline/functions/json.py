@@ -2,10 +2,9 @@
 
 Bodies are parsed once into a VARIANT. The keys a rule needs are then read
 with whole-struct casts in one projection (:func:`with_fields`): one cast to
-longs, one to doubles (to detect numbers too large for a long) and, where a
-rule must tell absent from null, one to variants. Only the keys whose JSON
-type matters get a type name. This keeps each message's work to a handful of
-calls and the generated code small.
+longs and, where a rule must tell absent from null or from unusable, one to
+variants. Only the keys whose JSON type matters get a type name. This keeps
+each message's work to a handful of calls and the generated code small.
 
 The per-key rules are composed as Spark SQL expression text (:class:`Field`)
 and turned into columns once per output column, which keeps building a plan
@@ -22,10 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONG_LIMIT = "9.223372036854775807E18"
-# Text that may spell a number too large for a long: 19 digits in a row, or an exponent.
-BIG_NUMBER_TEXT = r"[0-9]{19}|[0-9][eE][+]?[0-9]{2}"
-
 
 def parse_object(payload: Column) -> Column:
     """The body as a VARIANT when it is exactly one JSON object with no repeated key.
@@ -46,9 +41,9 @@ def _struct_type(keys: list[str], spark_type: str) -> str:
 
 
 def with_fields(df: DataFrame, keys: list[str], typed: tuple[str, ...] = (), raw: bool = False,
-                numeric: bool = True, body: str = "body", payload: str = "payload") -> DataFrame:
-    """Adds ``_L`` (each key as a long) and ``_D`` (as a double); with ``raw``
-    also ``_V`` (as a variant) and, per key in ``typed``, ``_k_<key>`` (its JSON type).
+                numeric: bool = True, body: str = "body") -> DataFrame:
+    """Adds ``_L`` (each key as a long); with ``raw`` also ``_V`` (as a variant)
+    and, per key in ``typed``, ``_k_<key>`` (its JSON type).
 
     A value converts to a long as a device reading should: a JSON integer is
     itself, a fraction truncates toward zero, booleans give 1 and 0, and a
@@ -59,10 +54,6 @@ def with_fields(df: DataFrame, keys: list[str], typed: tuple[str, ...] = (), raw
     cols = {}
     if numeric:
         cols["_L"] = F.try_variant_get(b, "$", _struct_type(keys, "bigint"))
-        # Only a body with 19 digits in a row or an exponent can hold a number
-        # beyond a long; the double cast that detects it runs for those alone.
-        cols["_D"] = F.when(F.col(payload).rlike(BIG_NUMBER_TEXT),
-                            F.try_variant_get(b, "$", _struct_type(keys, "double")))
     if raw or typed:
         cols["_V"] = F.try_variant_get(b, "$", _struct_type(keys, "variant"))
     df = df.withColumns(cols)
@@ -72,7 +63,7 @@ def with_fields(df: DataFrame, keys: list[str], typed: tuple[str, ...] = (), raw
 
 
 def drop_fields(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c in ("_L", "_D", "_V") or c.startswith("_k_")])
+    return df.drop(*[c for c in df.columns if c in ("_L", "_V") or c.startswith("_k_")])
 
 
 @dataclass(frozen=True)
@@ -122,9 +113,17 @@ class Field:
         return (f"CASE WHEN NOT {self.present} OR {self.is_null} THEN CAST(NULL AS STRING) "
                 f"WHEN {self.is_string} THEN {self.as_text()} ELSE to_json({self.raw}) END")
 
-    def overflows(self) -> str:
-        """A number, or a numeric string, beyond the range of a 64-bit long."""
-        return (f"coalesce({self.as_long()} IS NULL AND abs(_D.`{self.key}`) >= {LONG_LIMIT}, false)")
+
+def any_too_large(keys: list[str]) -> str:
+    """Whether a key holds a whole number beyond the range of a 64-bit long.
+
+    Of the values that gave no long, those are the JSON numbers and the strings of only a
+    sign and digits. Needs ``_L`` and ``_V``.
+    """
+    unread = ", ".join(f"CASE WHEN _L.`{k}` IS NULL THEN _V.`{k}` END" for k in keys)
+    return (f"exists(array({unread}), v -> coalesce(CASE WHEN schema_of_variant(v) = 'STRING' "
+            r"THEN try_variant_get(v, '$', 'string') RLIKE r'^\s*[+-]?[0-9]+\s*$' "
+            "ELSE schema_of_variant(v) RLIKE '^(BIGINT|FLOAT|DOUBLE|DECIMAL)' END, false))")
 
 
 def fits(value: str, bits: int) -> str:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.json import Field, drop_fields, fits, parse_object, with_fields
+from wattline.functions.json import Field, any_too_large, drop_fields, fits, parse_object, with_fields
 from wattline.functions.time import iso_utc_sql
 
 # The five message kinds a device publishes, as they appear in the topic.
@@ -152,12 +152,12 @@ def checked_realtime(rows: DataFrame) -> DataFrame:
 
     Valid when soc and soh lie in 0..100 and every measure fits its column.
     """
-    df = with_fields(rows, [n for n, _ in REALTIME_MEASURES])
-    values, checks = {}, []
+    names = [n for n, _ in REALTIME_MEASURES]
+    df = with_fields(rows, names, raw=True)
+    values, checks = {}, [f"NOT {any_too_large(names)}"]
     for name, bits in REALTIME_MEASURES:
         f = Field(name)
         value = f"coalesce({f.as_long()}, CAST({REALTIME_DEFAULTS.get(name, 0)} AS BIGINT))"
-        checks.append(f"NOT {f.overflows()}")
         checks.append(f"({value} BETWEEN 0 AND 100)" if name in ("soc", "soh")
                       else fits(value, bits) if bits < 64 else "true")
         values[name] = value
@@ -177,7 +177,7 @@ def checked_history(rows: DataFrame) -> DataFrame:
     for name in ENERGY_MEASURES:
         f = Field(name)
         value = f"CASE WHEN NOT {f.present} THEN CAST(0 AS BIGINT) ELSE {f.as_long()} END"
-        checks.append(f"{value} IS NOT NULL AND NOT {f.overflows()}")
+        checks.append(f"{value} IS NOT NULL")
         if name != "grid_wh_total":
             checks.append(f"{value} >= 0")
         values[name] = value
@@ -226,7 +226,7 @@ def checked_alarms(rows: DataFrame) -> DataFrame:
         "trigger_at": "date_trunc('SECOND', received_at)",
     })
     string_or_absent = [f"(NOT {f[k].present} OR {f[k].is_string})" for k in ("alarm_type", "level")]
-    valid = _all(["_code IS NOT NULL", fits("_code", 32), f"NOT {f['code'].overflows()}",
+    valid = _all(["_code IS NOT NULL", fits("_code", 32),
                   *string_or_absent, f"_status IN {ALARM_STATUSES}",
                   f"(NOT {f['ack'].present} OR {f['ack'].is_bool})", "_times_ok"])
     is_clear = "coalesce(_status = 'cleared', false)"
