@@ -162,16 +162,14 @@ def unmatched_rpc_acks(rpc_log: DataFrame, acks: DataFrame, devices: DataFrame)
     """
     settling = first_replies(rpc_log, acks, devices).select(F.col("_ack.ack_seq").alias("seq")).distinct()
     unmatched = acks.join(settling, "seq", "left_anti")
-    logged = (rpc_log.select("request_id", "device_id")
-              .join(devices.select(F.col("id").alias("device_id"), F.col("device_sn").alias("log_sn")),
-                    "device_id", "left"))
-    facts = (unmatched.select("seq", "device_sn", "request_id")
-             .join(logged, "request_id", "left")
-             .groupBy("seq", "device_sn", "request_id")
-             .agg(F.count("device_id").alias("_rows"),
-                  F.max(F.coalesce(F.col("log_sn") == F.col("device_sn"), F.lit(False))).alias("_sn_match")))
-    reason = (F.when(F.col("_rows") == 0, F.lit("no_request"))
-              .when(~F.col("_sn_match"), F.lit("serial_mismatch"))
+    # One row per id, and one per id and serial: ids are not unique, and joining the log itself would pair them all.
+    logged = rpc_log.filter("device_id is not null").select("request_id", "device_id").distinct()
+    requests = logged.select("request_id").distinct().withColumn("_logged", F.lit(True))
+    serials = (logged.join(devices.select(F.col("id").alias("device_id"), "device_sn"), "device_id")
+               .select("request_id", "device_sn").distinct().withColumn("_sn_match", F.lit(True)))
+    facts = unmatched.join(requests, "request_id", "left").join(serials, ["request_id", "device_sn"], "left")
+    reason = (F.when(F.col("_logged").isNull(), F.lit("no_request"))
+              .when(F.col("_sn_match").isNull(), F.lit("serial_mismatch"))
               .otherwise(F.lit("late_or_repeat")))
     return facts.select("seq", "device_sn", "request_id", reason.alias("reason"))
 
