@@ -10,7 +10,8 @@ first in the order, which keeps common passages from pairing everything with eve
 
 Candidates pass a second parity sketch, of at least two bits for each shingle, whose Hamming
 distance is also never more than the number of differing shingles, before their shingles
-are compared. Sketches of different lengths are folded to the shorter one.
+are compared. Sketches of different lengths are folded to the shorter one. Under words of common
+shingles, where most unrelated documents meet, the join itself compares sketches of 1,024 bits.
 
 Documents with equal sets are one node. In a large group of near copies, nodes are first
 compared with a few members that hold the same words, and only what that leaves apart is
