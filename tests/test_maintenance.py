@@ -47,3 +47,17 @@ def test_jobs_write_and_report(spark, small_dir):
 
     r = maintenance.write_history_job(spark, small_dir, out)
     assert r["months"] == read("history_energy").select("ts_month").distinct().count()
+
+
+def test_quarantine_jobs_move_rows(spark, odd_dir, tmp_path):
+    devices = spark.read.parquet(f"{odd_dir}/devices.parquet")
+    maintenance.quarantine_orphans_job(spark, odd_dir, str(tmp_path / "orphans"))
+    kept = spark.read.parquet(str(tmp_path / "orphans" / "devices"))
+    orphans = spark.read.parquet(str(tmp_path / "orphans" / "quarantine")).filter("child_table = 'devices'")
+    assert kept.count() + orphans.select("child_id").distinct().count() == devices.select("id").count()
+    assert kept.join(orphans, kept["id"] == orphans["child_id"]).isEmpty()
+    moved = maintenance.quarantine_broken_rows_job(spark, odd_dir, str(tmp_path / "broken"))
+    for table, n in moved.items():
+        out = str(tmp_path / "broken")
+        assert spark.read.parquet(f"{out}/{table}_quarantine").count() == n
+        assert spark.read.parquet(f"{out}/{table}").count() + n == spark.read.parquet(f"{odd_dir}/{table}.parquet").count()

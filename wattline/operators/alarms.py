@@ -279,3 +279,10 @@ def top_alarm_codes(events: DataFrame, k: int = 20) -> DataFrame:
                           F.col("code").asc_nulls_first())
     return top.select(F.row_number().over(rank).cast("int").alias("rank"), "alarm_type", "code",
                       "raises", "devices")
+
+
+def flapping_keys(archive: DataFrame, n: int) -> DataFrame:
+    """Alarm keys that closed more than ``n`` episodes on one UTC day, the day of each clear's arrival."""
+    return (archive.groupBy(*KEY, F.to_date("archived_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("cycles"), F.sum("repeat_count").cast("bigint").alias("raises"))
+            .filter(F.col("cycles") > n))

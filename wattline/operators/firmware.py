@@ -186,6 +186,28 @@ def firmware_update_plan(checks: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.select("seq", "current", "latest_version", F.coalesce(newer, F.lit(False)).alias("has_update"))
 
 
+def rollout_progress(checks: DataFrame, catalog: DataFrame, reports: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per released image, the devices it is meant for and those that already run it.
+
+    A device is meant to run the image its last resolvable check found. It runs the version it
+    stated last, in a check or in a report; at equal times a report counts.
+    """
+    checks = checks.filter(F.col("device_sn").isNotNull())
+    image = F.struct("checked_at", "seq", "firmware_id", F.col("_type").alias("device_type"), "version")
+    targets = resolve_checks(checks, catalog, "released").groupBy("device_sn").agg(F.max(image).alias("_target"))
+    stated = checks.select("device_sn", F.col("checked_at").alias("at"), F.lit(0).alias("source"), "seq",
+                           F.col("current_version").alias("stated"))
+    reported = (reports.withColumnRenamed("device_id", "id").join(devices.select("id", "device_sn"), "id")
+                .select("device_sn", F.col("reported_at").alias("at"), F.lit(1).alias("source"), "seq",
+                        F.col("firmware_version").alias("stated")))
+    versions = (stated.unionByName(reported).filter(F.col("stated").isNotNull()).groupBy("device_sn")
+                .agg(F.max(F.struct("at", "source", "seq", "stated")).alias("_last")))
+    return (targets.join(versions, "device_sn", "left")
+            .groupBy("_target.device_type", "_target.firmware_id", F.col("_target.version").alias("latest_version"))
+            .agg(F.count(F.lit(1)).alias("devices"),
+                 F.count_if(strip(F.col("_last.stated")) == F.col("_target.version")).alias("updated")))
+
+
 def list_firmware(catalog: DataFrame, device_type: str | None = None, status: str | None = None,
                   include_inactive: bool = False) -> DataFrame:
     """Catalogue rows per type, newest upload first, with download URLs."""

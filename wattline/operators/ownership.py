@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.ingest import distinct_messages
+from wattline.operators.paging import number_rows
 
 BIND, UNBIND = "bind", "unbind"
 
@@ -73,3 +74,15 @@ def apply_ownership_requests(devices: DataFrame, requests: DataFrame,
     """
     from wattline.operators.ownership_scan import apply_ownership_requests_scan
     return apply_ownership_requests_scan(devices, requests, partitions)
+
+
+def bind_history(devices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request that changed a device's owner, numbered per device in order."""
+    _, outcomes = apply_ownership_requests(devices, requests)
+    changes = (outcomes.filter(F.col("outcome").isin("bound", "unbound"))
+               .join(distinct_messages(requests).select("seq", "requested_at"), "seq")
+               .join(devices.select("device_sn", F.col("id").alias("device_id")), "device_sn"))
+    rows = changes.select("seq", "device_id", "device_sn", "requested_at", "action",
+                          F.when(F.col("outcome") == "unbound", F.col("user_id")).alias("old_user_id"),
+                          F.when(F.col("outcome") == "bound", F.col("user_id")).alias("new_user_id"))
+    return number_rows(rows, ["requested_at", "seq"], partition_by=["device_id"], name="change_no")

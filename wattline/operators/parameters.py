@@ -40,3 +40,37 @@ def effective_params(targets: DataFrame, template: DataFrame, country: DataFrame
                                                     .cast("string").alias("v")))
                          for t, s in DATA_TYPES.items()])
     return out.withColumn("typed_value", typed["v"])
+
+
+# A decimal number as a command spells it, without blanks around it.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def setting_drift(settled: DataFrame, params: DataFrame) -> DataFrame:
+    """Each setting's last confirmed command against the value the device reports.
+
+    ``params`` holds the latest document per device; settings are the keys of its object
+    ``para``. Outcomes: 'no_report' (no document since the confirmation), 'missing', 'applied'
+    and 'differs'. A reported JSON number equals any spelling of it, to 18 decimal places.
+    """
+    confirmed = settled.filter((F.col("status") == "success") & F.col("confirmed_at").isNotNull())
+    last = confirmed.groupBy("device_id", "para_name").agg(
+        F.max(F.struct("confirmed_at", "id", "para_value")).alias("_last"))
+    documents = params.select("device_id", "updated_at", F.expr(
+        "try_variant_get(try_parse_json(para), '$.para', 'map<string, variant>')").alias("_settings"))
+    rows = last.join(documents, "device_id", "left").withColumn("_value", F.expr("try_element_at(_settings, para_name)"))
+    kind = F.expr("schema_of_variant(_value)")
+    reported = (F.when(kind == "VOID", F.lit(None).cast("string"))
+                .when(kind == "STRING", F.expr("try_variant_get(_value, '$', 'string')"))
+                .otherwise(F.expr("to_json(_value)")))
+    rows = rows.select("device_id", "para_name", F.col("_last.id").alias("command_id"),
+                       F.col("_last.para_value").alias("expected"), reported.alias("reported"),
+                       kind.rlike("^(BIGINT|FLOAT|DOUBLE|DECIMAL)").alias("_number"),
+                       (F.col("updated_at") >= F.col("_last.confirmed_at")).alias("_since"))
+    same_number = (F.col("_number") & F.col("expected").rlike(DECIMAL_PATTERN)
+                   & F.expr("try_cast(expected AS DECIMAL(38, 18)) = try_cast(reported AS DECIMAL(38, 18))"))
+    applied = (F.col("reported") == F.col("expected")) | same_number
+    outcome = (F.when(~F.coalesce("_since", F.lit(False)), F.lit("no_report"))
+               .when(F.col("reported").isNull(), F.lit("missing"))
+               .when(applied, F.lit("applied")).otherwise(F.lit("differs")))
+    return rows.withColumn("outcome", outcome).drop("_number", "_since")

@@ -49,3 +49,9 @@ def apply_ownership_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     final, _ = ownership.apply_ownership_requests(fleet.devices, fleet.table("ownership_requests"))
     return final
+
+
+def bind_history_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ownership change per device, with the request that caused it."""
+    fleet = Fleet(spark, data_dir)
+    return ownership.bind_history(fleet.devices, fleet.table("ownership_requests"))

@@ -10,6 +10,7 @@ from wattline.operators import alarms
 from wattline.operators.ingest import distinct_messages
 from wattline.operators.retention import expire_alarm_history as expire_archive
 from wattline.operators.retention import purge_by_serial
+from wattline.operators.timeline import readings_before
 from wattline.plans.base import Fleet
 
 # Operator and time used by the acknowledgement jobs.
@@ -105,3 +106,24 @@ def purge_alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_alarm_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty (alarm type, code) pairs raised most often, with the devices raising them."""
     return alarms.top_alarm_codes(distinct_messages(Fleet(spark, data_dir).alarm_events), 20)
+
+
+def alarm_flapping_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm keys that were raised and cleared more than once on one day."""
+    return alarms.flapping_keys(Fleet(spark, data_dir).archive, 1)
+
+
+def alarm_onset_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alarm episode, open or closed, with the device's last reading before its first raise."""
+    fleet = Fleet(spark, data_dir)
+    columns = ["alarm_id", "device_id", "alarm_type", "code", "level", "first_triggered_at"]
+    episodes = fleet.open_alarms.select(*columns).unionByName(fleet.archive.select(*columns))
+    # An alarm's id is the seq of the message that raised it first.
+    arrivals = fleet.messages.select(F.col("seq").alias("alarm_id"), "received_at")
+    raised = (episodes.join(arrivals, "alarm_id").groupBy("alarm_id", "device_id")
+              .agg(F.min("received_at").alias("received_at"))
+              .select(F.col("alarm_id").alias("event_id"), "device_id", "received_at", F.col("alarm_id").alias("seq")))
+    measures = ["soc", "pv", "load", "grid", "batt", "ac_v"]
+    before = readings_before(raised, fleet.realtime, measures).withColumnRenamed("event_id", "alarm_id")
+    return episodes.join(before, "alarm_id", "left").select(
+        *columns, *[f"reading.{c}" for c in ["reading_seq", "reading_at", *measures]])

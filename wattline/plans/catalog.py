@@ -81,3 +81,10 @@ def set_firmware_status(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Fleet(spark, data_dir).table("firmware_files")
     changes = firmware.status_changes(catalog, {"testing": "deprecated", "deprecated": "released"}, CHANGE_AT)
     return firmware.set_firmware_status(catalog, changes).select("id", "status", "deprecated_at")
+
+
+def firmware_rollout_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per released image, how many devices should run it and how many report that they do."""
+    fleet = Fleet(spark, data_dir)
+    return firmware.rollout_progress(fleet.table("firmware_checks"), fleet.table("firmware_files"),
+                                     fleet.table("firmware_reports"), fleet.devices)

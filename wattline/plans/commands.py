@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import commands
 from wattline.operators.ingest import distinct_messages
+from wattline.operators.parameters import setting_drift
 from wattline.operators.retention import expire_rpc_log as expire_log
 from wattline.operators.retention import purge_all_counts as count_and_empty
 from wattline.operators.retention import purge_by_serial
@@ -66,3 +67,9 @@ def purge_all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held by the alarm archive and the command log before both are emptied."""
     fleet = Fleet(spark, data_dir)
     return count_and_empty({"alarm_history": fleet.archive, "rpc_log": fleet.rpc_log})
+
+
+def confirmed_setting_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings that devices confirmed, against the parameters they report."""
+    fleet = Fleet(spark, data_dir)
+    return setting_drift(fleet.settled, fleet.params)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import fleet as views
-from wattline.operators import retention
+from wattline.operators import retention, timeline
 from wattline.plans.base import Fleet
 
 # The time and freshness window of the status views.
@@ -110,3 +110,8 @@ def soc_percentiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
             .select("day", "readings", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90")))
+
+
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of more than a day in which a device sent no reading, up to the status time."""
+    return timeline.device_outages(Fleet(spark, data_dir).realtime, AS_OF, FRESH_SECS)

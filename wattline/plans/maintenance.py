@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import accounts, commands, firmware, ownership, retention
+from wattline.operators import accounts, commands, firmware, ownership, quality, retention
 from wattline.operators.ingest import distinct_messages
 from wattline.plans.alarms import retired_serials
 from wattline.plans.base import Fleet
@@ -173,12 +173,25 @@ def quarantine_orphans_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     orphans = (retention.find_orphans(fleet.rpc_log, fleet.devices, "rpc_log", "device_id")
                .unionByName(retention.find_orphans(fleet.devices, fleet.table("users"), "devices", "user_id")))
     orphans = orphans.checkpoint(eager=True)
-    bad_logs = orphans.filter(F.col("child_table") == "rpc_log").select(F.col("child_id").alias("id"))
-    _write(fleet.rpc_log.join(bad_logs, "id", "left_anti"), out_dir, "rpc_log")
+    for name, table in (("rpc_log", fleet.rpc_log), ("devices", fleet.devices)):
+        moved = orphans.filter(F.col("child_table") == name).select(F.col("child_id").alias("id"))
+        _write(table.join(moved, "id", "left_anti"), out_dir, name)
     _write(orphans, out_dir, "quarantine")
     return {"orphans": orphans.count()}
 
 
+def quarantine_broken_rows_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Moves the rows that break their table's rules to ``<table>_quarantine``, with the rules' names."""
+    fleet = Fleet(spark, data_dir)
+    moved = {}
+    for name in quality.STORED_TABLES:
+        rows = quality.with_broken_rules(fleet.table(name), name).checkpoint(eager=True)
+        _write(rows.filter(F.size("broken") == 0).drop("broken"), out_dir, name)
+        _write(rows.filter(F.size("broken") > 0), out_dir, f"{name}_quarantine")
+        moved[name] = rows.filter(F.size("broken") > 0).count()
+    return moved
+
+
 def write_history_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Writes the merged energy history partitioned by ``ts_month``."""
     hist = Fleet(spark, data_dir).history.select("device_id", "ts", "ts_month", *[

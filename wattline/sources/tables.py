@@ -43,6 +43,7 @@ SCHEMAS: dict[str, str] = {
                          "release_notes string, filename string, content binary"),
     "firmware_checks": ("seq bigint, checked_at timestamp, device_sn string, "
                         "device_type string, hardware_version string, current_version string"),
+    "firmware_reports": "seq bigint, reported_at timestamp, device_id bigint, firmware_version string",
 }
 
 # Declared defaults for columns a landed file may lack.
