@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from conftest import envelopes, utc
 from wattline.plans import alarms as alarm_jobs
 from wattline.plans import ingest as ingest_jobs
 from wattline.plans.base import Fleet
@@ -36,8 +37,12 @@ def test_restart_and_replay(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="stream-")
     landing, store_root, ckpt = (os.path.join(base, n) for n in ("landing", "store", "checkpoint"))
     land(fleet.messages, landing, range(0, 2))
+    # Commands sent after the first half's last message are logged before the second run.
+    last = spark.read.parquet(f"{landing}/*").agg(F.max("received_at").alias("last"))
+    early = fleet.rpc_log.join(F.broadcast(last), F.col("created_at") <= F.col("last")).drop("last")
+    assert early.count() < fleet.rpc_log.count()
     stream.start_ingest_stream(spark, f"{landing}/*", store_root, ckpt, fleet.devices,
-                               fleet.rpc_log).awaitTermination()
+                               early).awaitTermination()
     land(fleet.messages, landing, range(2, 4))
     stream.start_ingest_stream(spark, f"{landing}/*", store_root, ckpt, fleet.devices,
                                fleet.rpc_log).awaitTermination()
@@ -51,4 +56,22 @@ def test_restart_and_replay(spark, odd_dir):
     stream.IngestBatch(spark, stream.FleetStore(store_root), fleet.devices, fleet.rpc_log).apply(first, 0)
     assert same(stream.archive_table(spark, store_root), want_archive)
     assert same(stream.history_table(spark, store_root), ingest_jobs.ingest_energy_history(spark, odd_dir))
-    assert same(stream.rpc_log_table(spark, store_root), ingest_jobs.settle_rpc_commands(spark, odd_dir))
+    assert same(stream.rpc_log_table(spark, store_root, fleet.rpc_log), ingest_jobs.settle_rpc_commands(spark, odd_dir))
+
+
+def test_copies_and_late_reports_in_a_later_batch(spark, tmp_path):
+    """Made-up messages: a raise is sent twice, and device 9 reports before its alarm but lands after it."""
+    raised = (1, "devices/1/alarm", '{"code": 5}', utc(2026, 1, 1, 1))
+    broken = (2, "devices/1/alarm", '{"code": "x"}', utc(2026, 1, 1, 1))
+    unknown = (4, "devices/9/alarm", '{"code": 7}', utc(2026, 1, 1, 3))
+    stays = (5, "devices/8/alarm", '{"code": 7}', utc(2026, 1, 1, 3))
+    report = (6, "devices/9/realtime", '{"soc": 50}', utc(2026, 1, 1, 2))
+    devices = spark.createDataFrame([(1, "SN1")], "id bigint, device_sn string")
+    root = str(tmp_path)
+    stream.run_batch_ingest(spark, envelopes(spark, [raised, broken, unknown, stays]), root, devices, batch_id=0)
+    assert {r.seq for r in stream.quarantine_table(spark, root).collect()} == {2, 4, 5}
+    for _ in range(2):  # the second time is a replay
+        stream.run_batch_ingest(spark, envelopes(spark, [raised, broken, report]), root, devices, batch_id=1)
+        assert {r.alarm_id: r.repeat_count for r in stream.open_alarms_table(spark, root).collect()} == {1: 1, 4: 1}
+        assert sorted((r.seq, r.reason) for r in stream.quarantine_table(spark, root).collect()) == [
+            (2, "value"), (5, "unknown_device")]

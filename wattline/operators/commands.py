@@ -141,7 +141,11 @@ def reconcile_rpc(rpc_log: DataFrame, acks: DataFrame, devices: DataFrame) -> Da
     logged one. Unmatched replies change nothing; one reply may settle several
     rows, as request ids are not unique.
     """
-    first = first_replies(rpc_log, acks, devices)
+    return settle(rpc_log, first_replies(rpc_log, acks, devices))
+
+
+def settle(rpc_log: DataFrame, first: DataFrame) -> DataFrame:
+    """The command log with the replies of :func:`first_replies` written into it."""
     joined = rpc_log.join(first, "id", "left")
     hit = F.col("_ack").isNotNull()
     return joined.select(

@@ -182,4 +182,4 @@ class StoredFleet(Fleet):
 
     @cached_property
     def settled(self) -> DataFrame:
-        return stored.rpc_log_table(self.spark, self.store_root)
+        return stored.rpc_log_table(self.spark, self.store_root, self.rpc_log)

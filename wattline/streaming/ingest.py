@@ -6,9 +6,10 @@ history traffic are registered before anything else, so a new device's alarm
 or parameter message in the same batch is not an orphan. Then the merges run
 with the same operators as the batch jobs:
 
-* realtime snapshot, parameters and the command log are idempotent merges
-  (last arrival wins, first reply wins) and rewrite only the hash buckets the
-  batch touches;
+* realtime snapshot and parameters are idempotent merges (last arrival wins) and
+  rewrite only the hash buckets the batch touches;
+* replies that settle commands are stored per batch and joined to the command log
+  when it is read, so commands logged while the stream runs are settled too;
 * energy history rewrites only the months the batch touches; a late row with
   an old ``ts`` rewrites its old month, and no watermark ever drops it;
 * open alarms are not idempotent (repeats are counted), so each batch reads
@@ -16,11 +17,16 @@ with the same operators as the batch jobs:
   episodes, quarantined messages and new devices are stored under the batch
   id, so a replayed batch rewrites the same rows instead of adding them again.
 
+A message counts once, also when a later batch brings a copy of it. Messages of unknown
+devices wait: when a later batch shows that their device had reported before them, they
+leave the quarantine and are applied with that batch.
+
 Stream and batch give the same tables: a batch job is one micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +62,9 @@ ARCHIVE_SCHEMA = (
     "remark string, cleared_at timestamp, cleared_by string, ack boolean, ack_by string, "
     "ack_time timestamp, archived_at timestamp, duration_secs bigint")
 QUARANTINE_SCHEMA = ("seq bigint, topic string, received_at timestamp, reason string")
-RPC_SCHEMA = (
-    "id bigint, device_id bigint, operator string, request_id string, para_name string, "
-    "para_value string, status string, message string, created_at timestamp, confirmed_at timestamp, "
-    "bucket int")
+REPLIES_SCHEMA = (
+    "id bigint, _ack struct<ack_at: timestamp, ack_seq: bigint, ack_status: string, ack_message: string>")
+WAITING_SCHEMA = "seq bigint, topic string, payload string, received_at timestamp"
 
 
 def bucket_of(col: str) -> F.Column:
@@ -77,10 +82,14 @@ class FleetStore:
 
 
 class IngestBatch:
-    """Applies one micro-batch of envelopes to the store."""
+    """Applies one micro-batch of envelopes to the store.
+
+    ``rpc_log`` may be a function that reads the command log, which is then read anew for
+    every batch.
+    """
 
     def __init__(self, spark: SparkSession, fleet_store: FleetStore, devices: DataFrame,
-                 rpc_log: DataFrame | None):
+                 rpc_log: DataFrame | Callable[[], DataFrame] | None):
         self.spark = spark
         self.store = fleet_store
         self.devices = devices
@@ -99,33 +108,55 @@ class IngestBatch:
         store.overwrite_partitions(merged.checkpoint(eager=True), root, "bucket")
         changes.unpersist()
 
+    def _not_applied(self, envelopes: DataFrame, batch_id: int) -> DataFrame:
+        """The batch without copies of messages that earlier batches applied."""
+        root = self.store.path("applied")
+        least, most = envelopes.agg(F.min("seq"), F.max("seq")).first()
+        applied = store.read_batches(self.spark, root, "seq bigint", before=batch_id)
+        new = envelopes.join(applied.filter(F.col("seq").between(F.lit(least), F.lit(most))), "seq", "left_anti")
+        store.write_batch(new.select("seq").distinct(), root, batch_id)
+        return new
+
+    def _released(self, known: DataFrame, batch_id: int) -> DataFrame:
+        """Waiting messages whose device only this batch shows to have reported before them."""
+        waiting = store.read_batches(self.spark, self.store.path("waiting"), WAITING_SCHEMA, before=batch_id)
+        known_before = ingest.known_devices(self.devices, self._first_seen(batch_id))
+        rows = ingest.known_events(ingest.classify_topics(waiting), known)
+        return ingest.with_known(rows, known_before).filter("not known").select("seq", "topic", "payload", "received_at")
+
+    def _first_seen(self, before: int) -> DataFrame:
+        seen = store.read_batches(self.spark, self.store.path("first_seen"), FIRST_SEEN_SCHEMA, before=before)
+        return seen.groupBy("device_id").agg(F.min("first_ord").alias("first_ord"))
+
     # ------------------------------------------------------------ one batch
     def apply(self, envelopes: DataFrame, batch_id: int) -> None:
         spark = self.spark
         # The batch's files can be read again at any time; caching only saves
         # reading them once per message kind.
-        envelopes = envelopes.persist()
+        envelopes = self._not_applied(envelopes, batch_id).persist()
         readings = ingest.normalize_realtime(ingest.route_messages(envelopes, ("realtime",)))
         history_rows = ingest.normalize_history(ingest.route_messages(envelopes, ("history",)))
 
         # 1. Devices: first valid report per device, registered before anything else.
         # Each batch stores its own first arrivals; the earliest over all batches
         # counts, even when arrival times run slightly behind batch order.
-        seen_root = self.store.path("first_seen")
-        store.write_batch(ingest.first_valid_reports(readings, history_rows), seen_root, batch_id)
-        first_seen = (store.read_batches(spark, seen_root, FIRST_SEEN_SCHEMA, before=batch_id + 1)
-                      .groupBy("device_id").agg(F.min("first_ord").alias("first_ord")))
-        known = ingest.known_devices(self.devices, first_seen)
+        store.write_batch(ingest.first_valid_reports(readings, history_rows), self.store.path("first_seen"), batch_id)
+        known = ingest.known_devices(self.devices, self._first_seen(batch_id + 1))
 
-        # 2. Quarantine of this batch's rejected messages.
+        # 2. Quarantine of this batch's rejected messages; those of unknown devices also wait.
         store.write_batch(ingest.quarantine(envelopes, known), self.store.path("quarantine"), batch_id)
+        unknown = (store.read_batches(spark, self.store.path("quarantine"), QUARANTINE_SCHEMA, before=batch_id + 1)
+                   .filter("reason = 'unknown_device'").select("seq"))
+        store.write_batch(ingest.distinct_messages(envelopes.join(unknown, "seq", "left_semi")),
+                          self.store.path("waiting"), batch_id)
+        events_of = envelopes.unionByName(self._released(known, batch_id))
 
         # 3. Latest readings and parameters: idempotent merges by device bucket.
         self._merge_buckets("realtime", SNAPSHOT_SCHEMA, readings.select(
             "device_id", "received_at", "seq", *[n for n, _ in ingest.REALTIME_MEASURES]),
             state.merge_realtime, "device_id")
         docs = ingest.known_events(
-            ingest.normalize_params(ingest.route_messages(envelopes, ("para",))), known)
+            ingest.normalize_params(ingest.route_messages(events_of, ("para",))), known)
         self._merge_buckets("device_para", PARAMS_SCHEMA, docs,
                             state.merge_params, "device_id")
 
@@ -143,7 +174,7 @@ class IngestBatch:
         open_root = self.store.path("alarms")
         previous = store.read_latest_batch(spark, open_root, ALARM_STATE_SCHEMA, before=batch_id)
         events = ingest.known_events(
-            ingest.normalize_alarm_events(ingest.route_messages(envelopes, ("alarm",))), known)
+            ingest.normalize_alarm_events(ingest.route_messages(events_of, ("alarm",))), known)
         outcome = alarm_ops.advance_alarms(previous, events)
         store.write_batch(outcome.archived, self.store.path("alarm_history"), batch_id)
         store.write_batch(outcome.open, open_root, batch_id)
@@ -151,32 +182,13 @@ class IngestBatch:
         # 6. Command replies settle pending commands (first reply wins).
         if self.rpc_log is not None:
             acks = ingest.normalize_rpc_acks(ingest.route_messages(envelopes, ("rpc_ack",)))
-            rpc_root = self.store.path("rpc_log")
-            log = store.read_partitioned(spark, rpc_root, RPC_SCHEMA).drop("bucket")
-            settled = command_ops.first_replies(log, acks, self.devices).select("id")
-            touched = settled.select(bucket_of("id").alias("bucket")).distinct()
-            current = store.read_partitioned(spark, rpc_root, RPC_SCHEMA).join(touched, "bucket", "left_semi")
-            updated = command_ops.reconcile_rpc(current.drop("bucket"), acks, self.devices) \
-                .withColumn("bucket", bucket_of("id"))
-            store.overwrite_partitions(updated.checkpoint(eager=True), rpc_root, "bucket")
+            log = self.rpc_log() if callable(self.rpc_log) else self.rpc_log
+            store.write_batch(command_ops.first_replies(log, acks, self.devices), self.store.path("replies"), batch_id)
         envelopes.unpersist()
 
-    def seed_rpc_log(self) -> None:
-        """Writes the starting command log once, bucketed by id."""
-        if self.rpc_log is None:
-            return
-        root = self.store.path("rpc_log")
-        if not store.committed_batches(self.spark, root) and not _exists(self.spark, root):
-            self.rpc_log.withColumn("bucket", bucket_of("id")).write.partitionBy("bucket").parquet(root)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = store._fs(spark, path)
-    return fs.exists(p)
-
 
 def start_ingest_stream(spark: SparkSession, source_folder: str, store_root: str, checkpoint: str,
-                        devices: DataFrame, rpc_log: DataFrame | None = None,
+                        devices: DataFrame, rpc_log: DataFrame | Callable[[], DataFrame] | None = None,
                         files_per_batch: int = 1, available_now: bool = True,
                         processing_time: str = "1 second"):
     """Starts the ingest stream over landed envelope files; returns the running query.
@@ -185,7 +197,6 @@ def start_ingest_stream(spark: SparkSession, source_folder: str, store_root: str
     after the last committed batch and a batch that was cut short is replayed.
     """
     batch = IngestBatch(spark, FleetStore(store_root), devices, rpc_log)
-    batch.seed_rpc_log()
     writer = (read_message_stream(spark, source_folder, files_per_batch).writeStream
               .foreachBatch(lambda df, batch_id: batch.apply(df, batch_id))
               .option("checkpointLocation", checkpoint))
@@ -219,21 +230,26 @@ def archive_table(spark: SparkSession, store_root: str) -> DataFrame:
     return store.read_batches(spark, FleetStore(store_root).path("alarm_history"), ARCHIVE_SCHEMA)
 
 
-def rpc_log_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return store.read_partitioned(spark, FleetStore(store_root).path("rpc_log"), RPC_SCHEMA).drop("bucket")
+def rpc_log_table(spark: SparkSession, store_root: str, rpc_log: DataFrame) -> DataFrame:
+    """The command log with the first reply that any batch found for each command."""
+    replies = store.read_batches(spark, FleetStore(store_root).path("replies"), REPLIES_SCHEMA)
+    return command_ops.settle(rpc_log, replies.groupBy("id").agg(F.min("_ack").alias("_ack")))
 
 
 def quarantine_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return store.read_batches(spark, FleetStore(store_root).path("quarantine"), QUARANTINE_SCHEMA)
+    """Rejected messages, without those whose device turned out to have reported before them."""
+    rows = store.read_batches(spark, FleetStore(store_root).path("quarantine"), QUARANTINE_SCHEMA)
+    unknown = ingest.classify_topics(rows.filter("reason = 'unknown_device'"))
+    reported = first_seen_table(spark, store_root).withColumn("registered", F.lit(False))
+    still = ingest.with_known(unknown, reported).filter("not known").select(*rows.columns)
+    return rows.filter("reason <> 'unknown_device'").unionByName(still)
 
 
 def run_batch_ingest(spark: SparkSession, envelopes: DataFrame, store_root: str, devices: DataFrame,
                      rpc_log: DataFrame | None = None, batch_id: int = 0) -> None:
     """Applies a whole table of envelopes as one batch: the store the stream keeps,
     written once, so later jobs read tables instead of parsing raw messages."""
-    batch = IngestBatch(spark, FleetStore(store_root), devices, rpc_log)
-    batch.seed_rpc_log()
-    batch.apply(envelopes, batch_id)
+    IngestBatch(spark, FleetStore(store_root), devices, rpc_log).apply(envelopes, batch_id)
 
 
 def first_seen_table(spark: SparkSession, store_root: str) -> DataFrame:
