@@ -85,6 +85,21 @@ def test_edited_items_are_found_and_located():
     assert hits >= 45
 
 
+def test_short_items_with_a_fifth_of_their_words_edited_are_all_found():
+    choice = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    items = [choice.choices(vocabulary, k=choice.randint(15, 20)) for _ in range(300)]
+    texts = []
+    for item in items:
+        words = item[:]
+        for place in sorted(choice.sample(range(len(words)), len(words) // 5), reverse=True):
+            words[place:place + 1] = choice.choice([[], ["changed"], [words[place], "added"]])
+        texts.append(" ".join(choice.choices(vocabulary, k=choice.randint(0, 20)) + words + ["tail"] * 9))
+    held = leaks.Items.of(list(range(300)), pa.array([" ".join(i) for i in items]))
+    found = leaks.find_leaks(held, pa.array(texts), 0.2)
+    assert [[f["item_id"] for f in text_leaks] for text_leaks in found] == [[i] for i in range(300)]
+
+
 def test_edit_distance_to_any_part():
     masks = leaks._masks([1, 2, 3, 4])
     assert leaks.best_match(masks, 4, [9, 1, 2, 3, 4, 9]) == (0, 5)

@@ -1,75 +1,40 @@
-"""Benchmark passages in documents, found through edits by an embedding of edit distance.
-
-A random walk (the CGK embedding) reads a word sequence: at every step it writes down the
-word it stands on, and a random bit of that word and step says whether it moves on. Walks
-over two sequences with few edits between them soon fall into step again, so their records
-differ in few places: edit distance has become Hamming distance. Keys made of a few sampled
-places of the record are equal with a fair chance; with several keys, nearly every leak has
-one. Walks start at every sixth word of a document and at every word of an item, so that
-several pairs of walks start together. Each key samples places that a walk reaches within
-what is left of its item. Whatever shares a key is settled by the exact edit distance between
-the item and the words around the walk.
+"""Benchmark passages in documents, found through edits with no leak missed.
+
+An item in which k words may be edited is cut into k + 1 pieces. Each edit touches one piece at
+most, so wherever the item stands, at least one piece stands word for word. Every run of words
+of a document is looked up among the pieces, and whatever shares one is settled by the exact
+edit distance between the item and the words around the piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.words import PUNCTUATION, hashed_words, mix
+from wattline.llm.words import PUNCTUATION, hashed_words
 
-STRIDE = 6
 # Items of fewer words can't be told from chance.
 MIN_WORDS = 8
-KEYS, PLACES = 12, 7
+# Longer pieces are looked up by their first words.
+LOOKUP_WORDS = 8
 # Items that tasks hold at once, some tens of MB; larger benchmarks take several passes.
 BLOCK_ITEMS = 50_000
-# Window lengths in words. A walk over an item samples the longest that the rest of it fills;
-# shorter rests than TAIL_WORDS serve only where no other walk is sure to start.
-WINDOWS = (3, 5, 8, 12, 18, 27, 40, 60, 90)
-TAIL_WORDS = 12
 LEAKS = "array<struct<item_id:bigint,edits:int,item_words:int,first_char:int,last_char:int>>"
 
 
-def _sampled_places() -> dict[int, list[tuple[int, int]]]:
-    """For each step of a walk, the keys (window, number) that record it."""
-    random = np.random.default_rng(29)
-    steps: dict[int, list[tuple[int, int]]] = {}
-    for window, words in enumerate(WINDOWS):
-        # A walk moves on at every other step, so it stays within the window.
-        reach = int(1.6 * words)
-        for key in range(KEYS):
-            for step in random.choice(reach, min(PLACES, reach), replace=False):
-                steps.setdefault(int(step), []).append((window, key))
-    return steps
-
-
-_STEPS = _sampled_places()
-_TURNS = np.random.default_rng(31).integers(0, 2**63, max(_STEPS) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, windows: list[int]) -> np.ndarray:
-    """Keys of the walks that begin at ``starts`` and stay before ``ends``, by window, key and walk."""
-    keys = np.zeros((len(windows), KEYS, len(starts)), np.uint64)
-    rows = {window: row for row, window in enumerate(windows)}
-    padded = np.append(words, np.uint64(0))
-    at = starts.copy()
-    odd = np.uint64(0x9FB21C651E98DF25)
-    for step in range(max((s for s, used in _STEPS.items() if any(w in rows for w, _ in used)), default=-1) + 1):
-        here = padded[np.where(at < ends, at, len(words))]
-        for window, key in _STEPS.get(step, ()):
-            if window in rows:
-                own = keys[rows[window], key]
-                own += here
-                own *= odd
-        at = at + ((here * _TURNS[step]) >> np.uint64(63)).astype(np.int64)
-    salt = np.array(windows, np.uint64)[:, None, None] * np.uint64(KEYS) + np.arange(KEYS, dtype=np.uint64)[:, None]
-    return keys + mix(salt + np.uint64(1))
+def run_keys(words: np.ndarray, longest: int) -> np.ndarray:
+    """Keys of the runs of 1 to ``longest`` words that begin at each word, by length and word."""
+    keys = np.zeros((longest + 1, len(words)), np.uint64)
+    padded = np.append(words, np.zeros(longest, np.uint64))
+    for size in range(longest):
+        keys[size + 1] = keys[size] * np.uint64(0x9FB21C651E98DF25) + padded[size:size + len(words)]
+    return keys[1:]
 
 
 def best_match(masks: dict[int, int], size: int, text: list[int]) -> tuple[int, int]:
@@ -90,6 +55,8 @@ def best_match(masks: dict[int, int], size: int, text: list[int]) -> tuple[int,
         up, down = fall | ~(straight | rise) & full, rise & straight
         if distance < best:
             best, end = distance, i + 1
+            if not best:
+                break
     return best, end
 
 
@@ -102,39 +69,52 @@ def _masks(words: list[int]) -> dict[int, int]:
 
 @dataclass
 class Items:
-    """A block of benchmark items with the sorted keys of their walks."""
+    """A block of benchmark items with the sorted keys of their pieces."""
     ids: list[int]
     words: list[list[int]]
     keys: np.ndarray = field(repr=False)
     owners: np.ndarray = field(repr=False)
     shifts: np.ndarray = field(repr=False)
-    windows: list[int]
+    sizes: list[int]
 
     @staticmethod
-    def of(ids: list[int], texts: pa.Array) -> Items:
+    def of(ids: list[int], texts: pa.Array, max_edits: float = 0.2) -> Items:
+        """Cuts the items for finding them with up to ``max_edits`` of their words edited."""
         words = [[]] * len(ids)
         for block in hashed_words(texts, breaks=PUNCTUATION):
             for i, (a, b) in enumerate(zip(block.splits, block.splits[1:], strict=False)):
                 words[block.first + i] = block.hashes[a:b].tolist()
         long = [i for i, w in enumerate(words) if len(w) >= MIN_WORDS]
         lengths = np.array([len(words[i]) for i in long], np.int64)
-        first = np.cumsum(lengths) - lengths
+        pieces = np.array([int(max_edits * len(words[i])) + 1 for i in long], np.int64)
+        owners = np.repeat(np.arange(len(long)), pieces)
+        number = np.arange(len(owners)) - (np.cumsum(pieces) - pieces)[owners]
+        shifts = lengths[owners] * number // pieces[owners]
+        sizes = np.minimum(lengths[owners] * (number + 1) // pieces[owners] - shifts, LOOKUP_WORDS)
         flat = np.array([w for i in long for w in words[i]], np.uint64)
-        owners = np.repeat(np.arange(len(long)), lengths)
-        shifts = np.arange(len(owners)) - first[owners]
-        kept = (shifts < STRIDE) | (lengths[owners] - shifts >= TAIL_WORDS)
-        owners, shifts = owners[kept], shifts[kept]
-        window = np.searchsorted(WINDOWS, lengths[owners] - shifts, "right") - 1
-        windows = np.unique(window).tolist()
-        keys = walk_keys(flat, first[owners] + shifts, (first + lengths)[owners], windows)
-        own = keys[np.searchsorted(windows, window), :, np.arange(len(owners))].ravel()
-        order = np.argsort(own, kind="stable")
-        return Items([ids[i] for i in long], [words[i] for i in long], own[order], np.repeat(owners, KEYS)[order],
-                     np.repeat(shifts, KEYS)[order], windows)
+        keys = run_keys(flat, LOOKUP_WORDS)[sizes - 1, (np.cumsum(lengths) - lengths)[owners] + shifts]
+        order = np.argsort(keys, kind="stable")
+        return Items([ids[i] for i in long], [words[i] for i in long], keys[order], owners[order], shifts[order],
+                     np.unique(sizes).tolist())
+
+
+def _regions(places: Iterator[int], size: int, edits: int, first: int, last: int) -> list[list[int]]:
+    """Where an item of ``size`` words can stand that seems to begin at one of the sorted places."""
+    regions: list[list[int]] = []
+    for place in places:
+        begin, end = max(first, place - edits), min(last, place + size + edits)
+        if regions and begin <= regions[-1][1]:
+            regions[-1][1] = end
+        else:
+            regions.append([begin, end])
+    return regions
 
 
 def find_leaks(items: Items, texts: pa.Array, max_edits: float) -> list[list[dict]]:
-    """The items that each text contains, each at its best match."""
+    """The items that each text contains, each at its best match.
+
+    None is missed if ``max_edits`` is at most what the items were cut for.
+    """
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     if not items.ids:
         return found
@@ -144,35 +124,33 @@ def find_leaks(items: Items, texts: pa.Array, max_edits: float) -> list[list[dic
     masks = {}
     for block in hashed_words(texts, breaks=PUNCTUATION):
         counts = np.diff(block.splits)
-        walks = -(-counts // STRIDE)
-        text = np.repeat(np.arange(len(counts)), walks)
-        if not len(text):
-            continue
-        starts = block.splits[text] + STRIDE * (np.arange(len(text)) - (np.cumsum(walks) - walks)[text])
-        keys = walk_keys(block.hashes, starts, block.splits[text + 1], items.windows)
-        window, key, walk = np.nonzero(maybe[keys & low])
-        hit = keys[window, key, walk]
-        first, last = np.searchsorted(items.keys, hit), np.searchsorted(items.keys, hit, "right")
-        spread = np.repeat(np.arange(len(hit)), last - first)
-        at = first[spread] + np.arange(len(spread)) - (np.cumsum(last - first) - (last - first))[spread]
-        places = starts[walk[spread]] - items.shifts[at]
+        text = np.repeat(np.arange(len(counts)), counts)
+        left = block.splits[text + 1] - np.arange(len(text))
+        keys = run_keys(block.hashes, items.sizes[-1])
+        spots = set()
+        for size in items.sizes:
+            start = np.flatnonzero(maybe[keys[size - 1] & low] & (left >= size))
+            hit = keys[size - 1, start]
+            first, last = np.searchsorted(items.keys, hit), np.searchsorted(items.keys, hit, "right")
+            spread = np.repeat(np.arange(len(hit)), last - first)
+            at = first[spread] + np.arange(len(spread)) - (np.cumsum(last - first) - (last - first))[spread]
+            places = start[spread] - items.shifts[at]
+            spots.update(zip(text[start[spread]].tolist(), items.owners[at].tolist(), places.tolist(), strict=True))
         best: dict[tuple[int, int], tuple] = {}
-        tried = sorted(set(zip(text[walk[spread]].tolist(), items.owners[at].tolist(), places.tolist(), strict=True)))
-        for row, item, place in tried:
+        for (row, item), group in groupby(sorted(spots), key=lambda spot: spot[:2]):
             words = items.words[item]
             allowed = int(max_edits * len(words))
-            if best.get((row, item), (allowed + 1,))[0] == 0:
-                continue
             if item not in masks:
                 masks[item] = _masks(words), _masks(words[::-1])
-            begin = max(int(block.splits[row]), place - allowed)
-            region = block.hashes[begin:min(int(block.splits[row + 1]), place + len(words) + allowed)].tolist()
-            edits, end = best_match(masks[item][0], len(words), region)
-            if edits < best.get((row, item), (allowed + 1,))[0]:
-                _, length = best_match(masks[item][1], len(words), region[:end][::-1])
-                best[row, item] = edits, begin + end - length, begin + end
+            for begin, end in _regions((place for _, _, place in group), len(words), allowed,
+                                       int(block.splits[row]), int(block.splits[row + 1])):
+                region = block.hashes[begin:end].tolist()
+                edits, stop = best_match(masks[item][0], len(words), region)
+                if edits < best.get((row, item), (allowed + 1,))[0]:
+                    _, length = best_match(masks[item][1], len(words), region[max(0, stop - len(words) - edits):stop][::-1])
+                    best[row, item] = edits, begin + stop - length, begin + stop
         text_starts = {}
-        for (row, item), (edits, begin, end) in sorted(best.items()):
+        for (row, item), (edits, begin, end) in best.items():
             # Text offsets in bytes become offsets in characters.
             if row not in text_starts:
                 text_starts[row] = block.text_starts[row]
@@ -191,7 +169,7 @@ def leak_finder(spark: SparkSession, benchmark: DataFrame, max_edits: float = 0.
 
     Each entry has the ``item_id``, the ``edits`` (words to insert, delete or replace), the
     item's words, and the span of characters where it stands. An item counts as contained if
-    at most ``max_edits`` of its words are edited. Case and ASCII punctuation don't matter.
+    at most ``max_edits`` (below 1) of its words are edited. Case and ASCII punctuation don't matter.
     Items with a null id or text, or of fewer than eight words, are not sought; null and empty
     texts contain nothing.
     """
@@ -200,7 +178,7 @@ def leak_finder(spark: SparkSession, benchmark: DataFrame, max_edits: float = 0.
 
     def finder(number: int):
         part = rows.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).orderBy("id", "text").toArrow()
-        shared = spark.sparkContext.broadcast(Items.of(part["id"].to_pylist(), part["text"].combine_chunks()))
+        shared = spark.sparkContext.broadcast(Items.of(part["id"].to_pylist(), part["text"].combine_chunks(), max_edits))
 
         @F.arrow_udf(LEAKS)
         def find(texts: pa.Array) -> pa.Array:
