@@ -100,6 +100,16 @@ def test_short_items_with_a_fifth_of_their_words_edited_are_all_found():
     assert [[f["item_id"] for f in text_leaks] for text_leaks in found] == [[i] for i in range(300)]
 
 
+def test_items_of_few_words_or_without_spaces_are_found():
+    items = ["Who wrote Hamlet?", "Name the largest planet there is", "法国的首都是哪座城市？", "日本で一番高い山は", "𠮷野", "...", "Xylem"]
+    texts = ["Quiz: who wrote hamlet", "who wrote it", "Please name the biggest planet there is.", "问题：法国的首都是哪个城市？巴黎。",
+             "では、日本で一番高い山は何ですか", "牛丼の𠮷野家", "... xylems", "(XYLEM)"]
+    found = leaks.find_leaks(leaks.Items.of(list(range(7)), pa.array(items)), pa.array(texts), 0.2)
+    spans = [[(f["item_id"], f["edits"], text[f["first_char"]:f["last_char"]]) for f in fs] for text, fs in zip(texts, found, strict=True)]
+    assert spans == [[(0, 0, "who wrote hamlet")], [], [(1, 1, "name the biggest planet there is")],
+                     [(2, 1, "法国的首都是哪个城市？")], [(3, 0, "日本で一番高い山は")], [(4, 0, "𠮷野")], [], [(6, 0, "XYLEM")]]
+
+
 def test_edit_distance_to_any_part():
     masks = leaks._masks([1, 2, 3, 4])
     assert leaks.best_match(masks, 4, [9, 1, 2, 3, 4, 9]) == (0, 5)

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from wattline.llm.words import PUNCTUATION, hashed_words
 
-# Items of fewer words can't be told from chance.
-MIN_WORDS = 8
 # Longer pieces are looked up by their first words.
 LOOKUP_WORDS = 8
 # Items that tasks hold at once, some tens of MB; larger benchmarks take several passes.
@@ -81,20 +79,20 @@ class Items:
     def of(ids: list[int], texts: pa.Array, max_edits: float = 0.2) -> Items:
         """Cuts the items for finding them with up to ``max_edits`` of their words edited."""
         words = [[]] * len(ids)
-        for block in hashed_words(texts, breaks=PUNCTUATION):
+        for block in hashed_words(texts, breaks=PUNCTUATION, split_unspaced=True):
             for i, (a, b) in enumerate(zip(block.splits, block.splits[1:], strict=False)):
                 words[block.first + i] = block.hashes[a:b].tolist()
-        long = [i for i, w in enumerate(words) if len(w) >= MIN_WORDS]
-        lengths = np.array([len(words[i]) for i in long], np.int64)
-        pieces = np.array([int(max_edits * len(words[i])) + 1 for i in long], np.int64)
-        owners = np.repeat(np.arange(len(long)), pieces)
+        sought = [i for i, w in enumerate(words) if w]
+        lengths = np.array([len(words[i]) for i in sought], np.int64)
+        pieces = np.array([int(max_edits * len(words[i])) + 1 for i in sought], np.int64)
+        owners = np.repeat(np.arange(len(sought)), pieces)
         number = np.arange(len(owners)) - (np.cumsum(pieces) - pieces)[owners]
         shifts = lengths[owners] * number // pieces[owners]
         sizes = np.minimum(lengths[owners] * (number + 1) // pieces[owners] - shifts, LOOKUP_WORDS)
-        flat = np.array([w for i in long for w in words[i]], np.uint64)
+        flat = np.array([w for i in sought for w in words[i]], np.uint64)
         keys = run_keys(flat, LOOKUP_WORDS)[sizes - 1, (np.cumsum(lengths) - lengths)[owners] + shifts]
         order = np.argsort(keys, kind="stable")
-        return Items([ids[i] for i in long], [words[i] for i in long], keys[order], owners[order], shifts[order],
+        return Items([ids[i] for i in sought], [words[i] for i in sought], keys[order], owners[order], shifts[order],
                      np.unique(sizes).tolist())
 
 
@@ -122,7 +120,7 @@ def find_leaks(items: Items, texts: pa.Array, max_edits: float) -> list[list[dic
     low = np.uint64(len(maybe) - 1)
     maybe[items.keys & low] = True
     masks = {}
-    for block in hashed_words(texts, breaks=PUNCTUATION):
+    for block in hashed_words(texts, breaks=PUNCTUATION, split_unspaced=True):
         counts = np.diff(block.splits)
         text = np.repeat(np.arange(len(counts)), counts)
         left = block.splits[text + 1] - np.arange(len(text))
@@ -170,8 +168,9 @@ def leak_finder(spark: SparkSession, benchmark: DataFrame, max_edits: float = 0.
     Each entry has the ``item_id``, the ``edits`` (words to insert, delete or replace), the
     item's words, and the span of characters where it stands. An item counts as contained if
     at most ``max_edits`` (below 1) of its words are edited. Case and ASCII punctuation don't matter.
-    Items with a null id or text, or of fewer than eight words, are not sought; null and empty
-    texts contain nothing.
+    In scripts without spaces, such as Chinese, Japanese and Thai, every character counts as a
+    word. Short items are sought too: below 1 / ``max_edits`` words, only word for word. Items
+    with a null id or text, or without any word, are not sought; null and empty texts contain nothing.
     """
     rows = benchmark.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).dropna().distinct()
     blocks = -(-rows.count() // BLOCK_ITEMS)

@@ -19,6 +19,13 @@ SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 # For words without the punctuation around them: every ASCII byte but letters and digits.
 PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+# Thai, Lao, Burmese, Khmer, Tai, Chinese and Japanese, with the punctuation of the last two.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
+                      (0x2E80, 0x2FDF), (0x3000, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+                      (0xA9E0, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20),
+                      (0xFF3B, 0xFF40), (0xFF5B, 0xFF9F)):
+    UNSPACED[_first:_last + 1] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(20260107).integers(0, 2**64, 256, dtype=np.uint64)
@@ -86,10 +93,26 @@ def text_blocks(ends: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def hashed_words(texts: pa.Array, fold_case: bool = True, breaks: np.ndarray = SPACES) -> Iterator[Words]:
+def unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Whether a character of a script without spaces begins or ends at each byte, and at the end."""
+    edges = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero(data >> 4 == 0xE)
+    lead, second, third = (data[at + i].astype(np.int64) & mask for i, mask in enumerate((0x0F, 0x3F, 0x3F)))
+    at = at[UNSPACED[lead << 12 | second << 6 | third]]
+    edges[at] = edges[at + 3] = True
+    # Rarer Chinese characters, from U+20000 on.
+    at = np.flatnonzero(data == 0xF0)
+    at = at[data[at + 1] >= 0xA0]
+    edges[at] = edges[at + 4] = True
+    return edges
+
+
+def hashed_words(texts: pa.Array, fold_case: bool = True, breaks: np.ndarray = SPACES,
+                 split_unspaced: bool = False) -> Iterator[Words]:
     """Splits a text column into blocks of whole texts with the hash of every word.
 
-    ``breaks`` says which bytes stand between words.
+    ``breaks`` says which bytes stand between words. With ``split_unspaced``, every character
+    of a script without spaces is a word.
     """
     data, ends = text_bytes(texts)
     for first, last in text_blocks(ends):
@@ -106,6 +129,10 @@ def hashed_words(texts: pa.Array, fold_case: bool = True, breaks: np.ndarray = S
         after = np.zeros(n, bool)
         after[:-1] = inside[1:]
         after[edges[1:] - 1] = False
+        if split_unspaced:
+            edges = unspaced_edges(block)
+            before &= ~edges[:-1]
+            after &= ~edges[1:]
         starts = np.flatnonzero(inside & ~before)
         stops = np.flatnonzero(inside & ~after) + 1
         yield Words(first, np.searchsorted(starts, bounds), starts, stops,
