@@ -85,6 +85,14 @@ def test_page_layout():
     assert page("<div>" * 3000 + "deep") == "deep"
 
 
+def test_head_ends_where_the_page_begins():
+    page = html_text.page_text
+    assert page("<html><head><title>T</title><p>Text") == "Text"
+    assert page("<head>\n<meta charset=utf-8><title>T</title>\nText <b>bold</b>") == "Text bold"
+    assert page("<!DOCTYPE html><title>T</title><h1>A</h1>b") == "A\n\nb"
+    assert page("<head><style>p {}</style> <noscript><img alt=no></noscript><title>T</title></head><body>Text") == "Text"
+
+
 def test_host_verdicts(spark):
     outcomes = [("http://bad.site.com/", 0)] * 60 + [("http://good.site.com/", 1)] * 60 + [("http://x.fine.net/", 1)] * 200 + [(None, 1), ("http://a.b/", None)]
     urls = ["http://bad.site.com/a", "http://GOOD.site.com/a?b", "https://new.fine.net#x", None, "no address", "http://www.bad.site.com/ok/1"]

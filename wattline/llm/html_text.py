@@ -29,7 +29,9 @@ _COLLAPSED = re.compile(r"[ \t\n\f\r]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is text up to their own end tag.
 RAW = set("script style textarea title xmp noembed noframes".split())
-UNSEEN = set("head script style template noscript noembed noframes datalist audio video canvas object iframe".split())
+UNSEEN = set("head title script style template noscript noembed noframes datalist audio video canvas object iframe".split())
+# Whatever else begins in an open head ends it.
+HEAD_CONTENT = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with a blank line around them, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())
 BLOCKS = SPACED | set(
@@ -86,9 +88,15 @@ def parse(page: str) -> Node:
                     end(tags, barrier)
                 return
 
+    def add_text(text: str) -> None:
+        text = html.unescape(text)
+        if stack[-1].tag == "head" and not _COLLAPSED.fullmatch(text):
+            stack.pop()
+        stack[-1].children.append(text)
+
     while token := _TOKEN.search(page, at):
         if token.start() > at:
-            stack[-1].children.append(html.unescape(page[at:token.start()]))
+            add_text(page[at:token.start()])
         at = token.end()
         closing, tag, attributes = token.group(1, 2, 3) if token[2] else token.group(4, 5, 6)
         if not tag:
@@ -100,6 +108,8 @@ def parse(page: str) -> Node:
             continue
         if tag in ("html", "body") and len(stack) > 1 and tag == "html":
             continue
+        if stack[-1].tag == "head" and tag not in HEAD_CONTENT:
+            stack.pop()
         if tag in IMPLIED_END:
             end(*IMPLIED_END[tag])
         if tag in _ENDS_PARAGRAPH:
@@ -114,7 +124,7 @@ def parse(page: str) -> Node:
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(node)
     if at < len(page):
-        stack[-1].children.append(html.unescape(page[at:]))
+        add_text(page[at:])
     return root
 
 
