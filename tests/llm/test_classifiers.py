@@ -107,3 +107,15 @@ def test_host_verdicts(spark):
     assert [r.r for r in longest.collect()] == ["com/", "com/", None, None, None, "bad.site.com/ok"]
     empty = hosts.judge_urls(pages, spark.createDataFrame([], "url string, good int"))
     assert {r.verdict for r in empty.collect()} == {"allow"}
+
+
+def test_sites_under_suffixes_of_several_labels_are_judged_apart(spark):
+    domains = {"news.bad.co.uk": "bad.co.uk", "a.b.com.au:8080": "b.com.au", "co.jp": "co.jp", "x.y.example.com": "example.com",
+               "a.b.c.ck": "b.c.ck", "a.www.ck": "www.ck", "x.a.b.kobe.jp": "a.b.kobe.jp", "a.city.kobe.jp": "city.kobe.jp",
+               "x.y.xn--55qx5d.cn": "y.xn--55qx5d.cn", "localhost": "localhost", "": ""}
+    table = spark.createDataFrame([(h,) for h in domains], "host string")
+    assert {r.host: r.domain for r in table.select("host", hosts.registered_domain(F.col("host")).alias("domain")).collect()} == domains
+    outcomes = [("http://www.bad.co.uk/", 0)] * 60 + [(f"http://www.fine{i}.co.uk/", 1) for i in range(40) for _ in range(20)]
+    pages = spark.createDataFrame([(0, "http://news.bad.co.uk/"), (1, "http://news.fine1.co.uk/")], "page_id bigint, url string")
+    found = hosts.judge_urls(pages, spark.createDataFrame(outcomes, "url string, good int"))
+    assert {r.page_id: r.verdict for r in found.collect()} == {0: "block", 1: "allow"}

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.suffixes import labels_below
+
 
 class Rule(NamedTuple):
     """Allows or blocks a host, with its subdomains, under a path prefix."""
@@ -37,13 +40,29 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _last_labels(host: Column, labels: int) -> Column:
+    """The end of a host, without its port; hosts of fewer labels stand for themselves."""
+    return F.substring_index(F.regexp_replace(host, r":\d*$", ""), ".", -labels)
+
+
 def registered_domain(host: Column) -> Column:
-    """The last two labels of a host; hosts of fewer labels stand for themselves."""
-    return F.substring_index(host, ".", -2)
+    """The part of a host that was registered: one label and the suffix below it, such as co.uk or com."""
+    # As a literal, the table would stand in the plan once for every use.
+    rows = pa.table({"below": pa.array([list(labels_below().items())], pa.map_(pa.string(), pa.string()))})
+    table = SparkSession.active().createDataFrame(rows).scalar()
+    domain = _last_labels(host, 2)
+    for labels in (1, 2, 3):
+        below, name = table[_last_labels(host, labels)], _last_labels(host, labels + 1)
+        label = F.substring_index(name, ".", 1)
+        domain = (F.when(below.contains(F.concat(F.lit(".!"), label, F.lit("."))), name)
+                  .when(below.contains(F.concat(F.lit("."), label, F.lit("."))) | below.contains(".*."), _last_labels(host, labels + 2))
+                  .otherwise(domain))
+    return domain
 
 
 def suffix(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    """The last label of a host."""
+    return _last_labels(host, 1)
 
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
