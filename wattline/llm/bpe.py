@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 from wattline.llm.bytelevel import ByteLevelBpe, load_byte_level, pre_tokens, split_specials, text_slices
 
 # Text that shares one pair index. Bounds a worker's memory; a longer text is a slice alone.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
 
-def _every_second_of_chain(at: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Of sorted positions where a token follows its like, those that merge from the left."""
+def first_of_overlapping(at: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which of the pairs at sorted positions merge, if those that share a token merge from the left."""
     follows = np.zeros(len(at), bool)
     follows[1:] = right[at[:-1]] == at[1:]
     index = np.arange(len(at))
-    return at[(index - np.maximum.accumulate(np.where(follows, 0, index))) % 2 == 0]
+    return (index - np.maximum.accumulate(np.where(follows, 0, index))) % 2 == 0
 
 
 def merge_words(model: ByteLevelBpe, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +70,8 @@ def merge_words(model: ByteLevelBpe, data: np.ndarray, bounds: np.ndarray) -> tu
         after = right[at]
         at = at[(tokens[at] == first) & (after >= 0) & (tokens[after] == second)]
         if first == second and len(at) > 1:
-            at = _every_second_of_chain(np.sort(at), right)
+            at = np.sort(at)
+            at = at[first_of_overlapping(at, right)]
         if not len(at):
             continue
         gone = right[at]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -109,6 +109,14 @@ def load_byte_level(path: str) -> ByteLevelBpe:
                         character_classes(Tokenizer.from_file(path).pre_tokenizer))
 
 
+def code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The code points of the characters of two to four UTF-8 bytes that begin at ``at``."""
+    last = len(data) - 1
+    b0, b1, b2, b3 = (data[np.minimum(at + i, last)].astype(np.uint32) & m for i, m in enumerate((0xFF, 0x3F, 0x3F, 0x3F)))
+    return np.where(b0 < 0xE0, (b0 & 0x1F) << 6 | b1,
+                    np.where(b0 < 0xF0, (b0 & 0x0F) << 12 | b1 << 6 | b2, (b0 & 0x07) << 18 | b1 << 12 | b2 << 6 | b3))
+
+
 def _classes_of(data: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class of the character that each UTF-8 byte belongs to, and where characters start."""
     kinds, leads = classes[data], np.ones(len(data), bool)
@@ -116,12 +124,7 @@ def _classes_of(data: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.n
     if len(high):
         leads[high] = data[high] >= 0xC0
         at = high[leads[high]]
-        padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint32)
-        b0, b1, b2, b3 = (padded[at + i] & m for i, m in enumerate((0xFF, 0x3F, 0x3F, 0x3F)))
-        point = np.where(b0 < 0xE0, (b0 & 0x1F) << 6 | b1,
-                         np.where(b0 < 0xF0, (b0 & 0x0F) << 12 | b1 << 6 | b2,
-                                  (b0 & 0x07) << 18 | b1 << 12 | b2 << 6 | b3))
-        kinds[at] = classes[point]
+        kinds[at] = classes[code_points(data, at)]
         rest = high[~leads[high]]
         kinds[rest] = kinds[at[np.searchsorted(at, rest) - 1]]
     return kinds, leads
@@ -171,7 +174,13 @@ class PreTokens:
 
 
 def pre_tokens(texts: pa.Array, classes: np.ndarray) -> PreTokens:
-    """Splits texts and finds the distinct pre-tokens by a 64-bit hash of their bytes."""
+    """Splits texts and finds the distinct pre-tokens."""
+    return distinct_words(texts, lambda data, bounds: split_points(data, bounds, classes))
+
+
+def distinct_words(texts: pa.Array, starts_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> PreTokens:
+    """Splits texts where ``starts_of`` (their bytes, their bounds) says, and finds the distinct
+    pieces by a 64-bit hash of their bytes."""
     import pandas as pd
 
     data, ends = text_bytes(texts)
@@ -180,7 +189,7 @@ def pre_tokens(texts: pa.Array, classes: np.ndarray) -> PreTokens:
     for first, last in text_blocks(ends):
         block = data[ends[first]:ends[last]]
         bounds = ends[first:last + 1] - ends[first]
-        at = split_points(block, bounds, classes)
+        at = starts_of(block, bounds)
         stop = np.append(at[1:], len(block)) if len(at) else at
         hashes.append(span_hashes(block, at, stop))
         starts.append(at + ends[first])

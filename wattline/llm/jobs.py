@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, hosts, html_text, leaks, near_copies, neighbours, quality, token_counts, toxicity
+from wattline.llm import bpe, hosts, html_text, leaks, near_copies, neighbours, pieces, quality, search, token_counts, toxicity
 from wattline.session import ship_library
 from wattline.sources.tables import table_path
 
@@ -89,6 +89,21 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def recoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes every document with a SentencePiece vocabulary and decodes it; returns checksums of both.
+
+    ``agrees`` says whether the sentencepiece library encodes a document's words alike.
+    """
+    tokens = pieces.encode_pieces(read(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"), decode=True)
+    return tokens.select("doc_id", "n_tokens", F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.members import member_table, members
 from wattline.llm.words import Words, hashed_words, mix
 from wattline.session import saved
 
@@ -37,7 +38,6 @@ LEAST_BITS = 1024
 COMMON_SHARE = 0.0004
 # Shingles counted together before the rare ones are dropped from the count.
 _COUNTED = 4_000_000
-_MEMBER_BITS = 1 << 23
 
 
 def document_shingles(block: Words) -> Iterator[tuple[int, np.ndarray]]:
@@ -170,9 +170,8 @@ def _sketcher(broadcast, percent: int):
 
 def _shingler(broadcast):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = np.unpackbits(broadcast.value, bitorder="little").astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(members[batch.column(2).to_numpy()]))
+            batch = batch.filter(pa.array(members(broadcast.value, batch.column(2).to_numpy())))
             ids, texts, lists = batch.column(0), [], []
             for block in hashed_words(batch.column(1)):
                 for text, shingles in document_shingles(block):
@@ -183,24 +182,11 @@ def _shingler(broadcast):
     return read
 
 
-def _member_bit(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(_MEMBER_BITS))
-
-
 def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set`` and its ``shingles`` for the documents in ``wanted`` (``set``, ``id``).
-
-    A table of a million bytes, whatever the corpus, tells tasks which texts they can pass
-    over; the join settles the rest.
-    """
-    words = (wanted.select(_member_bit("id").alias("bit"))
-             .groupBy((F.col("bit") / 64).cast("bigint").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
-    table = np.zeros(_MEMBER_BITS // 64, np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(table.view(np.uint8))
+    """``set`` and its ``shingles`` for the documents in ``wanted`` (``set``, ``id``)."""
+    shared = docs.sparkSession.sparkContext.broadcast(member_table(wanted, F.xxhash64("id")))
     kind = docs.schema["id"].dataType.simpleString()
-    return (docs.filter("id is not null").withColumn("bit", _member_bit("id"))
+    return (docs.filter("id is not null").withColumn("hash", F.xxhash64("id"))
             .mapInArrow(_shingler(shared), f"id {kind}, shingles array<bigint>")
             .join(wanted, "id").select("set", "shingles").dropDuplicates(["set"]))
 
