@@ -60,6 +60,29 @@ def test_sketch_words_bound_the_difference():
     assert len(own - other) <= 22 and len(other - own) <= 22
 
 
+def test_an_id_on_two_texts_keeps_the_links_of_both(spark):
+    ship_library(spark)
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    docs = spark.createDataFrame([(5, one), (5, other), (7, other + " end"), (9, one + " end")], "doc_id bigint, text string")
+    assert {(r.doc_id, r.component_id) for r in near_copies.near_copies(docs).collect()} == {(5, 5), (7, 5), (9, 5)}
+
+
+def test_documents_with_crowded_words_keep_their_links(spark):
+    """Many documents share a passage, and some of them are near copies of each other besides."""
+    ship_library(spark)
+    choice = random.Random(3)
+    passage = [f"p{i}" for i in range(60)]
+    rows = []
+    for i in range(120):
+        own = [f"d{i}x{k}" for k in range(choice.choice([4, 12, 60, 300]))]
+        rows.append((2 * i, " ".join(own + passage)))
+        if i % 3 == 0:
+            rows.append((2 * i + 1, " ".join([*own[:-2], "changed", *passage])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(docs).collect()}
+    assert found == _components(rows)
+
+
 def test_empty_table_has_no_copies(spark):
     ship_library(spark)
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from wattline.llm.jobs import read
 from wattline.session import saved
@@ -17,3 +19,12 @@ def test_stages_keep_columns_and_drop_only_whole_rows(spark, odd_dir):
         assert before * 0.3 < kept.count() <= before, name
     tokens = corpus_pipeline.encode(spark, docs, odd_dir)
     assert tokens.count() == before
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    rows = [(5, one), (5, other), (7, other + " end"), (9, one + " end"), (9, one + " end"), (None, "no id"), (None, "none"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("lang", F.lit("en"))
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, [rows[0], rows[1], *rows[5:]]))
+    assert corpus_pipeline.drop_copies(spark, docs.limit(0), "").count() == 0

@@ -7,6 +7,8 @@ k + 1 words of each sketch in any common order, one must be equal. Joining on th
 finds every similar pair. Sets are sketched per band of sizes, and sets near the upper edge
 of their band in the next one too. Words without shingles that many documents share come
 first in the order, which keeps common passages from pairing everything with everything.
+Words under which many sets still meet are passed over by every set that has few of them: it is
+sketched by some more words, so that all its partners also share a word with it that is not crowded.
 
 Candidates pass a second parity sketch, of at least two bits for each shingle, whose Hamming
 distance is also never more than the number of differing shingles, before their shingles
@@ -36,6 +38,11 @@ LEAST_BITS = 1024
 # A shingle counts as common if more than this share of documents has it. The average document
 # has room for 1 / share times its size of them, so the table stays within some MB.
 COMMON_SHARE = 0.0004
+# A word is crowded if more documents than this have it among their first.
+CROWD = 4
+# A sketch goes beyond k + 1 words by this share of its band's largest size. Similar sets then share
+# one word more than these, so a set with no more crowded words than these can do without them.
+SPARE = 1 / 16
 # Shingles counted together before the rare ones are dropped from the count.
 _COUNTED = 4_000_000
 
@@ -61,6 +68,11 @@ def document_shingles(block: Words) -> Iterator[tuple[int, np.ndarray]]:
             yield block.first + text, whole
 
 
+def set_hash(shingles: np.ndarray) -> np.ndarray:
+    """One hash for a whole set, as an array of length 1."""
+    return mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))
+
+
 def most_differing(size: int, partner: int, percent: int) -> int:
     """The most shingles that two sets of these sizes can differ in and still be similar."""
     return (100 - percent) * (size + partner) // (100 + percent)
@@ -129,7 +141,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in hashed_words(batch.column(1)):
             for text, shingles in document_shingles(block):
                 sizes[text] = len(shingles)
-                sets[text] = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
+                sets[text] = set_hash(shingles)[0]
                 length = max(LEAST_BITS, 2 << (len(shingles) - 1).bit_length())
                 bits[text] = bit_sketch(shingles, length)
                 held.append(shingles)
@@ -149,22 +161,23 @@ def _sketcher(broadcast, percent: int):
         for batch in batches:
             for block in hashed_words(batch.column(0)):
                 words, shared, bits = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], [np.zeros(LEAST_BITS // 64, np.int64)]
-                sets, sizes = [], []
+                sets, sizes, bands = [], [], []
                 for _, shingles in document_shingles(block):
-                    own = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
+                    own = set_hash(shingles)[0]
                     for band, differing in size_bands(len(shingles), percent):
-                        for column, part in zip((words, shared, bits), sketch_words(shingles, band, differing + 1, common), strict=True):
+                        for column, part in zip((words, shared, bits), sketch_words(shingles, band, differing + 1 + int(band * SPARE), common), strict=True):
                             column.append(part)
                         sets.append((own, len(words[-1])))
-                        sizes.append((len(shingles), len(words[-1])))
+                        sizes.append(len(shingles))
+                        bands.append(band)
                 repeats = [n for _, n in sets]
                 spread = np.repeat(np.stack(bits), [0, *repeats], axis=0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(words).view(np.int64)),
                      pa.array(np.repeat(np.array([s for s, _ in sets], np.uint64), repeats).view(np.int64)),
-                     pa.array(np.repeat(np.array([s for s, _ in sizes], np.int32), repeats)),
+                     pa.array(np.repeat(np.array(sizes, np.int32), repeats)), pa.array(np.repeat(np.array(bands, np.int32), repeats)),
                      pa.StructArray.from_arrays([pa.array(b) for b in np.ascontiguousarray(spread.T)], [f"b{i}" for i in range(LEAST_BITS // 64)],
-                                                mask=pa.array(~np.concatenate(shared)))], ["word", "set", "size", "bits"])
+                                                mask=pa.array(~np.concatenate(shared)))], ["word", "set", "size", "band", "bits"])
     return sketch
 
 
@@ -172,13 +185,14 @@ def _shingler(broadcast):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(members(broadcast.value, batch.column(2).to_numpy())))
-            ids, texts, lists = batch.column(0), [], []
+            ids, texts, sets, lists = batch.column(0), [], [np.zeros(0, np.uint64)], []
             for block in hashed_words(batch.column(1)):
                 for text, shingles in document_shingles(block):
                     texts.append(text)
+                    sets.append(set_hash(shingles))
                     lists.append(shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(texts, pa.int64())), pa.array(lists, pa.list_(pa.int64()))],
-                                             ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(texts, pa.int64())), pa.array(np.concatenate(sets).view(np.int64)),
+                                              pa.array(lists, pa.list_(pa.int64()))], ["id", "set", "shingles"])
     return read
 
 
@@ -187,8 +201,8 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(member_table(wanted, F.xxhash64("id")))
     kind = docs.schema["id"].dataType.simpleString()
     return (docs.filter("id is not null").withColumn("hash", F.xxhash64("id"))
-            .mapInArrow(_shingler(shared), f"id {kind}, shingles array<bigint>")
-            .join(wanted, "id").select("set", "shingles").dropDuplicates(["set"]))
+            .mapInArrow(_shingler(shared), f"id {kind}, set bigint, shingles array<bigint>")
+            .join(wanted, ["id", "set"]).select("set", "shingles").dropDuplicates(["set"]))
 
 
 def linked_components(links: DataFrame) -> DataFrame:
@@ -211,6 +225,19 @@ def linked_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links ``a``, ``b``. Only links between different components count."""
+    def label(key: str) -> DataFrame:
+        return components.select(F.col("set").alias(key), F.col("component").alias(f"of_{key}"))
+
+    between = (links.join(label("a"), "a", "left").join(label("b"), "b", "left")
+               .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).filter("a <> b").distinct())
+    new = linked_components(between)
+    renamed = components.join(new.select(F.col("set").alias("component"), F.col("component").alias("into")), "component", "left")
+    return saved(renamed.select("set", F.coalesce("into", "component").alias("component"))
+                 .unionByName(new.join(components, "set", "left_anti").select("set", "component")))
+
+
 def _folded(own: str, other: str) -> Column:
     """A bit sketch XORed down to the length of the other, if that is shorter."""
     size, length = F.size(own), F.size(other)
@@ -261,13 +288,15 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
 
     by_word = Window.partitionBy("word")
     bits = ", ".join(f"b{i}: bigint" for i in range(LEAST_BITS // 64))
-    held = saved(docs.select("text").mapInArrow(_sketcher(common, percent), f"word bigint, set bigint, size int, bits struct<{bits}>")
-            .withColumns({"least": F.min("set").over(by_word), "most": F.max("set").over(by_word)})
-            .filter("least <> most").select("word", "set", "size", "bits").distinct())
+    held = saved(docs.select("text").mapInArrow(_sketcher(common, percent), f"word bigint, set bigint, size int, band int, bits struct<{bits}>")
+            .withColumns({"least": F.min("set").over(by_word), "most": F.max("set").over(by_word), "crowded": F.count("*").over(by_word) > CROWD})
+            .filter("least <> most").select("word", "set", "size", "band", "bits", "crowded").distinct())
+    bound = (held.groupBy("set", "band").agg(F.count_if("crowded").alias("words"))
+             .filter(F.col("words") > F.col("band") * SPARE).select("set", "band"))
+    held = saved(held.filter("not crowded").unionByName(held.filter("crowded").join(bound, ["set", "band"], "left_semi")).drop("crowded", "band"))
     sets = saved(rows.filter("size > 0").join(held.select("set").distinct(), "set")
             .groupBy("set").agg(F.min("id").alias("id"), F.max("size").alias("size"), F.first("bits").alias("bits")))
 
-    links = spark.createDataFrame([], "a bigint, b bigint")
     components = spark.createDataFrame([], "set bigint, component bigint")
     differing = F.coalesce(F.expr(" + ".join(f"bit_count(bits.b{i} ^ other_bits.b{i})" for i in range(LEAST_BITS // 64))), F.lit(0))
     fits = ((F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
@@ -287,9 +316,7 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
                .groupBy("set", "other").count())
         most = Window.partitionBy("set").orderBy(F.desc("count"), "other")
         pairs = met.withColumn("place", F.row_number().over(most)).filter("place <= 3").select(F.col("set").alias("a"), F.col("other").alias("b"))
-        found = saved(_similar(pairs, sets, docs, percent))
-        links = links.union(found)
-        components = linked_components(links)
+        components = joined_components(components, _similar(pairs, sets, docs, percent))
 
     # Under each word, what is outside of its largest component meets everything but its own component.
     now = saved(labelled())
@@ -302,7 +329,7 @@ def near_copies(docs: DataFrame, percent: int = 75, rounds: int = 2, id_col: str
     once = (F.col("other_component") == F.col("largest")) | (F.col("set") < F.col("other"))
     pairs = (apart.join(others, (apart["word"] == others["word"]) & (F.col("component") != F.col("other_component")) & fits & once)
              .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct())
-    components = linked_components(links.union(_similar(pairs, sets, docs, percent)))
+    components = joined_components(components, _similar(pairs, sets, docs, percent))
 
     # The least id of each set, then of each component.
     owners = rows.filter("size > 0").groupBy("set").agg(F.min("id").alias("owner")).join(components, "set", "left")
