@@ -29,12 +29,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the least id.
 
-    Of rows that repeat an id, one stays. Rows without an id are kept as they are.
+    Rows are told apart by id and text, so different texts under one id, or without an id, are judged
+    each on its own. A row that repeats both stays once.
     """
-    groups = near_copies.near_copies(docs)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null")).select(*docs.columns)
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = near_copies.near_copies(rows, id_col="_row")
+    copies = groups.filter("_row <> component_id").select("_row").distinct()
+    return rows.join(copies, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
