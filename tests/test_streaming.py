@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -51,9 +53,9 @@ def test_restart_and_replay(spark, odd_dir):
     assert same(stream.open_alarms_table(spark, store_root), want_open)
     assert same(stream.archive_table(spark, store_root), want_archive)
     assert same(stream.snapshot_table(spark, store_root), ingest_jobs.ingest_realtime_snapshot(spark, odd_dir))
-    # Replaying the first batch rewrites its own folders with the same rows.
+    # Replaying the first batch changes nothing.
     first = spark.read.parquet(os.path.join(landing, "part0000"))
-    stream.IngestBatch(spark, stream.FleetStore(store_root), fleet.devices, fleet.rpc_log).apply(first, 0)
+    stream.IngestBatch(spark, store_root, fleet.devices, fleet.rpc_log).apply(first)
     assert same(stream.archive_table(spark, store_root), want_archive)
     assert same(stream.history_table(spark, store_root), ingest_jobs.ingest_energy_history(spark, odd_dir))
     assert same(stream.rpc_log_table(spark, store_root, fleet.rpc_log), ingest_jobs.settle_rpc_commands(spark, odd_dir))
@@ -68,10 +70,42 @@ def test_copies_and_late_reports_in_a_later_batch(spark, tmp_path):
     report = (6, "devices/9/realtime", '{"soc": 50}', utc(2026, 1, 1, 2))
     devices = spark.createDataFrame([(1, "SN1")], "id bigint, device_sn string")
     root = str(tmp_path)
-    stream.run_batch_ingest(spark, envelopes(spark, [raised, broken, unknown, stays]), root, devices, batch_id=0)
+    stream.run_batch_ingest(spark, envelopes(spark, [raised, broken, unknown, stays]), root, devices)
     assert {r.seq for r in stream.quarantine_table(spark, root).collect()} == {2, 4, 5}
     for _ in range(2):  # the second time is a replay
-        stream.run_batch_ingest(spark, envelopes(spark, [raised, broken, report]), root, devices, batch_id=1)
+        stream.run_batch_ingest(spark, envelopes(spark, [raised, broken, report]), root, devices)
         assert {r.alarm_id: r.repeat_count for r in stream.open_alarms_table(spark, root).collect()} == {1: 1, 4: 1}
         assert sorted((r.seq, r.reason) for r in stream.quarantine_table(spark, root).collect()) == [
             (2, "value"), (5, "unknown_device")]
+
+
+def test_alarms_are_the_same_wherever_batches_are_cut(spark, tmp_path):
+    """Made-up alarms whose arrival times run against seq order, over several keys and months."""
+    choice = random.Random(12)
+    rows = []
+    for seq in range(60):
+        at = utc(2026, 1, 1) + dt.timedelta(days=choice.randint(0, 50), minutes=choice.randint(0, 9))
+        clear = ', "status": "cleared"' if choice.random() < 0.4 else ""
+        rows.append((seq, f"devices/{choice.randint(1, 2)}/alarm", f'{{"code": {choice.randint(1, 2)}, "remark": "{seq}"{clear}}}', at))
+    devices = spark.createDataFrame([(1, "SN1"), (2, "SN2")], "id bigint, device_sn string")
+
+    def outcome(name: str, cuts: list[int]) -> tuple:
+        root = str(tmp_path / name)
+        for first, last in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+            stream.run_batch_ingest(spark, envelopes(spark, rows[first:last]), root, devices)
+        return tuple(sorted(map(str, table(spark, root).collect())) for table in (stream.open_alarms_table, stream.archive_table))
+
+    whole = outcome("whole", [])
+    assert len(whole[0]) + len(whole[1]) > 10
+    assert outcome("halves", [30]) == whole
+    assert outcome("parts", [7, 8, 31, 50]) == whole
+
+
+def test_raise_that_lands_before_an_earlier_clear(spark, tmp_path):
+    """Made-up: the clear arrived first and landed second, so the alarm stays open."""
+    rows = [(1, "devices/1/alarm", '{"code": 5}', utc(2026, 1, 1, 12, 5)),
+            (2, "devices/1/alarm", '{"code": 5, "status": "cleared"}', utc(2026, 1, 1, 12, 1))]
+    devices = spark.createDataFrame([(1, "SN1")], "id bigint, device_sn string")
+    for row in rows:
+        stream.run_batch_ingest(spark, envelopes(spark, [row]), str(tmp_path), devices)
+    assert stream.open_alarms_table(spark, str(tmp_path)).count() == 1

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import seconds_between, ts_lit
 from wattline.operators.paging import number_rows
-from wattline.session import checkpoint_dir
+from wattline.session import checkpoint_dir, saved
 
 KEY = ["device_id", "alarm_type", "code"]
 ATTRS = ["level", "extra", "remark", "cleared_at", "cleared_by", "ack", "ack_by", "ack_time"]
@@ -37,12 +37,14 @@ OPEN_COLUMNS = ["alarm_id", "device_id", "alarm_type", "code", "level", "extra",
 # Stored open alarms also keep the arrival order of their first and last raise.
 STATE_COLUMNS = OPEN_COLUMNS + ["first_received_at", "last_received_at", "last_seq"]
 ARCHIVE_COLUMNS = OPEN_COLUMNS + ["archived_at", "duration_secs"]
+# Stored episodes also keep the place of their clear in arrival order.
+ARCHIVE_STATE_COLUMNS = ARCHIVE_COLUMNS + ["cleared_seq"]
 CHUNK_SECONDS = 3600
 
 
 class AlarmState(NamedTuple):
     open: DataFrame       # STATE_COLUMNS
-    archived: DataFrame   # ARCHIVE_COLUMNS, the episodes closed by this batch
+    archived: DataFrame   # ARCHIVE_STATE_COLUMNS, the episodes closed by this batch
 
 
 def _as_steps(state: DataFrame | None, events: DataFrame) -> DataFrame:
@@ -136,9 +138,9 @@ def advance_alarms(state: DataFrame | None, events: DataFrame) -> AlarmState:
         F.col("_clear.cleared_at").alias("cleared_at"), F.col("_clear.cleared_by").alias("cleared_by"),
         F.col("_last.ack").alias("ack"), F.col("_last.ack_by").alias("ack_by"),
         F.col("_last.ack_time").alias("ack_time"),
-        F.col("_clear.received_at").alias("archived_at"),
+        F.col("_clear.received_at").alias("archived_at"), F.col("_clear.seq").alias("cleared_seq"),
     ).withColumn("duration_secs", seconds_between(F.col("cleared_at"), F.col("first_triggered_at"))) \
-        .select(*ARCHIVE_COLUMNS)
+        .select(*ARCHIVE_STATE_COLUMNS)
     return AlarmState(open_rows, archived)
 
 
@@ -146,6 +148,39 @@ def public_open(state: DataFrame) -> DataFrame:
     return state.select(*OPEN_COLUMNS)
 
 
+def public_archive(state: DataFrame) -> DataFrame:
+    return state.select(*ARCHIVE_COLUMNS)
+
+
+def late_keys(earlier: DataFrame, events: DataFrame) -> DataFrame:
+    """Keys with events that arrived before one of ``earlier``, and their first such event, ``since``."""
+    order = F.struct("received_at", "seq")
+    since = events.groupBy(*KEY).agg(F.min(order).alias("since"))
+    return earlier.join(since, KEY).filter(order > F.col("since")).select(*KEY, "since").distinct()
+
+
+class Reopened(NamedTuple):
+    """What events that land late change about alarm keys (see ``reopen_late``)."""
+    keys: DataFrame       # the keys concerned
+    events: DataFrame     # their stored events since the last clear that stays
+    retracted: DataFrame  # alarm_id and archived_at of archived episodes that no longer hold
+
+
+def reopen_late(archive: DataFrame, earlier: DataFrame, events: DataFrame) -> Reopened:
+    """The alarm keys whose ``events`` arrived before others that were applied already.
+
+    ``earlier`` holds all events applied so far and ``archive`` the closed episodes. A key's episodes
+    that were cleared after its first late event are retracted; applying its returned events and the
+    late ones together gives the episodes that arrival order gives.
+    """
+    order = F.struct("received_at", "seq")
+    keys = saved(late_keys(earlier, events))
+    closed = archive.join(keys, KEY).withColumn("closed", F.struct(F.col("archived_at").alias("received_at"), F.col("cleared_seq").alias("seq")))
+    last = closed.filter("closed < since").groupBy(*KEY).agg(F.max("closed").alias("last"))
+    again = earlier.join(keys.join(last, KEY, "left"), KEY).filter(F.col("last").isNull() | (order > F.col("last")))
+    return Reopened(keys.select(*KEY), again.select(*earlier.columns), closed.filter("closed > since").select("alarm_id", "archived_at"))
+
+
 # ---------------------------------------------------------------- reads
 
 def unhandled_alarm_counts(open_alarms: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from wattline.operators import commands as command_ops
 from wattline.operators import ingest
 from wattline.operators import state
 from wattline.session import checkpoint_dir, prepare_session
-from wattline.sources import store
+from wattline.sources.store import TableStore
 from wattline.sources.tables import read_messages, read_table, table_path
 from wattline.streaming import ingest as stored
 
@@ -131,7 +131,7 @@ class Fleet:
 
     @cached_property
     def archive(self) -> DataFrame:
-        return self.alarm_outcome.archived
+        return alarm_ops.public_archive(self.alarm_outcome.archived)
 
     @cached_property
     def rpc_log(self) -> DataFrame:
@@ -155,6 +155,7 @@ class StoredFleet(Fleet):
     def __init__(self, spark: SparkSession, data_dir: str, store_root: str):
         super().__init__(spark, data_dir)
         self.store_root = store_root
+        self.tables = TableStore(spark, store_root)
 
     @cached_property
     def first_reports(self) -> DataFrame:
@@ -162,23 +163,20 @@ class StoredFleet(Fleet):
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return store.read_partitioned(self.spark, stored.FleetStore(self.store_root).path("realtime"),
-                                      stored.SNAPSHOT_SCHEMA).drop("bucket")
+        return self.tables.read("realtime", stored.SNAPSHOT_SCHEMA).drop("bucket")
 
     @cached_property
     def history(self) -> DataFrame:
-        return stored.history_state_table(self.spark, self.store_root)
+        return self.tables.read("history_energy", stored.HISTORY_SCHEMA)
 
     @cached_property
     def params(self) -> DataFrame:
-        return store.read_partitioned(self.spark, stored.FleetStore(self.store_root).path("device_para"),
-                                      stored.PARAMS_SCHEMA).drop("bucket")
+        return self.tables.read("device_para", stored.PARAMS_SCHEMA).drop("bucket")
 
     @cached_property
     def alarm_outcome(self) -> alarm_ops.AlarmState:
-        state = store.read_latest_batch(self.spark, stored.FleetStore(self.store_root).path("alarms"),
-                                        stored.ALARM_STATE_SCHEMA)
-        return alarm_ops.AlarmState(state, stored.archive_table(self.spark, self.store_root))
+        return alarm_ops.AlarmState(self.tables.read("alarms", stored.ALARM_STATE_SCHEMA),
+                                    self.tables.read("alarm_history", stored.ARCHIVE_SCHEMA))
 
     @cached_property
     def settled(self) -> DataFrame:

@@ -6,16 +6,16 @@ history traffic are registered before anything else, so a new device's alarm
 or parameter message in the same batch is not an orphan. Then the merges run
 with the same operators as the batch jobs:
 
-* realtime snapshot and parameters are idempotent merges (last arrival wins) and
-  rewrite only the hash buckets the batch touches;
+* realtime snapshot and parameters rewrite only the hash buckets the batch touches;
 * replies that settle commands are stored per batch and joined to the command log
   when it is read, so commands logged while the stream runs are settled too;
 * energy history rewrites only the months the batch touches; a late row with
   an old ``ts`` rewrites its old month, and no watermark ever drops it;
-* open alarms are not idempotent (repeats are counted), so each batch reads
-  the state left by the previous batch and writes its own version; closed
-  episodes, quarantined messages and new devices are stored under the batch
-  id, so a replayed batch rewrites the same rows instead of adding them again.
+* alarm events are kept, so one that lands after events which it preceded reopens the
+  episodes that it changes: the result doesn't depend on where the batches were cut.
+
+Each batch is one commit of the store. A batch cut short has changed nothing and is applied
+again; one applied already finds its messages among those applied and changes nothing.
 
 A message counts once, also when a later batch brings a copy of it. Messages of unknown
 devices wait: when a later batch shows that their device had reported before them, they
@@ -27,19 +27,20 @@ Stream and batch give the same tables: a batch job is one micro-batch.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.operators import alarms as alarm_ops
 from wattline.operators import commands as command_ops
 from wattline.operators import ingest, state
-from wattline.sources import store
+from wattline.sources.store import Commit, TableStore
 from wattline.sources.tables import read_message_stream
 
 BUCKETS = 64
+# Applied seqs are stored as ranges that end where a chunk of this many does.
+SEQ_CHUNK = 1 << 20
 
 SNAPSHOT_SCHEMA = (
     "device_id bigint, updated_at timestamp, seq bigint, "
@@ -55,12 +56,17 @@ ALARM_STATE_SCHEMA = (
     "alarm_id bigint, device_id bigint, alarm_type string, code int, level string, extra string, "
     "status string, first_triggered_at timestamp, last_triggered_at timestamp, repeat_count int, "
     "remark string, cleared_at timestamp, cleared_by string, ack boolean, ack_by string, "
-    "ack_time timestamp, first_received_at timestamp, last_received_at timestamp, last_seq bigint")
+    "ack_time timestamp, first_received_at timestamp, last_received_at timestamp, last_seq bigint, bucket int")
 ARCHIVE_SCHEMA = (
     "alarm_id bigint, device_id bigint, alarm_type string, code int, level string, extra string, "
     "status string, first_triggered_at timestamp, last_triggered_at timestamp, repeat_count int, "
     "remark string, cleared_at timestamp, cleared_by string, ack boolean, ack_by string, "
-    "ack_time timestamp, archived_at timestamp, duration_secs bigint")
+    "ack_time timestamp, archived_at timestamp, duration_secs bigint, cleared_seq bigint, archive_month date")
+ALARM_EVENTS_SCHEMA = (
+    "device_id bigint, alarm_type string, code int, seq bigint, received_at timestamp, trigger_at timestamp, "
+    "is_clear boolean, level string, extra string, remark string, cleared_at timestamp, cleared_by string, "
+    "ack boolean, ack_by string, ack_time timestamp, event_month date")
+APPLIED_SCHEMA = "chunk bigint, first bigint, last bigint"
 QUARANTINE_SCHEMA = ("seq bigint, topic string, received_at timestamp, reason string")
 REPLIES_SCHEMA = (
     "id bigint, _ack struct<ack_at: timestamp, ack_seq: bigint, ack_status: string, ack_message: string>")
@@ -71,119 +77,146 @@ def bucket_of(col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-@dataclass
-class FleetStore:
-    """Folder layout of the tables the stream maintains."""
+def month_of(col: str) -> F.Column:
+    return F.trunc(F.to_date(col), "month")
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of seqs (``chunk``, ``first``, ``last``), with those that touch joined to one."""
+    in_order = Window.partitionBy("chunk").orderBy("first")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(in_order) + 1, F.lit(True)).cast("int")
+    return (ranges.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_order))
+            .groupBy("chunk", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
+
 
-    root: str
+def _values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column: at most the number of buckets or months."""
+    return [row[0] for row in df.select(column).distinct().collect()]
+
+
+def _first_orders(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("device_id").agg(F.min("first_ord").alias("first_ord"))
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+
+def _first_acks(replies: DataFrame) -> DataFrame:
+    return replies.groupBy("id").agg(F.min("_ack").alias("_ack"))
 
 
 class IngestBatch:
-    """Applies one micro-batch of envelopes to the store.
+    """Applies micro-batches of envelopes to the store, each as one commit.
 
     ``rpc_log`` may be a function that reads the command log, which is then read anew for
     every batch.
     """
 
-    def __init__(self, spark: SparkSession, fleet_store: FleetStore, devices: DataFrame,
+    def __init__(self, spark: SparkSession, store_root: str, devices: DataFrame,
                  rpc_log: DataFrame | Callable[[], DataFrame] | None):
         self.spark = spark
-        self.store = fleet_store
+        self.tables = TableStore(spark, store_root)
         self.devices = devices
         self.rpc_log = rpc_log
 
     # ------------------------------------------------------------ helpers
-    def _merge_buckets(self, table: str, schema: str, changes: DataFrame, merge, key: str) -> None:
-        """Merges ``changes`` into the buckets they touch and rewrites only those."""
-        root = self.store.path(table)
-        changes = changes.withColumn("bucket", bucket_of(key)).persist()
-        touched = changes.select("bucket").distinct()
-        current = store.read_partitioned(self.spark, root, schema).join(touched, "bucket", "left_semi")
-        merged = merge(current.drop("bucket"), changes.drop("bucket")).withColumn("bucket", bucket_of(key))
-        # The merged rows are written back to the partitions they were read from,
-        # so they are materialized first.
-        store.overwrite_partitions(merged.checkpoint(eager=True), root, "bucket")
+    @staticmethod
+    def _merge(commit: Commit, table: str, schema: str, changes: DataFrame, merge, partition_by: str,
+               cluster_by: tuple[str, ...] = ()) -> None:
+        """Merges ``changes`` into the partitions they touch and rewrites only those."""
+        changes = changes.persist()
+        touched = _values(changes, partition_by)
+        if touched:
+            merged = merge(commit.read(table, schema, touched), changes)
+            commit.replace(table, merged, partition_by, touched, cluster_by)
         changes.unpersist()
 
-    def _not_applied(self, envelopes: DataFrame, batch_id: int) -> DataFrame:
+    def _not_applied(self, commit: Commit, envelopes: DataFrame) -> DataFrame:
         """The batch without copies of messages that earlier batches applied."""
-        root = self.store.path("applied")
-        least, most = envelopes.agg(F.min("seq"), F.max("seq")).first()
-        applied = store.read_batches(self.spark, root, "seq bigint", before=batch_id)
-        new = envelopes.join(applied.filter(F.col("seq").between(F.lit(least), F.lit(most))), "seq", "left_anti")
-        store.write_batch(new.select("seq").distinct(), root, batch_id)
+        chunk = F.floor(F.col("seq") / SEQ_CHUNK)
+        least, most = envelopes.agg(F.min(chunk), F.max(chunk)).first()
+        applied = commit.read("applied", APPLIED_SCHEMA).filter(F.col("chunk").between(F.lit(least), F.lit(most)))
+        new = envelopes.withColumn("chunk", chunk)
+        new = new.join(applied, (new["chunk"] == applied["chunk"]) & new["seq"].between(applied["first"], applied["last"]), "left_anti").drop("chunk")
+        seqs = new.filter("seq is not null").select(chunk.alias("chunk"), F.col("seq").alias("first"), F.col("seq").alias("last")).distinct()
+        commit.append("applied", joined_ranges(seqs), join=joined_ranges)
         return new
 
-    def _released(self, known: DataFrame, batch_id: int) -> DataFrame:
+    def _released(self, waiting: DataFrame, known: DataFrame, known_before: DataFrame) -> DataFrame:
         """Waiting messages whose device only this batch shows to have reported before them."""
-        waiting = store.read_batches(self.spark, self.store.path("waiting"), WAITING_SCHEMA, before=batch_id)
-        known_before = ingest.known_devices(self.devices, self._first_seen(batch_id))
         rows = ingest.known_events(ingest.classify_topics(waiting), known)
         return ingest.with_known(rows, known_before).filter("not known").select("seq", "topic", "payload", "received_at")
 
-    def _first_seen(self, before: int) -> DataFrame:
-        seen = store.read_batches(self.spark, self.store.path("first_seen"), FIRST_SEEN_SCHEMA, before=before)
-        return seen.groupBy("device_id").agg(F.min("first_ord").alias("first_ord"))
+    def _advance_alarms(self, commit: Commit, events: DataFrame) -> None:
+        """Advances the alarms of the devices in this batch, and those that late events reopen."""
+        events = ingest.distinct_messages(events).select(*StructType.fromDDL(ALARM_EVENTS_SCHEMA).fieldNames()[:-1]).persist()
+        least = events.agg(F.min("received_at")).first()[0]
+        if least is not None:
+            earlier = commit.read("alarm_events", ALARM_EVENTS_SCHEMA)
+            archive = commit.read("alarm_history", ARCHIVE_SCHEMA)
+            # Only events after this batch's first one can make any of it late.
+            newer = earlier.filter(F.col("received_at") >= F.lit(least))
+            buckets = [row[0] for row in events.select(bucket_of("device_id")).distinct().collect()]
+            state = commit.read("alarms", ALARM_STATE_SCHEMA, buckets)
+            applied = events
+            if not alarm_ops.late_keys(newer, events).isEmpty():
+                reopened = alarm_ops.reopen_late(archive, earlier.drop("event_month"), events)
+                state = state.join(reopened.keys, alarm_ops.KEY, "left_anti")
+                applied = events.unionByName(reopened.events)
+                retracted = reopened.retracted.withColumn("archive_month", month_of("archived_at")).persist()
+                months = _values(retracted, "archive_month")
+                if months:
+                    kept = commit.read("alarm_history", ARCHIVE_SCHEMA, months).join(retracted, "alarm_id", "left_anti")
+                    commit.replace("alarm_history", kept, "archive_month", months)
+                retracted.unpersist()
+            outcome = alarm_ops.advance_alarms(state.drop("bucket"), applied)
+            commit.append("alarm_history", outcome.archived.withColumn("archive_month", month_of("archived_at")), "archive_month")
+            commit.replace("alarms", outcome.open.withColumn("bucket", bucket_of("device_id")), "bucket", buckets)
+            commit.append("alarm_events", events.withColumn("event_month", month_of("received_at")), "event_month", ("received_at",))
+        events.unpersist()
 
     # ------------------------------------------------------------ one batch
-    def apply(self, envelopes: DataFrame, batch_id: int) -> None:
-        spark = self.spark
+    def apply(self, envelopes: DataFrame) -> None:
+        commit = self.tables.begin()
         # The batch's files can be read again at any time; caching only saves
         # reading them once per message kind.
-        envelopes = self._not_applied(envelopes, batch_id).persist()
+        envelopes = self._not_applied(commit, envelopes).persist()
         readings = ingest.normalize_realtime(ingest.route_messages(envelopes, ("realtime",)))
         history_rows = ingest.normalize_history(ingest.route_messages(envelopes, ("history",)))
 
         # 1. Devices: first valid report per device, registered before anything else.
         # Each batch stores its own first arrivals; the earliest over all batches
         # counts, even when arrival times run slightly behind batch order.
-        store.write_batch(ingest.first_valid_reports(readings, history_rows), self.store.path("first_seen"), batch_id)
-        known = ingest.known_devices(self.devices, self._first_seen(batch_id + 1))
+        known_before = ingest.known_devices(self.devices, _first_orders(commit.read("first_seen", FIRST_SEEN_SCHEMA)))
+        commit.append("first_seen", ingest.first_valid_reports(readings, history_rows), join=_first_orders)
+        known = ingest.known_devices(self.devices, _first_orders(commit.read("first_seen", FIRST_SEEN_SCHEMA)))
 
         # 2. Quarantine of this batch's rejected messages; those of unknown devices also wait.
-        store.write_batch(ingest.quarantine(envelopes, known), self.store.path("quarantine"), batch_id)
-        unknown = (store.read_batches(spark, self.store.path("quarantine"), QUARANTINE_SCHEMA, before=batch_id + 1)
-                   .filter("reason = 'unknown_device'").select("seq"))
-        store.write_batch(ingest.distinct_messages(envelopes.join(unknown, "seq", "left_semi")),
-                          self.store.path("waiting"), batch_id)
-        events_of = envelopes.unionByName(self._released(known, batch_id))
-
-        # 3. Latest readings and parameters: idempotent merges by device bucket.
-        self._merge_buckets("realtime", SNAPSHOT_SCHEMA, readings.select(
-            "device_id", "received_at", "seq", *[n for n, _ in ingest.REALTIME_MEASURES]),
-            state.merge_realtime, "device_id")
-        docs = ingest.known_events(
-            ingest.normalize_params(ingest.route_messages(events_of, ("para",))), known)
-        self._merge_buckets("device_para", PARAMS_SCHEMA, docs,
-                            state.merge_params, "device_id")
-
-        # 4. Energy history: rewrite the touched months only.
-        hist_root = self.store.path("history_energy")
-        changes = history_rows.withColumn("ts_month", F.trunc(F.to_date("ts"), "month")).persist()
-        months = changes.select("ts_month").distinct()
-        current = store.read_partitioned(spark, hist_root, HISTORY_SCHEMA).join(months, "ts_month", "left_semi")
-        merged = state.merge_history(current, changes)
-        store.overwrite_partitions(merged.select(*StructType.fromDDL(HISTORY_SCHEMA).fieldNames()).checkpoint(eager=True),
-                                   hist_root, "ts_month")
-        changes.unpersist()
-
-        # 5. Alarms: advance the state the previous batch left.
-        open_root = self.store.path("alarms")
-        previous = store.read_latest_batch(spark, open_root, ALARM_STATE_SCHEMA, before=batch_id)
-        events = ingest.known_events(
-            ingest.normalize_alarm_events(ingest.route_messages(events_of, ("alarm",))), known)
-        outcome = alarm_ops.advance_alarms(previous, events)
-        store.write_batch(outcome.archived, self.store.path("alarm_history"), batch_id)
-        store.write_batch(outcome.open, open_root, batch_id)
+        released = self._released(commit.read("waiting", WAITING_SCHEMA), known, known_before)
+        rejected = commit.append("quarantine", ingest.quarantine(envelopes, known).select(*StructType.fromDDL(QUARANTINE_SCHEMA).fieldNames()))
+        unknown = rejected.filter("reason = 'unknown_device'").select("seq")
+        commit.append("waiting", ingest.distinct_messages(envelopes.join(unknown, "seq", "left_semi")).select("seq", "topic", "payload", "received_at"))
+        events_of = envelopes.unionByName(released)
+
+        # 3. Latest readings and parameters, by device bucket.
+        latest = readings.select("device_id", "received_at", "seq", *[n for n, _ in ingest.REALTIME_MEASURES])
+        docs = ingest.known_events(ingest.normalize_params(ingest.route_messages(events_of, ("para",))), known)
+        for table, schema, changes, merge in (("realtime", SNAPSHOT_SCHEMA, latest, state.merge_realtime),
+                                              ("device_para", PARAMS_SCHEMA, docs, state.merge_params)):
+            self._merge(commit, table, schema, changes.withColumn("bucket", bucket_of("device_id")),
+                        lambda old, new, merge=merge: merge(old.drop("bucket"), new.drop("bucket")).withColumn("bucket", bucket_of("device_id")), "bucket")
+
+        # 4. Energy history, by month, with each device's rows side by side.
+        self._merge(commit, "history_energy", HISTORY_SCHEMA, history_rows.withColumn("ts_month", month_of("ts")),
+                    state.merge_history, "ts_month", ("device_id", "ts"))
+
+        # 5. Alarms.
+        self._advance_alarms(commit, ingest.known_events(
+            ingest.normalize_alarm_events(ingest.route_messages(events_of, ("alarm",))), known))
 
         # 6. Command replies settle pending commands (first reply wins).
         if self.rpc_log is not None:
             acks = ingest.normalize_rpc_acks(ingest.route_messages(envelopes, ("rpc_ack",)))
             log = self.rpc_log() if callable(self.rpc_log) else self.rpc_log
-            store.write_batch(command_ops.first_replies(log, acks, self.devices), self.store.path("replies"), batch_id)
+            commit.append("replies", command_ops.first_replies(log, acks, self.devices), join=_first_acks)
+        commit.publish()
         envelopes.unpersist()
 
 
@@ -196,9 +229,9 @@ def start_ingest_stream(spark: SparkSession, source_folder: str, store_root: str
     ``checkpoint`` keeps the stream's progress, so a restarted query resumes
     after the last committed batch and a batch that was cut short is replayed.
     """
-    batch = IngestBatch(spark, FleetStore(store_root), devices, rpc_log)
+    batch = IngestBatch(spark, store_root, devices, rpc_log)
     writer = (read_message_stream(spark, source_folder, files_per_batch).writeStream
-              .foreachBatch(lambda df, batch_id: batch.apply(df, batch_id))
+              .foreachBatch(lambda df, batch_id: batch.apply(df))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -207,38 +240,35 @@ def start_ingest_stream(spark: SparkSession, source_folder: str, store_root: str
 # ---------------------------------------------------------------- reading the store
 
 def snapshot_table(spark: SparkSession, store_root: str) -> DataFrame:
-    snap = store.read_partitioned(spark, FleetStore(store_root).path("realtime"), SNAPSHOT_SCHEMA)
-    return snap.select("device_id", "updated_at", *[n for n, _ in ingest.REALTIME_MEASURES])
+    return TableStore(spark, store_root).read("realtime", SNAPSHOT_SCHEMA).select(
+        "device_id", "updated_at", *[n for n, _ in ingest.REALTIME_MEASURES])
 
 
 def history_table(spark: SparkSession, store_root: str) -> DataFrame:
-    hist = store.read_partitioned(spark, FleetStore(store_root).path("history_energy"), HISTORY_SCHEMA)
-    return hist.select("device_id", "ts", "ts_month", *ingest.ENERGY_MEASURES)
+    return TableStore(spark, store_root).read("history_energy", HISTORY_SCHEMA).select(
+        "device_id", "ts", "ts_month", *ingest.ENERGY_MEASURES)
 
 
 def params_table(spark: SparkSession, store_root: str) -> DataFrame:
-    params = store.read_partitioned(spark, FleetStore(store_root).path("device_para"), PARAMS_SCHEMA)
-    return params.select("device_id", "para", "updated_at")
+    return TableStore(spark, store_root).read("device_para", PARAMS_SCHEMA).select("device_id", "para", "updated_at")
 
 
 def open_alarms_table(spark: SparkSession, store_root: str) -> DataFrame:
-    latest = store.read_latest_batch(spark, FleetStore(store_root).path("alarms"), ALARM_STATE_SCHEMA)
-    return alarm_ops.public_open(latest)
+    return alarm_ops.public_open(TableStore(spark, store_root).read("alarms", ALARM_STATE_SCHEMA))
 
 
 def archive_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return store.read_batches(spark, FleetStore(store_root).path("alarm_history"), ARCHIVE_SCHEMA)
+    return alarm_ops.public_archive(TableStore(spark, store_root).read("alarm_history", ARCHIVE_SCHEMA))
 
 
 def rpc_log_table(spark: SparkSession, store_root: str, rpc_log: DataFrame) -> DataFrame:
     """The command log with the first reply that any batch found for each command."""
-    replies = store.read_batches(spark, FleetStore(store_root).path("replies"), REPLIES_SCHEMA)
-    return command_ops.settle(rpc_log, replies.groupBy("id").agg(F.min("_ack").alias("_ack")))
+    return command_ops.settle(rpc_log, _first_acks(TableStore(spark, store_root).read("replies", REPLIES_SCHEMA)))
 
 
 def quarantine_table(spark: SparkSession, store_root: str) -> DataFrame:
     """Rejected messages, without those whose device turned out to have reported before them."""
-    rows = store.read_batches(spark, FleetStore(store_root).path("quarantine"), QUARANTINE_SCHEMA)
+    rows = TableStore(spark, store_root).read("quarantine", QUARANTINE_SCHEMA)
     unknown = ingest.classify_topics(rows.filter("reason = 'unknown_device'"))
     reported = first_seen_table(spark, store_root).withColumn("registered", F.lit(False))
     still = ingest.with_known(unknown, reported).filter("not known").select(*rows.columns)
@@ -246,17 +276,11 @@ def quarantine_table(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def run_batch_ingest(spark: SparkSession, envelopes: DataFrame, store_root: str, devices: DataFrame,
-                     rpc_log: DataFrame | None = None, batch_id: int = 0) -> None:
+                     rpc_log: DataFrame | None = None) -> None:
     """Applies a whole table of envelopes as one batch: the store the stream keeps,
     written once, so later jobs read tables instead of parsing raw messages."""
-    IngestBatch(spark, FleetStore(store_root), devices, rpc_log).apply(envelopes, batch_id)
+    IngestBatch(spark, store_root, devices, rpc_log).apply(envelopes)
 
 
 def first_seen_table(spark: SparkSession, store_root: str) -> DataFrame:
-    seen = store.read_batches(spark, FleetStore(store_root).path("first_seen"), FIRST_SEEN_SCHEMA)
-    return seen.groupBy("device_id").agg(F.min("first_ord").alias("first_ord"))
-
-
-def history_state_table(spark: SparkSession, store_root: str) -> DataFrame:
-    """The stored energy history with its internal arrival columns, partitioned by month."""
-    return store.read_partitioned(spark, FleetStore(store_root).path("history_energy"), HISTORY_SCHEMA)
+    return _first_orders(TableStore(spark, store_root).read("first_seen", FIRST_SEEN_SCHEMA))
