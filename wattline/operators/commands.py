@@ -1,14 +1,14 @@
 """Remote parameter commands: admission, outbound messages and settlement.
 
 Admission is a join of requests to accounts and devices with a ``when`` chain
-for the outcome; settlement is an equi-join of pending commands to device
-replies on (request_id, device serial) with the time condition as a residual,
-and the first reply by arrival order wins.
+for the outcome; settlement reads pending commands and device replies of one
+(request_id, device serial) in order of time, and each command takes the first
+reply that arrived at or after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.time import fractional_seconds_between
@@ -115,21 +115,24 @@ def rpc_outbox(admitted: DataFrame) -> DataFrame:
                          payload.alias("payload"))
 
 
-def _matches(rpc_log: DataFrame, acks: DataFrame, devices: DataFrame) -> DataFrame:
-    """Pairs of a pending command and a reply that may settle it."""
-    pending = (rpc_log.filter(F.col("status") == "pending")
-               .select("id", "device_id", "request_id", "created_at")
-               .join(devices.select(F.col("id").alias("device_id"), "device_sn"), "device_id"))
-    replies = acks.select("request_id", "device_sn", F.col("received_at").alias("ack_at"),
-                          F.col("seq").alias("ack_seq"), F.col("status").alias("ack_status"),
-                          F.col("message").alias("ack_message"))
-    return pending.join(replies, ["request_id", "device_sn"]).filter(F.col("ack_at") >= F.col("created_at"))
-
-
 def first_replies(rpc_log: DataFrame, acks: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per pending command id, the first matching reply by arrival order."""
-    return _matches(rpc_log, acks, devices).groupBy("id").agg(
-        F.min(F.struct("ack_at", "ack_seq", "ack_status", "ack_message")).alias("_ack"))
+    """Per pending command id, the first matching reply by arrival order.
+
+    Commands and replies with one request id and serial stand in one row of time, read backwards:
+    a command takes the reply read last. So ids that repeat on both sides are never paired.
+    """
+    key = ["request_id", "device_sn"]
+    pending = (rpc_log.filter(F.col("status") == "pending")
+               .join(devices.select(F.col("id").alias("device_id"), "device_sn"), "device_id")
+               .select(*key, F.col("created_at").alias("at"), F.lit(None).cast("bigint").alias("seq"), "id"))
+    reply = F.struct(F.col("received_at").alias("ack_at"), F.col("seq").alias("ack_seq"), F.col("status").alias("ack_status"),
+                     F.col("message").alias("ack_message"))
+    replies = acks.select(*key, F.col("received_at").alias("at"), "seq", reply.alias("reply"))
+    # At one time, replies are read before commands: they count for them.
+    backwards = Window.partitionBy(*key).orderBy(F.desc("at"), F.desc_nulls_last("seq"))
+    taken = F.last("reply", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (pending.unionByName(replies, allowMissingColumns=True).filter("request_id is not null and device_sn is not null and at is not null")
+            .withColumn("_ack", taken).filter("id is not null and _ack is not null").groupBy("id").agg(F.min("_ack").alias("_ack")))
 
 
 def reconcile_rpc(rpc_log: DataFrame, acks: DataFrame, devices: DataFrame) -> DataFrame:

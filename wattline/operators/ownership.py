@@ -63,6 +63,14 @@ def unbind_devices(devices: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.select("seq", "device_sn", "user_id", outcome.alias("outcome"))
 
 
+def released_owners(devices: DataFrame, requests: DataFrame) -> DataFrame:
+    """The devices table after unbind requests."""
+    released = (unbind_devices(devices, requests).filter(F.col("outcome") == "unbound")
+                .select("device_sn", F.lit(True).alias("_released")).distinct())
+    joined = devices.join(released, "device_sn", "left")
+    return joined.withColumn("user_id", F.when(F.col("_released").isNull(), F.col("user_id"))).select(*devices.columns)
+
+
 def apply_ownership_requests(devices: DataFrame, requests: DataFrame,
                              partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Mixed bind and unbind requests in order.

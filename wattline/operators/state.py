@@ -119,6 +119,14 @@ def serial_for(device_id) -> F.Column:
     return F.format_string("SN%04d", device_id)
 
 
+def new_devices(devices: DataFrame, first_reports: DataFrame) -> DataFrame:
+    """Registry rows for the devices of ``first_reports`` that ``devices`` lacks."""
+    new = (first_reports.join(devices.select(F.col("id").alias("device_id")), "device_id", "left_anti")
+           .select(F.col("device_id").alias("id"), serial_for(F.col("device_id")).alias("device_sn"),
+                   F.col("first_ord.received_at").alias("created_at")))
+    return devices.limit(0).unionByName(new, allowMissingColumns=True).select(devices.columns)
+
+
 def register_devices(devices: DataFrame, first_reports: DataFrame) -> DataFrame:
     """The registry plus every device first seen in valid realtime or history traffic.
 
@@ -126,8 +134,4 @@ def register_devices(devices: DataFrame, first_reports: DataFrame) -> DataFrame:
     device gets a generated serial and is created at its first valid arrival;
     its other columns are null. Existing rows are unchanged.
     """
-    new = (first_reports.join(devices.select(F.col("id").alias("device_id")), "device_id", "left_anti")
-           .select(F.col("device_id").alias("id"), serial_for(F.col("device_id")).alias("device_sn"),
-                   F.col("first_ord.received_at").alias("created_at")))
-    return devices.unionByName(new, allowMissingColumns=True).select(devices.columns)
-
+    return devices.unionByName(new_devices(devices, first_reports))

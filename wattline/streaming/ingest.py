@@ -155,6 +155,8 @@ class IngestBatch:
             newer = earlier.filter(F.col("received_at") >= F.lit(least))
             buckets = [row[0] for row in events.select(bucket_of("device_id")).distinct().collect()]
             state = commit.read("alarms", ALARM_STATE_SCHEMA, buckets)
+            # Alarms whose device was deleted stay as they are.
+            orphans, state = state.filter("device_id is null"), state.filter("device_id is not null")
             applied = events
             if not alarm_ops.late_keys(newer, events).isEmpty():
                 reopened = alarm_ops.reopen_late(archive, earlier.drop("event_month"), events)
@@ -168,7 +170,7 @@ class IngestBatch:
                 retracted.unpersist()
             outcome = alarm_ops.advance_alarms(state.drop("bucket"), applied)
             commit.append("alarm_history", outcome.archived.withColumn("archive_month", month_of("archived_at")), "archive_month")
-            commit.replace("alarms", outcome.open.withColumn("bucket", bucket_of("device_id")), "bucket", buckets)
+            commit.replace("alarms", outcome.open.withColumn("bucket", bucket_of("device_id")).unionByName(orphans), "bucket", buckets)
             commit.append("alarm_events", events.withColumn("event_month", month_of("received_at")), "event_month", ("received_at",))
         events.unpersist()
 
