@@ -42,9 +42,9 @@ COMMON_SHARE = 0.0004
 CROWD = 4
 # A sketch goes beyond k + 1 words by this share of its band's largest size. Similar sets then share
 # one word more than these, so a set with no more crowded words than these can do without them.
-SPARE = 1 / 16
+SPARE = 1 / 32
 # Shingles counted together before the rare ones are dropped from the count.
-_COUNTED = 4_000_000
+_COUNTED = 2_000_000
 
 
 def document_shingles(block: Words) -> Iterator[tuple[int, np.ndarray]]:
@@ -153,6 +153,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(sizes), pa.array(sets.view(np.int64)), pa.array(bits, pa.list_(pa.int64())), none, none], names)
     if held:
         yield counted(kind)
+        held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _sketcher(broadcast, percent: int):
@@ -185,14 +187,19 @@ def _shingler(broadcast):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(members(broadcast.value, batch.column(2).to_numpy())))
-            ids, texts, sets, lists = batch.column(0), [], [np.zeros(0, np.uint64)], []
             for block in hashed_words(batch.column(1)):
+                texts, lists = [], []
                 for text, shingles in document_shingles(block):
                     texts.append(text)
-                    sets.append(set_hash(shingles))
-                    lists.append(shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(texts, pa.int64())), pa.array(np.concatenate(sets).view(np.int64)),
-                                              pa.array(lists, pa.list_(pa.int64()))], ["id", "set", "shingles"])
+                    lists.append(shingles)
+                if texts:
+                    sets = np.concatenate([set_hash(shingles) for shingles in lists]).view(np.int64)
+                    ends = np.concatenate([[0], np.cumsum([len(shingles) for shingles in lists])])
+                    every = pa.array(np.concatenate(lists).view(np.int64))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts)), pa.array(sets),
+                                                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), every)], ["id", "set", "shingles"])
+            # Workers live on; what they no longer use goes back to the machine.
+            pa.default_memory_pool().release_unused()
     return read
 
 
