@@ -102,6 +102,18 @@ def test_setting_drift_outcomes(spark):
         (1, "blank"): ("5", "differs"), (2, "limit"): ("300", "no_report"), (3, "limit"): (None, "no_report")}
 
 
+def test_settings_are_numbers_of_any_size(spark):
+    """Pairs of what was set and what the device reports."""
+    pairs = [("1e25", "1e25", True), ("10000000000000000000000000", "1E+25", True), ("1e-20", "2e-20", False), ("0.00", "-0", True),
+             ("-5.50", "-5.5", True), ("5", "-5", False), ("+.5e1", "5", True), ("1e400", "1", False), ("12", "120", False), ("0.012", "1.2e-2", True)]
+    settled = spark.createDataFrame([(i, 1, f"p{i}", value, "success", utc(2026, 1, 2)) for i, (value, _, _) in enumerate(pairs)],
+                                    "id bigint, device_id bigint, para_name string, para_value string, status string, confirmed_at timestamp")
+    document = '{"para": {' + ", ".join(f'"p{i}": {reported}' for i, (_, reported, _) in enumerate(pairs)) + "}}"
+    params = spark.createDataFrame([(1, document, utc(2026, 1, 2))], "device_id bigint, para string, updated_at timestamp")
+    got = {r.para_name: r.outcome for r in setting_drift(settled, params).collect()}
+    assert got == {f"p{i}": "applied" if same else "differs" for i, (_, _, same) in enumerate(pairs)}
+
+
 def test_rollout_counts_each_device_once(spark, odd_dir):
     latest = {r.seq: r for r in catalog_jobs.latest_firmware_per_check(spark, odd_dir).collect()}
     checks = spark.read.parquet(f"{odd_dir}/firmware_checks.parquet").filter("device_sn is not null").collect()

@@ -9,7 +9,7 @@ them with ``try_cast``, so a malformed value becomes null instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields an override may change, and the Spark type behind each data-type tag.
@@ -46,12 +46,24 @@ def effective_params(targets: DataFrame, template: DataFrame, country: DataFrame
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def number_parts(text: Column) -> Column:
+    """What a decimal number says, however it is spelled: its sign, its digits without zeros around
+    them, and the place of the decimal point before them. Zero has no digits, place or sign."""
+    whole, fraction, exponent = (F.regexp_extract(F.lower(text), r"^[+-]?([0-9]*)[.]?([0-9]*)(?:e([+-]?[0-9]+))?", i) for i in (1, 2, 3))
+    led = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    digits = F.regexp_replace(led, "0+$", "")
+    place = (F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("decimal(38, 0)"))
+             + F.length(led) - F.length(fraction))
+    return F.when(digits == "", F.struct(F.lit(False).alias("minus"), digits.alias("digits"), F.lit(0).cast("decimal(38, 0)").alias("place"))) \
+        .otherwise(F.struct(text.startswith("-").alias("minus"), digits.alias("digits"), place.cast("decimal(38, 0)").alias("place")))
+
+
 def setting_drift(settled: DataFrame, params: DataFrame) -> DataFrame:
     """Each setting's last confirmed command against the value the device reports.
 
     ``params`` holds the latest document per device; settings are the keys of its object
     ``para``. Outcomes: 'no_report' (no document since the confirmation), 'missing', 'applied'
-    and 'differs'. A reported JSON number equals any spelling of it, to 18 decimal places.
+    and 'differs'. A reported JSON number equals any spelling of it, whatever its size.
     """
     confirmed = settled.filter((F.col("status") == "success") & F.col("confirmed_at").isNotNull())
     last = confirmed.groupBy("device_id", "para_name").agg(
@@ -68,7 +80,7 @@ def setting_drift(settled: DataFrame, params: DataFrame) -> DataFrame:
                        kind.rlike("^(BIGINT|FLOAT|DOUBLE|DECIMAL)").alias("_number"),
                        (F.col("updated_at") >= F.col("_last.confirmed_at")).alias("_since"))
     same_number = (F.col("_number") & F.col("expected").rlike(DECIMAL_PATTERN)
-                   & F.expr("try_cast(expected AS DECIMAL(38, 18)) = try_cast(reported AS DECIMAL(38, 18))"))
+                   & (number_parts(F.col("expected")) == number_parts(F.col("reported"))))
     applied = (F.col("reported") == F.col("expected")) | same_number
     outcome = (F.when(~F.coalesce("_since", F.lit(False)), F.lit("no_report"))
                .when(F.col("reported").isNull(), F.lit("missing"))
