@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Nesting beyond this is flattened, as browsers do.
+# The layout of elements nested deeper than this is flattened; what they hide stays hidden.
 MAX_DEPTH = 200
 # Columns are padded up to this width; longer cells push the rest of their row.
 MAX_COLUMN = 60
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
-    r"|<[!?/][^>]*(?:>|\Z)", re.DOTALL)
+_MARKUP = re.compile(r"<!--|<[!?]|</?[a-zA-Z]|</")
+_TAG_NAME = re.compile(r"[^\s/>]+")
+_TAG_STOP = re.compile(r"[>\"']")
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _COLLAPSED = re.compile(r"[ \t\n\f\r]+")
 
@@ -72,60 +72,151 @@ class Node:
         return None
 
 
+class OpenElement:
+    """An element whose end hasn't come yet.
+
+    One nested too deep for the layout has no node of its own: its text goes to the deepest
+    node that has one, unless it is ``hidden``. ``visibility`` keeps the attributes that last
+    declared it among such elements.
+    """
+    __slots__ = ("tag", "node", "hidden", "only_summary", "visibility")
+
+    def __init__(self, tag: str, node: Node, hidden: bool = False, only_summary: bool = False, visibility: str = ""):
+        self.tag, self.node, self.hidden, self.only_summary, self.visibility = tag, node, hidden, only_summary, visibility
+
+
+class TreeBuilder:
+    """Open elements, found by tag without a search, so that no page takes long for its length."""
+
+    def __init__(self) -> None:
+        self.root = Node("html")
+        self.open = [OpenElement("html", self.root)]
+        self._places: dict[str, list[int]] = {}
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            element = self.open.pop()
+            self._places[element.tag].pop()
+            if len(self.open) >= MAX_DEPTH:
+                self._flat_break(element)
+
+    def end(self, tags: set[str], barrier: set[str]) -> None:
+        """Ends the innermost open element of these tags, unless one of the barrier is open inside it."""
+        place = self._innermost(tags)
+        if place > self._innermost(barrier):
+            self.close_from(place)
+            # A row may have to end both its cell and the row before it.
+            if len(tags) > 2:
+                self.end(tags, barrier)
+
+    def end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.close_from(len(self.open) - 1)
+
+    def add(self, child: Node | str) -> None:
+        """Puts text, or an element without open content, into the innermost open element."""
+        inside = self.open[-1]
+        if inside.hidden or inside.only_summary:
+            return
+        if inside.visibility:
+            span = Node("span", inside.visibility)
+            span.children.append(child)
+            child = span
+        inside.node.children.append(child)
+
+    def begin(self, node: Node) -> None:
+        outer = self.open[-1]
+        if len(self.open) < MAX_DEPTH:
+            outer.node.children.append(node)
+            element = OpenElement(node.tag, node)
+        else:
+            hidden = outer.hidden or not _is_shown(node) or outer.only_summary and node.tag != "summary"
+            inherits = _visibility(node, True) != _visibility(node, False)
+            element = OpenElement(node.tag, outer.node, hidden, node.tag == "details" and node.attribute("open") is None,
+                                  outer.visibility if inherits else node.attributes)
+            self._flat_break(element)
+        self._places.setdefault(node.tag, []).append(len(self.open))
+        self.open.append(element)
+
+    def _flat_break(self, element: OpenElement) -> None:
+        if not element.hidden and (element.tag in BLOCKS or element.tag in _CELLS):
+            element.node.children.append(Node("div"))
+
+
+def _tag_end(page: str, at: int, quoted: bool) -> int:
+    """Where the tag's ``>`` stands: the first outside of quotes. -1 if there is none."""
+    if not quoted:
+        return page.find(">", at)
+    while stop := _TAG_STOP.search(page, at):
+        at = stop.end()
+        if stop[0] == ">":
+            return stop.start()
+        # A quote that is never closed is no quote.
+        at = page.find(stop[0], at) + 1 or at
+    return -1
+
+
 def parse(page: str) -> Node:
-    """The tree of a page. Never fails: stray end tags are dropped, open elements end with the page."""
-    root = Node("html")
-    stack, at = [root], 0
-
-    def end(tags: set[str], barrier: set[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in barrier:
-                return
-            if stack[i].tag in tags:
-                # A row may have to end both its cell and the row before it.
-                del stack[i:]
-                if len(tags) > 2:
-                    end(tags, barrier)
-                return
+    """The tree of a page. Never fails: stray end tags are dropped, open elements end with the page.
+
+    Takes time in proportion to the page. Once a tag ends nowhere outside of quotes, quotes no
+    longer count in the rest of the page; a tag without any ``>`` after it is text.
+    """
+    tree, at, quoted = TreeBuilder(), 0, True
 
     def add_text(text: str) -> None:
         text = html.unescape(text)
-        if stack[-1].tag == "head" and not _COLLAPSED.fullmatch(text):
-            stack.pop()
-        stack[-1].children.append(text)
-
-    while token := _TOKEN.search(page, at):
-        if token.start() > at:
-            add_text(page[at:token.start()])
-        at = token.end()
-        closing, tag, attributes = token.group(1, 2, 3) if token[2] else token.group(4, 5, 6)
-        if not tag:
+        if not _COLLAPSED.fullmatch(text):
+            tree.end_head()
+        tree.add(text)
+
+    while markup := _MARKUP.search(page, at):
+        start, opening = markup.start(), markup[0]
+        named = opening[-1].isalpha()
+        if opening == "<!--":
+            end = page.find("-->", start + 4)
+            close = end + 2 if end >= 0 else len(page)
+        else:
+            close = _tag_end(page, markup.end(), quoted and named)
+        if named and close < 0 and quoted:
+            quoted, close = False, page.find(">", start)
+        if named and close < 0:
+            break
+        if start > at:
+            add_text(page[at:start])
+        at = close + 1 if close >= 0 else len(page)
+        if not named:
             continue
-        tag = tag.lower()
-        if closing:
+        name = _TAG_NAME.match(page, markup.end() - 1)
+        tag, attributes = name[0].lower(), page[name.end():close]
+        if opening[1] == "/":
             barrier = set() if tag in BLOCKS or tag in _CELLS or tag in _ROW_GROUPS else _PARAGRAPH_BARRIER
-            end({tag}, barrier - {tag})
+            tree.end({tag}, barrier - {tag})
             continue
-        if tag in ("html", "body") and len(stack) > 1 and tag == "html":
+        if tag == "html" and len(tree.open) > 1:
             continue
-        if stack[-1].tag == "head" and tag not in HEAD_CONTENT:
-            stack.pop()
+        if tag not in HEAD_CONTENT:
+            tree.end_head()
         if tag in IMPLIED_END:
-            end(*IMPLIED_END[tag])
+            tree.end(*IMPLIED_END[tag])
         if tag in _ENDS_PARAGRAPH:
-            end({"p"}, _PARAGRAPH_BARRIER)
+            tree.end({"p"}, _PARAGRAPH_BARRIER)
         node = Node(tag, attributes)
-        stack[-1].children.append(node)
         if tag in RAW:
-            close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE).search(page, at)
-            content = page[at:close.start() if close else len(page)]
+            last = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, at)
+            content = page[at:last.start() if last else len(page)]
             node.children.append(html.unescape(content) if tag in ("textarea", "title") else content)
-            at = close.end() if close else len(page)
-        elif tag not in VOID and len(stack) < MAX_DEPTH:
-            stack.append(node)
+            at = page.find(">", last.end()) + 1 or len(page) if last else len(page)
+        if tag in RAW or tag in VOID:
+            tree.add(node)
+        else:
+            tree.begin(node)
     if at < len(page):
         add_text(page[at:])
-    return root
+    return tree.root
 
 
 class Layout:
