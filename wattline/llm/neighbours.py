@@ -23,6 +23,8 @@ from wattline.session import saved
 
 # Vectors that share a bucket and a task at most; larger buckets are split.
 GROUP_ROWS, GROUP_QUERIES = 20_000, 4_000
+# Tables are doubled up to this number if probing more buckets alone doesn't reach the recall.
+MAX_TABLES = 64
 # Vectors that the number of probed buckets is chosen on.
 SAMPLE_ROWS, SAMPLE_QUERIES = 8_000, 200
 _KEYS = ["table", "bucket", "part", "query_part"]
@@ -88,8 +90,11 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-values, axis=1, kind="stable")
 
 
-def probes_for_recall(hasher: Hasher, sample: np.ndarray, neighbours: int, recall: float) -> int:
-    """The fewest probes per table that find the wanted share of true neighbours in a sample."""
+def probes_for_recall(hasher: Hasher, sample: np.ndarray, neighbours: int, recall: float) -> int | None:
+    """The fewest probes per table that find the wanted share of true neighbours in a sample.
+
+    None if two probes for each axis don't find it.
+    """
     queries = sample[:SAMPLE_QUERIES]
     near = queries @ sample.T
     near[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
@@ -102,7 +107,20 @@ def probes_for_recall(hasher: Hasher, sample: np.ndarray, neighbours: int, recal
     for table in range(probed.shape[1]):
         hit = probed[:, None, table, :] == own[true, table][:, :, None]
         reached = np.minimum(reached, np.where(hit.any(2), hit.argmax(2), most))
-    return int(min(most, np.quantile(reached, recall, method="higher") + 1))
+    needed = int(np.quantile(reached, recall, method="higher")) + 1 if reached.size else 1
+    return needed if needed <= most else None
+
+
+def fitted_hasher(sample: np.ndarray, largest: float, tables: int, polytopes: int, neighbours: int, recall: float) -> Hasher:
+    """A hasher whose tables and probes find the wanted share of true neighbours in a sample."""
+    while tables <= MAX_TABLES:
+        hasher = Hasher.of(sample.shape[1], largest, tables, polytopes)
+        probes = probes_for_recall(hasher, sample, neighbours, recall)
+        if probes is not None:
+            hasher.probes = probes
+            return hasher
+        tables *= 2
+    raise ValueError(f"{MAX_TABLES} tables don't find {recall:.0%} of the neighbours; ask for less")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -162,13 +180,41 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
+def _ranked(probing: DataFrame, indexed: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest entries (``query``, ``id``, ``near``) among those that share a bucket with a query.
+
+    A bucket is dealt to as many tasks as its rows and queries need.
+    """
+    sizes = (indexed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+             .join(probing.groupBy("table", "bucket").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("query_parts")),
+                   ["table", "bucket"]))
+
+    def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
+        return (rows.join(sizes, ["table", "bucket"])
+                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_parts)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_parts) - 1)))
+                .join(entries.select(F.col("entry").alias("id"), "vector"), "id")
+                # New columns, so that the two sides share none.
+                .select(*(F.col(c).alias(c) for c in (*_KEYS, "id", "vector"))))
+
+    queries = dealt(probing, "query_part", "query_parts", "part", "parts")
+    rows = dealt(indexed, "part", "parts", "query_part", "query_parts")
+    found = (queries.groupBy(*_KEYS).cogroup(rows.groupBy(*_KEYS))
+             .applyInArrow(_ranker(count), "query bigint, id bigint, near double"))
+    best = Window.partitionBy("query").orderBy(F.desc("near"), "id")
+    return (found.groupBy("query", "id").agg(F.max("near").alias("near"))
+            .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= count).drop("place"))
+
+
 def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, recall: float = 0.96, tables: int = 8,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The nearest vectors, by largest inner product, of every vector for which ``is_query`` holds.
 
     ``is_query`` is a condition on the column ``id``. All usable vectors are indexed. The
     number of probed buckets is the least that finds ``recall`` of the true neighbours in a
-    sample of 8,000 vectors. Returns up to ``neighbours`` rows per query, nearest first and
+    sample of 8,000 vectors; tables are added if that takes too many, and a ``ValueError`` says
+    that even those don't do. A query whose buckets hold too few vectors is ranked against all
+    vectors, so that each gets as many neighbours as there are. Returns up to ``neighbours`` rows per query, nearest first and
     ties by smaller id: ``query_id``, ``rank`` from 1, ``id_col`` and ``score``. A vector is
     never its own neighbour; another row with the same vector is. See ``usable_vectors`` for
     rows that take no part. Other columns are not read.
@@ -180,43 +226,31 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, recall:
     entries = saved(usable.withColumn("place", F.row_number().over(by_vector)).filter(F.col("place") <= neighbours + 1)
                .groupBy("vector").agg(F.min("id").alias("entry"), F.sort_array(F.collect_list("id")).alias("ids")))
     facts = entries.agg(F.count("*"), F.max(F.sqrt(_dot(F.col("vector"), F.col("vector")))),
-                        F.max(F.size("vector"))).first()
+                        F.max(F.size("vector")), F.sum(F.size("ids"))).first()
     empty = spark.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score double")
     if not facts[0]:
         return empty
     size = 2 << max(1, math.ceil(math.log2(facts[2] + 1)))
     polytopes = max(1, round(math.log(max(1, facts[0] / 400), size)))
-    hasher = Hasher.of(facts[2], facts[1], tables, polytopes)
     sample = _matrix(entries.orderBy(F.xxhash64("entry")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"])
-    hasher.probes = probes_for_recall(hasher, sample, max(1, round(neighbours * len(sample) / facts[0])), recall)
-    shared = spark.sparkContext.broadcast(hasher)
+    in_sample = max(1, round(neighbours * len(sample) / facts[0]))
+    shared = spark.sparkContext.broadcast(fitted_hasher(sample, facts[1], tables, polytopes, in_sample, recall))
 
     asked = usable.filter(is_query).select("id", "vector").join(entries.select("vector", "entry"), "vector").select("id", "entry")
     asking = entries.join(asked.select("entry").distinct(), "entry", "left_semi")
     ids = "id bigint, table bigint, bucket bigint"
     indexed = entries.select(F.col("entry").alias("id"), "vector").mapInArrow(_hashed(shared, False), ids)
     probing = asking.select(F.col("entry").alias("id"), "vector").mapInArrow(_hashed(shared, True), ids)
-    # A bucket is dealt to as many tasks as its rows and queries need.
-    indexed, probing = saved(indexed), saved(probing)
-    sizes = (indexed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-             .join(probing.groupBy("table", "bucket").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("query_parts")),
-                   ["table", "bucket"]))
-
-    def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
-        return (rows.join(sizes, ["table", "bucket"])
-                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_parts)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_parts) - 1)))
-                .join(entries.select(F.col("entry").alias("id"), "vector"), "id")
-                # New columns, so that the two sides share none.
-                .select(*(F.col(c).alias(c) for c in (*_KEYS, "id", "vector"))))
-
-    queries = dealt(probing, "query_part", "query_parts", "part", "parts")
-    rows = dealt(indexed, "part", "parts", "query_part", "query_parts")
-    found = (queries.groupBy(*_KEYS).cogroup(rows.groupBy(*_KEYS))
-             .applyInArrow(_ranker(neighbours + 1), "query bigint, id bigint, near double"))
-    best = Window.partitionBy("query").orderBy(F.desc("near"), "id")
-    kept = (found.groupBy("query", "id").agg(F.max("near").alias("near"))
-            .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= neighbours + 1))
+    kept = saved(_ranked(saved(probing), saved(indexed), entries, neighbours + 1))
+    # Whose buckets held too little is ranked against everything, as one bucket dealt to many tasks.
+    held = (kept.join(entries.select(F.col("entry").alias("id"), F.size("ids").alias("held")), "id")
+            .groupBy(F.col("query").alias("entry")).agg(F.sum("held").alias("held")))
+    wanted = min(neighbours + 1, facts[3])
+    one_bucket = [F.col("entry").alias("id"), F.lit(0).cast("bigint").alias("table"), F.lit(0).cast("bigint").alias("bucket")]
+    short = saved(asking.select("entry").join(held.filter(F.col("held") >= wanted), "entry", "left_anti").select(*one_bucket))
+    if not short.isEmpty():
+        exact = _ranked(short, entries.select(*one_bucket), entries, neighbours + 1)
+        kept = kept.join(short.select(F.col("id").alias("query")), "query", "left_anti").unionByName(exact)
     vector = entries.select(F.col("entry").alias("id"), "vector", "ids")
     scored = (kept.join(vector, "id").join(entries.select(F.col("entry").alias("query"), F.col("vector").alias("own")), "query")
               .select("query", F.explode("ids").alias(id_col), _dot(F.col("own"), F.col("vector")).alias("score")))
