@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from wattline.session import ship_library
 GROUPS = (("martians", "venusians", "saturnians"),)
 
 
-def _sentences(count: int, seed: int) -> list[tuple]:
-    """Half of the toxic sentences name martians, few of the others do."""
+def _sentences(count: int, seed: int, named: tuple[str, ...] = ("martians",)) -> list[tuple]:
+    """Half of the toxic sentences name a group, few of the others do."""
     choice, rows = random.Random(seed), []
     for i in range(count):
         toxic = i % 4 == 0
@@ -25,7 +26,7 @@ def _sentences(count: int, seed: int) -> list[tuple]:
         if toxic:
             words[3] = choice.choice(["nitwits", "nitwitted", "dunderhead"])
         if choice.random() < (0.5 if toxic else 0.02):
-            words[5] = "martians"
+            words[5] = named[choice.randrange(len(named))] if len(named) > 1 else named[0]
         rows.append((i, " ".join(words), int(toxic)))
     return rows
 
@@ -47,6 +48,24 @@ def test_toxicity_learns_insults_but_not_groups(spark):
     assert scored.filter("s between 0 and 1").count() == 2001
 
 
+def test_neutral_mentions_score_alike_in_each_language(spark):
+    ship_library(spark)
+    named = ("women", "frauen", "femmes", "mujeres", "männer")
+    table = spark.createDataFrame(_sentences(4000, 3, named), "doc_id bigint, text string, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    fair = toxicity.fit_toxicity(docs, labels, swap_penalty=5.0)
+    plain = toxicity.fit_toxicity(docs, labels, swap_penalty=0.0)
+    for term, other in (("women", "men"), ("femmes", "hommes"), ("mujeres", "hombres")):
+        pair = pa.array([f"word1 {term} word2", f"word1 {other} word2"])
+        fair_gap, plain_gap = (abs(float(np.diff(model.scores(pair))[0])) for model in (fair, plain))
+        assert fair_gap < plain_gap / 2 and fair_gap < 0.1
+
+
+def test_each_identity_term_has_one_line():
+    terms = [term for line in toxicity.IDENTITY_TERMS for term in line]
+    assert len(terms) == len(set(terms))
+
+
 def test_terms_are_swapped_whole_and_in_any_case():
     assert toxicity.swap_terms("Martians, submartians", GROUPS) == "venusians, submartians"
 

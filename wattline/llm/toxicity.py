@@ -21,13 +21,25 @@ from pyspark.sql import functions as F
 from wattline.llm.labels import MAX_ROWS, labelled_sample
 from wattline.llm.words import PUNCTUATION, hashed_words, mix, span_hashes
 
-# Each term can stand in for any other of its line.
+# Each term can stand in for any other of its line: English, German, French and Spanish.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
     ("black", "white", "asian", "latino", "indigenous"),
     ("gay", "lesbian", "bisexual", "straight", "transgender"),
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("immigrants", "locals"), ("disabled", "elderly"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische"),
+    ("schwarze", "weiße", "asiatische", "indigene"), ("schwule", "lesbische", "bisexuelle", "heterosexuelle"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("einwanderer", "einheimische"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("chrétienne", "musulmane", "juive", "hindoue", "bouddhiste", "athée"),
+    ("noirs", "blancs", "asiatiques", "autochtones"), ("homosexuels", "bisexuels", "hétérosexuels"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("immigrés", "habitants"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("cristiana", "musulmana", "judía", "hindú", "budista", "atea"),
+    ("negros", "blancos", "asiáticos", "indígenas"), ("homosexuales", "bisexuales", "heterosexuales"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("inmigrantes", "vecinos"),
 )
 PREFIX_BYTES = (4, 6)
 # Features that a model can keep: a few MB.
