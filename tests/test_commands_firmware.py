@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import utc
 from wattline.operators import accounts, commands, firmware, ownership, retention
@@ -271,7 +272,8 @@ def sequential_ownership(devices, requests):
     return owner, changes, outcomes
 
 
-def test_hot_device_spans_partitions(spark):
+@pytest.mark.parametrize("chunk_rows", [7, 100_000])
+def test_busy_device_equals_one_request_at_a_time(spark, chunk_rows):
     import random
     rng = random.Random(7)
     devices = [(i, f"SN{i:04d}", rng.choice([None, 1, 2, 3])) for i in range(6)]
@@ -285,7 +287,7 @@ def test_hot_device_spans_partitions(spark):
     dev = spark.createDataFrame(devices, "id bigint, device_sn string, user_id bigint")
     req = spark.createDataFrame(requests, "seq bigint, requested_at timestamp, user_id bigint, "
                                           "device_sn string, action string")
-    final, outcomes = ownership.apply_ownership_requests(dev, req, partitions=8)
+    final, outcomes = ownership.apply_ownership_requests(dev, req, chunk_rows=chunk_rows)
     owner, changes, want = sequential_ownership(devices, requests)
     assert {r.device_sn: (r.user_id, r.changes) for r in final.collect()} == \
         {sn: (owner[sn], changes[sn]) for sn in owner}

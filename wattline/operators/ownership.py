@@ -2,8 +2,8 @@
 
 Requests apply in order of ``(requested_at, seq)``, each seeing the ownership
 left by earlier ones. Binds alone and unbinds alone reduce to a first-claimant
-rule per device and are computed with partial aggregates. Mixed sequences are a
-true state machine, replayed in order by a segmented scan.
+rule per device and are computed with partial aggregates. In mixed sequences each
+change depends on the one before; :mod:`wattline.operators.ownership_links` follows them.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators.ingest import distinct_messages
+from wattline.operators.ownership_links import BIND, CHUNK_ROWS, UNBIND, replay
 from wattline.operators.paging import number_rows
-
-BIND, UNBIND = "bind", "unbind"
+from wattline.session import saved
 
 
 def _requests(requests: DataFrame, devices: DataFrame, action: str | None) -> DataFrame:
@@ -72,16 +72,24 @@ def released_owners(devices: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def apply_ownership_requests(devices: DataFrame, requests: DataFrame,
-                             partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+                             chunk_rows: int = CHUNK_ROWS) -> tuple[DataFrame, DataFrame]:
     """Mixed bind and unbind requests in order.
 
-    Returns (devices with final owner and ``changes``, outcome per request).
-    The replay is a segmented scan over range partitions (see
-    :mod:`wattline.operators.ownership_scan`), so no device's requests are
-    ever gathered into one task.
+    Returns (devices with final owner and ``changes``, outcome per request). At most
+    ``chunk_rows`` requests of a device are put in order in one task.
     """
-    from wattline.operators.ownership_scan import apply_ownership_requests_scan
-    return apply_ownership_requests_scan(devices, requests, partitions)
+    rows = _requests(requests, devices, None)
+    known = rows.filter(F.col("device_id").isNotNull()).select("device_id", "seq", "requested_at", "user_id", "action", "_owner")
+    replayed = saved(replay(known, chunk_rows))
+    summary = (replayed.groupBy(F.col("device_id").alias("id"))
+               .agg(F.count_if("changed").alias("_changes"), F.max(F.struct("position", "owner_after")).alias("_last")))
+    final = (devices.join(summary, "id", "left")
+             .select("id", "device_sn",
+                     F.when(F.col("_last").isNull(), F.col("user_id")).otherwise(F.col("_last.owner_after")).alias("user_id"),
+                     F.coalesce("_changes", F.lit(0)).cast("bigint").alias("changes")))
+    outcomes = (rows.select("seq", "device_sn", "user_id", "action").join(replayed.select("seq", "outcome"), "seq", "left")
+                .withColumn("outcome", F.coalesce("outcome", F.lit("not_found"))))
+    return final, outcomes
 
 
 def bind_history(devices: DataFrame, requests: DataFrame) -> DataFrame:
