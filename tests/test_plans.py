@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from wattline.operators import energy
+from conftest import envelopes, utc
+from wattline.operators import energy, ingest
 from wattline.plans import accounts as account_jobs
 from wattline.plans import alarms as alarm_jobs
 from wattline.plans import energy as energy_jobs
@@ -51,3 +52,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_last_arrival_merge_aggregates_before_the_shuffle(spark, small_dir):
     plan = physical(Fleet(spark, small_dir).history.select("device_id", "ts", "pv_wh_total"))
     assert "partial_max" in plan
+
+
+def test_each_payload_is_parsed_once_to_find_rejected_messages(spark):
+    messages = envelopes(spark, [(1, "devices/1/realtime", "{}", utc(2026, 1, 1))])
+    known = spark.createDataFrame([], "device_id bigint, registered boolean, first_ord struct<received_at: timestamp, seq: bigint>")
+    plan = ingest.quarantine(messages, known)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == len(ingest.KINDS)
