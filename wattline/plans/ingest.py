@@ -88,24 +88,21 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and kind: rows, messages, replays, redeliveries and quarantined.
 
     A redelivery is a message whose topic and payload equal those of an earlier
-    message. Instead of comparing payloads pairwise, each (topic, payload) is
-    reduced to its first arrival by a partial aggregate, and every later
+    message. Contents are compared by a SHA-256 digest, so no payload is shuffled. Each
+    digest is reduced to its first arrival by a partial aggregate, and every later
     message of the same content counts.
     """
     fleet = Fleet(spark, data_dir)
     cm = ingest.classify_topics(fleet.messages).select(
-        "seq", "topic", "payload", "received_at",
+        "seq", "received_at",
+        F.unhex(F.sha2(F.concat(F.length("topic").cast("string"), F.lit("/"), "topic", "payload"), 256)).alias("content"),
         F.coalesce(F.col("kind"), F.lit("unrouted")).alias("kind"))
     per_seq = (cm.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"),
-                                     F.first("topic").alias("topic"),
-                                     F.first("payload").alias("payload"),
+                                     F.first("content").alias("content"),
                                      F.first("received_at").alias("received_at"),
                                      F.first("kind").alias("kind")))
-    content = F.xxhash64("topic", "payload")
-    firsts = (per_seq.groupBy(content.alias("_h"), "topic", "payload")
-              .agg(F.min(ord_col()).alias("_first")))
-    redelivered = (per_seq.withColumn("_h", content)
-                   .join(firsts, ["_h", "topic", "payload"])
+    firsts = per_seq.groupBy("content").agg(F.min(ord_col()).alias("_first"))
+    redelivered = (per_seq.join(firsts, "content")
                    .select("seq", (ord_col() > F.col("_first")).alias("redelivery")))
     quarantined = ingest.quarantine_with_registry(fleet.messages, fleet.devices).select(
         "seq", F.lit(True).alias("q"))
