@@ -20,7 +20,7 @@ from wattline.operators import alarms as alarm_ops
 from wattline.operators import commands as command_ops
 from wattline.operators import ingest
 from wattline.operators import state
-from wattline.session import checkpoint_dir, prepare_session
+from wattline.session import checkpoint_dir, prepare_session, saved
 from wattline.sources.store import TableStore
 from wattline.sources.tables import read_messages, read_table, table_path
 from wattline.streaming import ingest as stored
@@ -78,12 +78,8 @@ class Fleet:
     # -------------------------------------------------------------- devices
     @cached_property
     def realtime_summary(self) -> DataFrame:
-        """Per-device latest and first realtime arrival, materialized once.
-
-        The latest-reading table, the registry and the known-device facts all
-        read it, some from separate jobs; checkpointing the small per-device
-        aggregate saves parsing the realtime traffic again for each.
-        """
+        """Per-device latest realtime arrival, materialized once: several parts of a
+        job may read it, and the aggregate is small beside the traffic it comes from."""
         checkpoint_dir(self.spark)
         return state.summarize_realtime(self.realtime).checkpoint(eager=True)
 
@@ -93,7 +89,8 @@ class Fleet:
 
     @cached_property
     def first_reports(self) -> DataFrame:
-        return state.first_reports_from_summaries(self.realtime_summary, self.history_summary)
+        """First valid report of each device not in the registry; the others are known without one."""
+        return saved(ingest.new_device_reports(self.messages, self.devices))
 
     @cached_property
     def known(self) -> DataFrame:
