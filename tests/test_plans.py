@@ -6,11 +6,13 @@ import os
 import tempfile
 
 from conftest import envelopes, utc
+from wattline.functions.json import with_fields
 from wattline.operators import energy, ingest
 from wattline.plans import accounts as account_jobs
 from wattline.plans import alarms as alarm_jobs
 from wattline.plans import energy as energy_jobs
 from wattline.plans import fleet as fleet_jobs
+from wattline.plans import ingest as ingest_jobs
 from wattline.plans.base import Fleet
 
 
@@ -59,3 +61,23 @@ def test_each_payload_is_parsed_once_to_find_rejected_messages(spark):
     known = spark.createDataFrame([], "device_id bigint, registered boolean, first_ord struct<received_at: timestamp, seq: bigint>")
     plan = ingest.quarantine(messages, known)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == len(ingest.KINDS)
+
+
+def test_only_keys_that_hold_numbers_are_read_as_numbers(spark):
+    messages = envelopes(spark, [(1, "devices/1/alarm", "{}", utc(2026, 1, 1))])
+    body = with_fields(messages.selectExpr("parse_json(payload) AS body"), ["code", "level"], raw=True, numeric=("code",))
+    assert body.schema["_L"].dataType.fieldNames() == ["code"]
+    assert body.schema["_V"].dataType.fieldNames() == ["code", "level"]
+
+
+def test_reports_are_read_for_devices_outside_the_registry_alone(spark):
+    # Made up for this test: device 1 is registered, device 2 is not.
+    messages = envelopes(spark, [(i, f"devices/{i}/realtime", '{"soc": 5}', utc(2026, 1, i)) for i in (1, 2)])
+    registry = spark.createDataFrame([(1,)], "id bigint")
+    reports = ingest.new_device_reports(messages, registry).collect()
+    assert [(r.device_id, r.first_ord.seq) for r in reports] == [(2, 2)]
+
+
+def test_quality_report_shuffles_no_payload(spark, small_dir):
+    plan = physical(ingest_jobs.ingest_quality_report(spark, small_dir))
+    assert "first(payload" not in plan
