@@ -3,11 +3,11 @@
 A :class:`Fleet` reads the landed tables of a folder and derives, lazily and
 once per object, the tables most jobs start from: routed messages, the
 normalized kinds, the known-device facts, the registry after registration and
-the merged state tables. Nothing is computed until a job asks for it. Two
-inputs that several parts of a job read are materialized with ``checkpoint()``
-when first used (the per-device realtime summary and, in the alarm operator,
-the alarm events); everything else stays one lazy plan that Catalyst prunes
-per job.
+the merged state tables. Nothing is computed until a job asks for it. Three
+inputs that several parts of a job read are materialized when first used (the
+per-device realtime summary, the first reports of devices outside the registry
+and, in the alarm operator, the alarm events); everything else stays one lazy
+plan that Catalyst prunes per job.
 """
 
 from __future__ import annotations
