@@ -81,3 +81,10 @@ def test_reports_are_read_for_devices_outside_the_registry_alone(spark):
 def test_quality_report_shuffles_no_payload(spark, small_dir):
     plan = physical(ingest_jobs.ingest_quality_report(spark, small_dir))
     assert "first(payload" not in plan
+
+
+def test_topics_are_taken_apart_once(spark):
+    messages = envelopes(spark, [(1, "devices/1/realtime", "{}", utc(2026, 1, 1))])
+    plan = ingest.topics_of(messages, ("realtime",)).select("device_id")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line.lower() for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("split" in line or "rlike" in line for line in filters)
