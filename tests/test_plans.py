@@ -88,3 +88,8 @@ def test_topics_are_taken_apart_once(spark):
     plan = ingest.topics_of(messages, ("realtime",)).select("device_id")._jdf.queryExecution().optimizedPlan().toString()
     filters = [line.lower() for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("split" in line or "rlike" in line for line in filters)
+
+
+def test_flapping_keys_read_only_needed_columns_of_alarm_events(spark, small_dir):
+    plan = physical(alarm_jobs.alarm_flapping_keys(spark, small_dir))
+    assert "is_clear" in plan and "remark" not in plan and "extra" not in plan
