@@ -93,3 +93,7 @@ def test_topics_are_taken_apart_once(spark):
 def test_flapping_keys_read_only_needed_columns_of_alarm_events(spark, small_dir):
     plan = physical(alarm_jobs.alarm_flapping_keys(spark, small_dir))
     assert "is_clear" in plan and "remark" not in plan and "extra" not in plan
+
+
+def test_alarms_are_followed_once_for_their_onset_readings(spark, small_dir):
+    assert "is_clear" not in physical(alarm_jobs.alarm_onset_readings(spark, small_dir))

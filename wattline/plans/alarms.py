@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import ts_lit
 from wattline.operators import alarms
-from wattline.operators.ingest import distinct_messages
+from wattline.operators.ingest import distinct_messages, topics_of
 from wattline.operators.retention import expire_alarm_history as expire_archive
 from wattline.operators.retention import purge_by_serial
 from wattline.operators.timeline import readings_before
 from wattline.plans.base import Fleet
+from wattline.session import saved
 
 # Operator and time used by the acknowledgement jobs.
 ACK_BY = "ops"
@@ -117,9 +118,10 @@ def alarm_onset_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alarm episode, open or closed, with the device's last reading before its first raise."""
     fleet = Fleet(spark, data_dir)
     columns = ["alarm_id", "device_id", "alarm_type", "code", "level", "first_triggered_at"]
-    episodes = fleet.open_alarms.select(*columns).unionByName(fleet.archive.select(*columns))
-    # An alarm's id is the seq of the message that raised it first.
-    arrivals = fleet.messages.select(F.col("seq").alias("alarm_id"), "received_at")
+    # Read twice below, so the alarms are followed once and their episodes written down.
+    episodes = saved(fleet.open_alarms.select(*columns).unionByName(fleet.archive.select(*columns)))
+    # An alarm's id is the seq of the alarm message that raised it first.
+    arrivals = topics_of(fleet.messages, ("alarm",)).select(F.col("seq").alias("alarm_id"), "received_at")
     raised = (episodes.join(arrivals, "alarm_id").groupBy("alarm_id", "device_id")
               .agg(F.min("received_at").alias("received_at"))
               .select(F.col("alarm_id").alias("event_id"), "device_id", "received_at", F.col("alarm_id").alias("seq")))
