@@ -7,7 +7,7 @@ import tempfile
 
 from conftest import envelopes, utc
 from wattline.functions.json import with_fields
-from wattline.operators import energy, ingest
+from wattline.operators import alarms, energy, ingest
 from wattline.plans import accounts as account_jobs
 from wattline.plans import alarms as alarm_jobs
 from wattline.plans import energy as energy_jobs
@@ -97,3 +97,12 @@ def test_flapping_keys_read_only_needed_columns_of_alarm_events(spark, small_dir
 
 def test_alarms_are_followed_once_for_their_onset_readings(spark, small_dir):
     assert "is_clear" not in physical(alarm_jobs.alarm_onset_readings(spark, small_dir))
+
+
+def test_alarms_are_followed_once_when_open_and_closed_ones_are_stored(spark):
+    # An alarm made up for this test.
+    messages = envelopes(spark, [(1, "devices/1/alarm", '{"code": 5}', utc(2026, 1, 1))])
+    events = ingest.normalize_alarm_events(ingest.route_messages(messages))
+    outcome = alarms.advance_alarms(None, events, both_read=True)
+    assert "Window" not in physical(outcome.open) and "Window" not in physical(outcome.archived)
+    assert [r.alarm_id for r in outcome.open.collect()] == [1] and outcome.archived.isEmpty()
