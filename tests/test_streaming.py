@@ -109,3 +109,20 @@ def test_raise_that_lands_before_an_earlier_clear(spark, tmp_path):
     for row in rows:
         stream.run_batch_ingest(spark, envelopes(spark, [row]), str(tmp_path), devices)
     assert stream.open_alarms_table(spark, str(tmp_path)).count() == 1
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    """Made-up messages that count how often they are read."""
+    reads = spark.sparkContext.accumulator(0)
+    rows = [(seq, f"devices/1/{kind}", body, utc(2026, 1, 1, 1)) for seq, (kind, body) in enumerate(
+        [("realtime", '{"soc": 50}'), ("history", "{}"), ("alarm", '{"code": 5}'), ("para", "{}"), ("alarm", "broken")])]
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    devices = spark.createDataFrame([(1, "SN1")], "id bigint, device_sn string")
+    landed = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), envelopes(spark, rows).schema)
+    stream.run_batch_ingest(spark, landed, str(tmp_path), devices)
+    assert stream.snapshot_table(spark, str(tmp_path)).count() == 1
+    assert reads.value == len(rows)
